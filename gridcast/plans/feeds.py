@@ -37,6 +37,7 @@ from gridcast.functions.values import (
     timestamp_to_day as day_of,
 )
 from gridcast.operators import ingest
+from gridcast.plans.inputs import DECODED_FEEDS_SQL
 from gridcast.sources import feeds, landed
 
 LATE_AFTER_HOURS = 6
@@ -282,3 +283,141 @@ def actual_predicted_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.select(
         "model_name", "series", "ts", "upper_bound", predicted_flag("upper_bound").alias("actual_predicted_flag")
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+
+_WITH = "WITH " + DECODED_FEEDS_SQL + "\n"
+_DECODED = "page_id, run_date, period, subba, subba_name, parent, parent_name, timezone, value, value_units"
+_WCOLS = "min_temperature, max_temperature, avg_temperature, precipitation_sum, snowfall_sum, windspeed_10m_max"
+
+DEMAND_FEED_DECODE_SQL = _WITH + f"SELECT {_DECODED} FROM demand_records"
+
+WEATHER_HISTORY_DECODE_SQL = (
+    _WITH + f"SELECT page_id, run_date, latitude, longitude, period, {_WCOLS} FROM weather_days WHERE endpoint = 'archive'"
+)
+
+WEATHER_FORECAST_DECODE_SQL = (
+    _WITH + f"SELECT page_id, run_date, latitude, longitude, period, {_WCOLS} FROM weather_days WHERE endpoint = 'forecast'"
+)
+
+FEED_VALIDATE_SQL = _WITH + """
+SELECT 'demand_pages' AS source, page_id, run_date, reason FROM demand_checked WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'weather_pages' AS source, page_id, run_date, reason FROM weather_checked WHERE reason IS NOT NULL"""
+
+PAGE_QUARANTINE_REPORT_SQL = _WITH + """,
+pages AS (
+  SELECT 'demand_pages' AS source, page_id, run_date, fetched_at, reason,
+    concat_ws('|', request_parent, request_start, request_end, CAST(request_offset AS VARCHAR)) AS request
+  FROM demand_checked
+  UNION ALL
+  SELECT 'weather_pages', page_id, run_date, fetched_at, reason,
+    concat_ws('|', endpoint, CAST(latitude AS VARCHAR), CAST(longitude AS VARCHAR))
+  FROM weather_checked
+)
+SELECT b.source, b.run_date, b.reason, count(*) AS pages,
+  count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM pages g WHERE g.reason IS NULL AND g.source = b.source AND g.run_date = b.run_date
+      AND g.request = b.request AND g.fetched_at > b.fetched_at)) AS recovered
+FROM pages b WHERE b.reason IS NOT NULL
+GROUP BY b.source, b.run_date, b.reason"""
+
+DEMAND_FACET_FILTER_SQL = _WITH + f"SELECT {_DECODED} FROM demand_records WHERE parent = '{PARENT}' AND timezone = '{TIMEZONE}'"
+
+DATE_RANGE_FILTER_SQL = (
+    _WITH + f"SELECT {_DECODED} FROM demand_records WHERE period BETWEEN DATE '{HISTORY_START}' AND DATE '2024-11-26'"
+)
+
+WEATHER_LOCATION_SELECT_SQL = _WITH + f"""
+SELECT page_id, run_date, period, {_WCOLS} FROM weather_days
+WHERE endpoint = 'archive' AND latitude = {LATITUDE} AND longitude = {LONGITUDE}"""
+
+QUARANTINED_RECORDS_SQL = _WITH + "SELECT page_id, run_date, period_text, subba, timezone FROM demand_records WHERE period IS NULL"
+
+RECORD_FIELD_CHECK_SQL = _WITH + ",\nfields(field) AS (VALUES " + ", ".join(
+    f"('{f}')" for f in DEMAND_RECORD_FIELDS
+) + "),\nflags AS (SELECT run_date, r, len(list_filter(json_keys(r), lambda k: NOT list_contains([" + ", ".join(
+    f"'{f}'" for f in DEMAND_RECORD_FIELDS
+) + """], k))) > 0 AS unknown FROM demand_records)
+SELECT run_date, field, count(*) AS records,
+  count(*) FILTER (WHERE json_type(r, '$."' || field || '"') IS NULL) AS missing,
+  count(*) FILTER (WHERE unknown) AS unknown
+FROM flags CROSS JOIN fields
+GROUP BY run_date, field"""
+
+DEMAND_VALUE_PROFILE_SQL = _WITH + """,
+kinds AS (
+  SELECT run_date, value,
+    CASE WHEN json_type(r, '$.value') IS NULL THEN 'missing'
+         WHEN json_type(r, '$.value') = 'NULL' THEN 'null'
+         WHEN json_type(r, '$.value') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN 'number'
+         WHEN json_type(r, '$.value') = 'VARCHAR' AND lower(json_extract_string(r, '$.value')) = 'nan' THEN 'nan'
+         WHEN json_type(r, '$.value') = 'VARCHAR' AND json_extract_string(r, '$.value') = '' THEN 'empty'
+         WHEN json_type(r, '$.value') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(r, '$.value'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+           THEN 'numeric text'
+         ELSE 'other text' END AS kind
+  FROM demand_records
+)
+SELECT run_date, kind, count(*) AS records, count(*) FILTER (WHERE value < 0) AS negative
+FROM kinds GROUP BY run_date, kind"""
+
+RUN_LANDING_SUMMARY_SQL = _WITH + f""",
+pages AS (
+  SELECT 'demand_pages' AS source, run_date, fetched_at, reason FROM demand_checked
+  UNION ALL
+  SELECT 'weather_pages', run_date, fetched_at, reason FROM weather_checked
+)
+SELECT source, run_date, count(*) AS pages, count(*) FILTER (WHERE reason IS NULL) AS valid_pages,
+  min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+  count(*) FILTER (WHERE fetched_at > timezone('{RUN_ZONE}', run_date + TIME '{RUN_CLOCK}')
+                                      + INTERVAL {LATE_AFTER_HOURS} HOUR) AS late_pages
+FROM pages GROUP BY source, run_date"""
+
+WEATHER_DUPLICATE_DAYS_SQL = _WITH + """
+SELECT page_id, run_date, latitude, longitude, period, count(*) AS rows,
+  count(DISTINCT {'a': max_temperature, 'b': min_temperature, 'c': precipitation_sum,
+                  'd': snowfall_sum, 'e': windspeed_10m_max}) AS distinct_values
+FROM weather_days WHERE endpoint = 'archive' AND period IS NOT NULL
+GROUP BY page_id, run_date, latitude, longitude, period HAVING count(*) >= 2"""
+
+_BOTH = "FROM weather_days WHERE endpoint IN ('archive', 'forecast')"
+
+AVG_TEMPERATURE_SQL = _WITH + f"SELECT page_id, period, max_temperature, min_temperature, avg_temperature {_BOTH}"
+
+TEMPERATURE_CATEGORY_SQL = _WITH + f"""
+SELECT page_id, period, avg_temperature,
+  CASE WHEN avg_temperature IS NULL THEN 'Unknown' WHEN avg_temperature < 0 THEN 'Cold'
+       WHEN avg_temperature <= 15 THEN 'Cool' ELSE 'Warm' END AS temperature_category
+{_BOTH}"""
+
+WIND_CATEGORY_SQL = _WITH + f"""
+SELECT page_id, period, windspeed_10m_max,
+  CASE WHEN windspeed_10m_max > 20 THEN 'High Wind' WHEN windspeed_10m_max >= 10 THEN 'Moderate Wind'
+       ELSE 'Low Wind' END AS wind_category
+{_BOTH}"""
+
+EXTREME_WEATHER_FLAG_SQL = _WITH + f"""
+SELECT page_id, period, precipitation_sum, snowfall_sum, windspeed_10m_max,
+  CASE WHEN precipitation_sum > 50 OR snowfall_sum > 10 OR windspeed_10m_max > 25 THEN 1 ELSE 0 END
+    AS is_extreme_weather_day
+{_BOTH}"""
+
+DEMAND_TO_GWH_SQL = _WITH + "SELECT page_id, subba, period, value, value / 1000 AS electricity_value_gwh FROM demand_records"
+
+SURROGATE_KEY_SQL = (
+    _WITH + "SELECT page_id, period, subba, strftime(period, '%Y-%m-%d') || subba AS unique_id FROM demand_records"
+)
+
+PERIOD_TO_TIMESTAMP_SQL = _WITH + "SELECT page_id, period, CAST(period AS TIMESTAMP) AS date FROM demand_records"
+
+SERIES_UNQUOTE_SQL = "SELECT model_name, series, ts, replace(series, '\"', '') AS subba FROM model_forecasts"
+
+TIMESTAMP_TO_DAY_SQL = "SELECT model_name, series, ts, CAST(ts AS DATE) AS period FROM model_forecasts"
+
+ACTUAL_PREDICTED_FLAG_SQL = """
+SELECT model_name, series, ts, upper_bound,
+  CASE WHEN upper_bound IS NULL THEN 'Actual' ELSE 'Predicted' END AS actual_predicted_flag
+FROM model_forecasts"""
