@@ -14,7 +14,7 @@ from gridcast.config import DEFAULT_RUN_DATE, DEMAND_COLUMNS, WEATHER_MEASURES
 from gridcast.functions.values import demand_to_gwh, series_unquote, timestamp_to_day
 from gridcast.operators import revisions
 from gridcast.operators.quality import duplicate_keys, key_text
-from gridcast.plans.inputs import RunInputs
+from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
 from gridcast.sources import feeds, landed
 
 # Theta sketch size (log2 of nominal entries): exact below 16,384 distinct values, and about 0.8%
@@ -319,3 +319,212 @@ def primary_key_check(spark: SparkSession, tables_dir: str, run_date: str = DEFA
         out = out.unionByName(p)
     return out
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+
+_WITH = "WITH " + ALL_FRAMES_SQL + "\n"
+_D = f"DATE '{DEFAULT_RUN_DATE}'"
+
+_DEMAND_PER_RUN = """
+demand_per_run AS (
+  SELECT subba, timezone, period, run_date, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY subba, timezone, period, run_date
+      ORDER BY fetched_at DESC, page_id DESC, value DESC NULLS LAST, parent DESC NULLS LAST,
+               subba_name DESC NULLS LAST) AS rn
+    FROM demand_records WHERE period IS NOT NULL AND subba IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+DISTINCT_SERIES_SQL = _WITH + """
+SELECT subba, count(DISTINCT parent) AS parents, count(*) AS records FROM demand_records GROUP BY subba"""
+
+APPROX_SERIES_COUNT_SQL = _WITH + """
+SELECT parent, CAST(count(DISTINCT subba) AS DOUBLE) AS series_estimate
+FROM demand_records WHERE parent IS NOT NULL AND subba IS NOT NULL GROUP BY parent"""
+
+OPERATOR_DAILY_TOTALS_SQL = _WITH + f"""
+SELECT parent, timezone, period, count(DISTINCT subba) FILTER (WHERE value IS NOT NULL) AS subregions,
+  sum(value) / 1000.0 AS total_gwh
+FROM raw_demand_all WHERE run_date = {_D} GROUP BY parent, timezone, period"""
+
+DEMAND_BY_WEATHER_CATEGORY_SQL = _WITH + f"""
+SELECT temperature_category, wind_category, count(*) AS rows, avg(electricity_value_gwh) AS mean_gwh,
+  count(*) FILTER (WHERE is_extreme_weather_day = 1) AS extreme_days
+FROM final
+WHERE run_date = {_D} AND actual_predicted_flag = 'Actual' AND electricity_value_gwh IS NOT NULL
+GROUP BY temperature_category, wind_category"""
+
+EXTREME_DAY_DEMAND_SQL = _WITH + f"""
+SELECT subba, extreme_rows, normal_rows, extreme_mean, normal_mean,
+  CASE WHEN normal_mean <> 0 THEN extreme_mean / normal_mean END AS ratio
+FROM (
+  SELECT subba, count(*) FILTER (WHERE is_extreme_weather_day = 1) AS extreme_rows,
+    count(*) FILTER (WHERE is_extreme_weather_day = 0) AS normal_rows,
+    avg(electricity_value_gwh) FILTER (WHERE is_extreme_weather_day = 1) AS extreme_mean,
+    avg(electricity_value_gwh) FILTER (WHERE is_extreme_weather_day = 0) AS normal_mean
+  FROM final
+  WHERE run_date = {_D} AND actual_predicted_flag = 'Actual' AND electricity_value_gwh IS NOT NULL
+  GROUP BY subba)"""
+
+WEATHER_FORECAST_ERROR_SQL = _WITH + """,
+fc AS (
+  SELECT DISTINCT run_date, latitude, longitude, period, avg_temperature, windspeed_10m_max
+  FROM weather_days WHERE endpoint = 'forecast'
+),
+arch AS (SELECT * FROM weather_days WHERE endpoint = 'archive' AND period IS NOT NULL),
+obs_t AS (
+  SELECT latitude, longitude, period, avg_temperature AS obs FROM (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude, period
+      ORDER BY run_date DESC, fetched_at DESC, page_id DESC, pos ASC) AS rn
+    FROM arch WHERE avg_temperature IS NOT NULL) WHERE rn = 1
+),
+obs_w AS (
+  SELECT latitude, longitude, period, windspeed_10m_max AS obs FROM (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude, period
+      ORDER BY run_date DESC, fetched_at DESC, page_id DESC, pos ASC) AS rn
+    FROM arch WHERE windspeed_10m_max IS NOT NULL) WHERE rn = 1
+),
+pairs AS (
+  SELECT fc.latitude, fc.longitude, CAST(fc.period - fc.run_date AS INTEGER) AS lead_days,
+    fc.avg_temperature AS ft, t.obs AS ot, fc.windspeed_10m_max AS fw, w.obs AS ow
+  FROM fc LEFT JOIN obs_t t USING (latitude, longitude, period) LEFT JOIN obs_w w USING (latitude, longitude, period)
+)
+SELECT latitude, longitude, lead_days,
+  count(*) FILTER (WHERE ft IS NOT NULL AND ot IS NOT NULL) AS temp_pairs,
+  avg(abs(ft - ot)) FILTER (WHERE ft IS NOT NULL AND ot IS NOT NULL) AS temp_mae,
+  count(*) FILTER (WHERE fw IS NOT NULL AND ow IS NOT NULL) AS wind_pairs,
+  avg(abs(fw - ow)) FILTER (WHERE fw IS NOT NULL AND ow IS NOT NULL) AS wind_mae
+FROM pairs GROUP BY latitude, longitude, lead_days
+HAVING count(*) FILTER (WHERE (ft IS NOT NULL AND ot IS NOT NULL) OR (fw IS NOT NULL AND ow IS NOT NULL)) > 0"""
+
+DEMAND_COMPLETENESS_SQL = _WITH + f""",
+per_day AS (
+  SELECT subba, timezone, period, bool_or(value IS NOT NULL) AS has_value
+  FROM demand_records WHERE run_date = {_D} AND period IS NOT NULL AND subba IS NOT NULL
+  GROUP BY subba, timezone, period
+)
+SELECT subba, timezone, min(period) AS first_day, max(period) AS last_day, count(*) AS days,
+  CAST(date_diff('day', min(period), max(period)) + 1 - count(*) AS BIGINT) AS missing_days,
+  count(*) FILTER (WHERE NOT has_value) AS null_days,
+  CASE WHEN max(period) >= {_D} - INTERVAL {STOPPED_AFTER_DAYS} DAY THEN 'active' ELSE 'stopped' END AS status
+FROM per_day GROUP BY subba, timezone"""
+
+SERIES_LIFECYCLE_SQL = _WITH + """
+SELECT subba, min(run_date) AS first_run, max(run_date) AS last_run,
+  min(period) FILTER (WHERE value IS NOT NULL) AS first_value_day,
+  max(period) FILTER (WHERE value IS NOT NULL) AS last_value_day,
+  count(DISTINCT timezone) AS timezones
+FROM demand_records WHERE subba IS NOT NULL GROUP BY subba"""
+
+HISTORY_WEATHER_COVERAGE_SQL = _WITH + """,
+days AS (SELECT DISTINCT run_date, period FROM weather_history),
+cov AS (
+  SELECT h.run_date, count(*) AS rows, count(*) FILTER (WHERE d.period IS NULL) AS no_weather_day,
+    count(*) FILTER (WHERE d.period IS NOT NULL AND h.avg_temperature IS NULL) AS null_weather
+  FROM history h LEFT JOIN days d ON h.run_date = d.run_date AND h.period = d.period
+  GROUP BY h.run_date
+)
+SELECT r.run_date, coalesce(rows, 0) AS rows, coalesce(no_weather_day, 0) AS no_weather_day,
+  coalesce(null_weather, 0) AS null_weather
+FROM (SELECT DISTINCT run_date FROM demand_pages) r LEFT JOIN cov USING (run_date)"""
+
+LATE_ARRIVALS_SQL = _WITH + """,
+runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_run FROM (SELECT DISTINCT run_date FROM demand_pages)),
+firsts AS (
+  SELECT subba, timezone, period, min(run_date) AS first_run FROM demand_records
+  WHERE period IS NOT NULL AND subba IS NOT NULL GROUP BY subba, timezone, period
+)
+SELECT subba, timezone, period, first_run, CAST(first_run - period AS INTEGER) AS lag_days
+FROM firsts JOIN runs ON firsts.first_run = runs.run_date
+WHERE runs.prev_run IS NOT NULL AND period <= runs.prev_run"""
+
+DEMAND_REVISIONS_SQL = _WITH + "," + _DEMAND_PER_RUN + """,
+runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_run FROM (SELECT DISTINCT run_date FROM demand_pages)),
+paired AS (
+  SELECT *, lag(run_date) OVER w AS prev_held, lag(value) OVER w AS previous_value
+  FROM demand_per_run WINDOW w AS (PARTITION BY subba, timezone, period ORDER BY run_date)
+)
+SELECT subba, timezone, period, paired.run_date, previous_value, value
+FROM paired JOIN runs ON paired.run_date = runs.run_date
+WHERE prev_held = runs.prev_run AND previous_value IS DISTINCT FROM value"""
+
+WEATHER_REVISIONS_SQL = _WITH + """,
+per_run AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude, period, run_date
+      ORDER BY fetched_at DESC, page_id DESC, pos ASC) AS rn
+    FROM weather_days WHERE endpoint = 'archive' AND period IS NOT NULL)
+  WHERE rn = 1
+),
+runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_run FROM (SELECT DISTINCT run_date FROM weather_pages)),
+paired AS (
+  SELECT latitude, longitude, period, run_date, lag(run_date) OVER w AS prev_held,
+    (CASE WHEN lag(max_temperature) OVER w IS DISTINCT FROM max_temperature THEN 1 ELSE 0 END
+     + CASE WHEN lag(min_temperature) OVER w IS DISTINCT FROM min_temperature THEN 1 ELSE 0 END
+     + CASE WHEN lag(precipitation_sum) OVER w IS DISTINCT FROM precipitation_sum THEN 1 ELSE 0 END
+     + CASE WHEN lag(snowfall_sum) OVER w IS DISTINCT FROM snowfall_sum THEN 1 ELSE 0 END
+     + CASE WHEN lag(windspeed_10m_max) OVER w IS DISTINCT FROM windspeed_10m_max THEN 1 ELSE 0 END) AS changed
+  FROM per_run WINDOW w AS (PARTITION BY latitude, longitude, period ORDER BY run_date)
+)
+SELECT latitude, longitude, period, paired.run_date, CAST(changed AS INTEGER) AS changed
+FROM paired JOIN runs ON paired.run_date = runs.run_date
+WHERE prev_held = runs.prev_run AND changed > 0"""
+
+_SERVICE_PAIRS = "," + _DEMAND_PER_RUN + f""",
+actuals AS (SELECT subba, timezone, period, value / 1000 AS actual FROM demand_per_run
+            WHERE run_date = {_D} AND value IS NOT NULL),
+fc AS (SELECT DISTINCT * FROM model_forecasts),
+pairs AS (
+  SELECT fc.*, a.timezone, a.actual, CAST(CAST(fc.ts AS DATE) - fc.run_date AS INTEGER) AS lead_days
+  FROM fc JOIN actuals a ON a.subba = replace(fc.series, '"', '') AND a.period = CAST(fc.ts AS DATE)
+)"""
+
+FORECAST_ACCURACY_BACKTEST_SQL = _WITH + _SERVICE_PAIRS + """
+SELECT model_name, timezone, lead_days, count(*) AS pairs, avg(abs(actual - forecast)) AS mae,
+  avg(forecast - actual) AS bias,
+  avg(CASE WHEN lower_bound <= actual AND actual <= upper_bound THEN 1.0 ELSE 0.0 END)
+    FILTER (WHERE lower_bound IS NOT NULL AND upper_bound IS NOT NULL) AS coverage
+FROM pairs GROUP BY model_name, timezone, lead_days"""
+
+INTERVAL_COVERAGE_SQL = _WITH + _SERVICE_PAIRS + """
+SELECT replace(series, '"', '') AS subba, timezone, count(*) AS pairs,
+  count(*) FILTER (WHERE lower_bound <= actual AND actual <= upper_bound) AS inside,
+  count(*) FILTER (WHERE lower_bound <= actual AND actual <= upper_bound) / count(*) AS coverage,
+  avg(upper_bound - lower_bound) AS mean_width
+FROM pairs WHERE lower_bound IS NOT NULL AND upper_bound IS NOT NULL
+GROUP BY replace(series, '"', ''), timezone"""
+
+NOT_NULL_CHECK_SQL = _WITH + f"""
+SELECT 'history' AS table_name, 'period' AS column_name, count(*) FILTER (WHERE period IS NULL) AS failures,
+  count(*) FILTER (WHERE period IS NULL) = 0 AS passed
+FROM history WHERE run_date = {_D}
+UNION ALL
+SELECT 'timeline', 'period', count(*) FILTER (WHERE period IS NULL), count(*) FILTER (WHERE period IS NULL) = 0
+FROM timeline WHERE run_date = {_D}"""
+
+PRIMARY_KEY_CHECK_SQL = _WITH + f"""
+SELECT 'raw_demand' AS table_name, coalesce(CAST(period AS VARCHAR), '') || '|' || coalesce(subba, '') AS key_value,
+  count(*) AS rows
+FROM raw_demand WHERE run_date = {_D} GROUP BY period, subba HAVING count(*) > 1
+UNION ALL
+SELECT 'weather_history', coalesce(CAST(period AS VARCHAR), ''), count(*)
+FROM weather_history WHERE run_date = {_D} GROUP BY period HAVING count(*) > 1
+UNION ALL
+SELECT 'weather_forecast', coalesce(CAST(period AS VARCHAR), ''), count(*)
+FROM weather_forecast WHERE run_date = {_D} GROUP BY period HAVING count(*) > 1
+UNION ALL
+SELECT 'history', coalesce(unique_id, ''), count(*)
+FROM history WHERE run_date = {_D} GROUP BY unique_id HAVING count(*) > 1
+UNION ALL
+SELECT 'future', coalesce(unique_id, ''), count(*)
+FROM future WHERE run_date = {_D} GROUP BY unique_id HAVING count(*) > 1"""
+
+DEMAND_CURRENT_UPSERT_SQL = _WITH + """
+SELECT subba, timezone, period, parent, subba_name, value, run_date AS last_run FROM (
+  SELECT *, row_number() OVER (PARTITION BY subba, timezone, period
+    ORDER BY run_date DESC, fetched_at DESC, page_id DESC, value DESC NULLS LAST, parent DESC NULLS LAST,
+             subba_name DESC NULLS LAST) AS rn
+  FROM demand_records WHERE period IS NOT NULL AND subba IS NOT NULL)
+WHERE rn = 1"""

@@ -13,7 +13,7 @@ from gridcast.config import DEFAULT_RUN_DATE, DEMAND_COLUMNS, LATEST_DEMAND_ROWS
 from gridcast.functions.labels import extreme_weather_flag, temperature_category, wind_category
 from gridcast.operators import tables
 from gridcast.operators.ordering import number_rows
-from gridcast.plans.inputs import RunInputs
+from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
 
 
 def demand_ingest(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -175,3 +175,103 @@ def timeline_key_conflicts(spark: SparkSession, tables_dir: str, run_date: str =
     """Keys of one run's timeline that carry both an actual and a prediction."""
     t = RunInputs(spark, tables_dir, run_date).timeline
     return tables.key_conflicts(t).select("unique_id", "actual_rows", "predicted_rows")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables as views) stating what each job returns for the default run.
+
+_WITH = "WITH " + ALL_FRAMES_SQL + "\n"
+_RUN = f"run_date = DATE '{DEFAULT_RUN_DATE}'"
+_W = ", ".join(WEATHER_COLUMNS)
+_DEMAND = ", ".join(DEMAND_COLUMNS)
+_HISTORY = ", ".join(tables.HISTORY_COLUMNS)
+_FUTURE = ", ".join(tables.FUTURE_COLUMNS)
+_TIMELINE = ", ".join(tables.TIMELINE_COLUMNS)
+_FINAL = ", ".join(tables.FINAL_COLUMNS)
+_FORECAST_WEATHER = ", ".join(tables.FORECAST_WEATHER_COLUMNS)
+
+DEMAND_INGEST_SQL = _WITH + f"SELECT {_DEMAND} FROM raw_demand WHERE {_RUN}"
+WEATHER_HISTORY_INGEST_SQL = _WITH + f"SELECT period, {_W} FROM weather_history WHERE {_RUN}"
+WEATHER_FORECAST_INGEST_SQL = _WITH + f"SELECT period, {_W} FROM weather_forecast WHERE {_RUN}"
+
+STAGING_PROJECT_SQL = _WITH + f"""
+SELECT period, subba, subba_name, parent, parent_name, timezone, value AS electricity_value, value_units
+FROM raw_demand WHERE {_RUN}"""
+
+HISTORY_BUILD_SQL = _WITH + f"SELECT {_HISTORY} FROM history WHERE {_RUN}"
+FUTURE_BUILD_SQL = _WITH + f"SELECT {_FUTURE} FROM future WHERE {_RUN}"
+
+DEMAND_WEATHER_JOIN_SQL = _WITH + f"""
+SELECT d.run_date, d.period, d.subba, d.value, {", ".join("w." + c for c in WEATHER_COLUMNS)}
+FROM raw_demand d LEFT JOIN weather_history w ON d.run_date = w.run_date AND d.period = w.period"""
+
+FUTURE_GRID_SQL = _WITH + f"SELECT run_date, period, subba, {_W} FROM future"
+
+TRAINING_SET_SQL = _WITH + f"""
+SELECT CAST(period AS TIMESTAMP) AS date, electricity_value_gwh, subba, {_W} FROM history WHERE {_RUN}"""
+
+DEMAND_WEATHER_LABELS_SQL = _WITH + f"""
+SELECT period, subba, electricity_value_gwh, avg_temperature,
+  CASE WHEN avg_temperature IS NULL THEN 'Unknown' WHEN avg_temperature < 0 THEN 'Cold'
+       WHEN avg_temperature <= 15 THEN 'Cool' ELSE 'Warm' END AS temperature_category,
+  CASE WHEN windspeed_10m_max > 20 THEN 'High Wind' WHEN windspeed_10m_max >= 10 THEN 'Moderate Wind'
+       ELSE 'Low Wind' END AS wind_category,
+  CASE WHEN precipitation_sum > 50 OR snowfall_sum > 10 OR windspeed_10m_max > 25 THEN 1 ELSE 0 END
+    AS is_extreme_weather_day
+FROM history WHERE {_RUN}"""
+
+LATEST_N_DEMAND_SQL = _WITH + f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY period DESC NULLS LAST, subba ASC NULLS FIRST,
+      subba_name ASC NULLS FIRST, parent ASC NULLS FIRST, parent_name ASC NULLS FIRST,
+      timezone ASC NULLS FIRST, value ASC NULLS FIRST, value_units ASC NULLS FIRST) AS INTEGER) AS rank,
+    {_DEMAND}
+  FROM raw_demand WHERE {_RUN})
+WHERE rank <= {LATEST_DEMAND_ROWS}"""
+
+FUTURE_SORTED_SQL = _WITH + f"""
+SELECT CAST(row_number() OVER (ORDER BY period ASC NULLS FIRST, subba ASC NULLS FIRST,
+    {", ".join(c + " ASC NULLS FIRST" for c in WEATHER_COLUMNS)}) AS INTEGER) AS position, {_FUTURE}
+FROM future WHERE {_RUN}"""
+
+FORECAST_WEATHER_JOIN_SQL = _WITH + f"SELECT {_FORECAST_WEATHER} FROM forecast_weather WHERE {_RUN}"
+
+TIMELINE_ALIGN_SQL = _WITH + f"""
+SELECT side, period, electricity_value_gwh, subba, {_W}, lower_bound, upper_bound
+FROM timeline_sides WHERE {_RUN}"""
+
+ACTUAL_FORECAST_UNION_SQL = _WITH + f"SELECT {_TIMELINE} FROM timeline WHERE {_RUN}"
+TIMELINE_BUILD_SQL = ACTUAL_FORECAST_UNION_SQL
+FINAL_BUILD_SQL = _WITH + f"SELECT {_FINAL} FROM final WHERE {_RUN}"
+
+TIMELINE_SORTED_SQL = _WITH + f"""
+SELECT CAST(row_number() OVER (ORDER BY period DESC NULLS LAST, subba ASC NULLS FIRST,
+    (upper_bound IS NOT NULL) ASC, electricity_value_gwh ASC NULLS FIRST,
+    {", ".join(c + " ASC NULLS FIRST" for c in WEATHER_COLUMNS)}, lower_bound ASC NULLS FIRST,
+    upper_bound ASC NULLS FIRST) AS INTEGER) AS position, {_TIMELINE}
+FROM timeline WHERE {_RUN}"""
+
+FINAL_KEY_RESOLVE_SQL = _WITH + f"""
+SELECT {_FINAL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY
+      CASE WHEN upper_bound IS NULL AND electricity_value_gwh IS NOT NULL THEN 0
+           WHEN upper_bound IS NOT NULL THEN 1 ELSE 2 END,
+      electricity_value_gwh DESC NULLS LAST, lower_bound DESC NULLS LAST,
+      {", ".join(c + " ASC NULLS FIRST" for c in WEATHER_COLUMNS)}, upper_bound ASC NULLS FIRST) AS rn
+  FROM final WHERE {_RUN} AND unique_id IS NOT NULL)
+WHERE rn = 1"""
+
+FORECAST_ORPHANS_SQL = _WITH + f"""
+SELECT DISTINCT f.series, f.ts, replace(f.series, '"', '') AS subba,
+  CASE WHEN EXISTS (SELECT 1 FROM future g WHERE g.{_RUN} AND g.subba = replace(f.series, '"', ''))
+       THEN 'day outside grid' ELSE 'unknown series' END AS reason
+FROM service_forecasts f
+WHERE f.{_RUN} AND NOT EXISTS (
+  SELECT 1 FROM future g WHERE g.{_RUN} AND g.subba = replace(f.series, '"', '') AND g.period = CAST(f.ts AS DATE))"""
+
+TIMELINE_KEY_CONFLICTS_SQL = _WITH + f"""
+SELECT unique_id, count(*) FILTER (WHERE upper_bound IS NULL) AS actual_rows,
+  count(*) FILTER (WHERE upper_bound IS NOT NULL) AS predicted_rows
+FROM timeline WHERE {_RUN} AND unique_id IS NOT NULL
+GROUP BY unique_id
+HAVING count(*) FILTER (WHERE upper_bound IS NULL) > 0 AND count(*) FILTER (WHERE upper_bound IS NOT NULL) > 0"""
