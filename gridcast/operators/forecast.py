@@ -111,13 +111,22 @@ def usable_rows(training: DataFrame, target: str = "electricity_value_gwh", date
     return training.where(F.col(target).isNotNull()).withColumn("day", _as_day(date))
 
 
-def series_summary(usable: DataFrame, keys: list[str], min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
-    """Per series: usable rows, first and last day, status and reason, and fill-in weather means."""
-    agg = usable.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.array(*[F.avg(w) for w in WEATHER_COLUMNS]).alias("fill"),
+def series_summary(
+    training: DataFrame,
+    keys: list[str],
+    target: str = "electricity_value_gwh",
+    date: str = "date",
+    min_rows: int = MIN_TRAINING_ROWS,
+) -> DataFrame:
+    """Per series (every series, even one without a usable row): usable rows, first and last usable
+    day, status and reason, and the fill-in weather means of the usable rows."""
+    usable = F.col(target).isNotNull()
+    day = _as_day(date)
+    agg = training.groupBy(*keys).agg(
+        F.count(F.col(target)).alias("rows"),
+        F.min(F.when(usable, day)).alias("first_day"),
+        F.max(F.when(usable, day)).alias("last_day"),
+        F.array(*[F.avg(F.when(usable, F.col(w))) for w in WEATHER_COLUMNS]).alias("fill"),
     )
     trained = F.col("rows") >= F.lit(min_rows)
     return agg.withColumns(
@@ -212,7 +221,7 @@ def fit(
     another series. With ``on_error='abort'`` a skipped series raises instead.
     """
     usable = usable_rows(training, target, date)
-    summary = series_summary(usable, keys, min_rows)
+    summary = series_summary(training, keys, target, date, min_rows)
     if on_error == "abort":
         skipped = summary.where(F.col("status") == "skipped").count()
         if skipped:
@@ -370,7 +379,7 @@ def evaluate(
     rows is left out. All folds of all series are fitted together, as series keyed by (keys, fold).
     """
     usable = usable_rows(training, target, date)
-    summary = series_summary(usable, keys, min_rows).where(F.col("status") == "trained")
+    summary = series_summary(training, keys, target, date, min_rows).where(F.col("status") == "trained")
     last = summary.select(*keys, "last_day")
     rows = usable.join(broadcast_if_small(last), keys, "inner")
     rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.config import DEFAULT_RUN_DATE, INTERVAL_LEVEL, WEATHER_COLUMNS
+from gridcast.config import DEFAULT_RUN_DATE, INTERVAL_LEVEL, MIN_TRAINING_ROWS, WEATHER_COLUMNS
 from gridcast.functions.values import demand_to_gwh, period_to_timestamp
 from gridcast.operators import forecast, tables
-from gridcast.plans.inputs import RunInputs
+from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
 from gridcast.session import broadcast_if_small
 
 MODEL_COLUMNS = ["subba", "status", "reason", "rows", "first_day", "last_day", "params"]
@@ -154,3 +154,62 @@ def temperature_sensitivity(spark: SparkSession, tables_dir: str, run_date: str
         F.when(line_ok, F.col("_intercept")).alias("intercept"),
         F.when(line_ok & (F.col("_vy") > 0), F.col("_corr") * F.col("_corr")).alias("r2"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, landed tables as views) for the jobs whose values are fixed.
+
+_WITH = "WITH " + ALL_FRAMES_SQL + "\n"
+_D = f"DATE '{DEFAULT_RUN_DATE}'"
+
+FORECAST_SKIP_BAD_SERIES_SQL = _WITH + f"""
+SELECT subba, count(electricity_value_gwh) AS rows, 'too few rows' AS reason
+FROM history WHERE run_date = {_D}
+GROUP BY subba HAVING count(electricity_value_gwh) < {MIN_TRAINING_ROWS}"""
+
+BASELINE_FORECAST_SQL = _WITH + f""",
+tr AS (
+  SELECT subba, electricity_value_gwh AS y, avg_temperature AS t, dayofweek(period) AS wd
+  FROM history WHERE run_date = {_D} AND electricity_value_gwh IS NOT NULL
+),
+ser AS (SELECT subba, avg(y) AS m FROM tr GROUP BY subba HAVING count(*) >= {MIN_TRAINING_ROWS}),
+wdm AS (SELECT subba, wd, avg(y) AS mw FROM tr GROUP BY subba, wd),
+res AS (SELECT tr.subba, tr.t, tr.y - wdm.mw AS r FROM tr JOIN ser USING (subba) JOIN wdm USING (subba, wd)),
+fit AS (
+  SELECT subba, count(t) AS nt, var_pop(t) AS vt, regr_slope(r, t) AS b0, regr_intercept(r, t) AS a0
+  FROM res GROUP BY subba
+),
+line AS (
+  SELECT subba,
+    CASE WHEN nt < 2 OR vt IS NULL OR vt = 0 OR b0 IS NULL THEN 0.0 ELSE b0 END AS b,
+    CASE WHEN nt < 2 OR vt IS NULL OR vt = 0 OR b0 IS NULL THEN 0.0 ELSE a0 END AS a
+  FROM fit
+),
+sig AS (
+  SELECT subba, stddev_samp(r - CASE WHEN t IS NULL THEN 0.0 ELSE a + b * t END) AS sigma
+  FROM res JOIN line USING (subba) GROUP BY subba
+),
+scored AS (
+  SELECT f.subba, f.period,
+    coalesce(wdm.mw, ser.m) + CASE WHEN f.avg_temperature IS NULL THEN 0.0 ELSE a + b * f.avg_temperature END
+      AS forecast,
+    coalesce(sigma, 0.0) AS sigma
+  FROM future f JOIN ser USING (subba) JOIN line USING (subba) JOIN sig USING (subba)
+    LEFT JOIN wdm ON wdm.subba = f.subba AND wdm.wd = dayofweek(f.period)
+  WHERE f.run_date = {_D}
+)
+SELECT subba AS series, CAST(period AS TIMESTAMP) AS ts, forecast,
+  forecast - {forecast.interval_z()!r} * sigma AS lower_bound, forecast + {forecast.interval_z()!r} * sigma AS upper_bound
+FROM scored"""
+
+TEMPERATURE_SENSITIVITY_SQL = _WITH + f""",
+rows AS (
+  SELECT d.subba, d.timezone, d.value / 1000 AS y, w.avg_temperature AS t
+  FROM raw_demand_all d JOIN weather_history w ON d.run_date = w.run_date AND d.period = w.period
+  WHERE d.run_date = {_D} AND d.value IS NOT NULL AND w.avg_temperature IS NOT NULL
+)
+SELECT subba, timezone, count(*) AS n,
+  CASE WHEN count(*) >= 2 AND var_pop(t) > 0 THEN regr_slope(y, t) END AS slope,
+  CASE WHEN count(*) >= 2 AND var_pop(t) > 0 THEN regr_intercept(y, t) END AS intercept,
+  CASE WHEN count(*) >= 2 AND var_pop(t) > 0 AND var_pop(y) > 0 THEN corr(y, t) * corr(y, t) END AS r2
+FROM rows GROUP BY subba, timezone"""
