@@ -148,15 +148,16 @@ class Snapshot:
         """Versions a merge would close or open."""
         return merged.where(F.col("_fresh")).count()
 
-    def advance(self, source: DataFrame, run_ts: str) -> bool:
+    def advance(self, source: DataFrame, run_ts: str, keys_checked: bool = False) -> bool:
         """Apply one run's ``source`` at ``run_ts``; returns whether a new state was written.
 
         Rejects a source with NULL or repeated keys, and a run time not later than the newest stored
         one unless the run changes nothing (so a repeated run is a no-op).
         """
-        check = self.check_source(source)
-        if not check.passed:
-            raise SnapshotRejected(f"source has {check.failures} NULL or repeated keys")
+        if not keys_checked:
+            check = self.check_source(source)
+            if not check.passed:
+                raise SnapshotRejected(f"source has {check.failures} NULL or repeated keys")
         latest = self.latest_run_ts()
         merged = self._merge(source, run_ts)
         if latest is not None and run_ts <= latest:

@@ -21,6 +21,7 @@ the run date and run time are arguments.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from gridcast.config import DEMAND_COLUMNS, RUN_CLOCK, WEATHER_COLUMNS
 from gridcast.operators import ingest, tables
-from gridcast.operators.quality import CheckResult, check_key, check_not_null, check_unique
+from gridcast.operators.quality import CheckResult, duplicate_keys
 from gridcast.operators.snapshot import Snapshot
 from gridcast.plans.inputs import RunInputs
 from gridcast.session import new_workspace, shared_root
@@ -91,6 +92,23 @@ class Warehouse:
             tables.FINAL_COLUMNS,
         )
 
+    def landing(self, feed: str, run_date: str) -> DataFrame | None:
+        """The decoded pages of one run from the shared landing table, if a backfill prepared it."""
+        stored = TableStore(self.spark, f"{self.root}/landing").read(feed)
+        if stored is None:
+            return None
+        return stored.where(F.col("run_date") == F.to_date(F.lit(run_date)))
+
+    def prepare_landing(self, tables_dir: str) -> None:
+        """Decode every run's pages in one job per feed, stored partitioned by run date."""
+        store = TableStore(self.spark, f"{self.root}/landing")
+        if not store.has("demand"):
+            pages = landed.demand_pages(self.spark, tables_dir)
+            store.write("demand", feeds.demand_landing(pages), "all", partition_by=["run_date"])
+        if not store.has("weather"):
+            pages = landed.weather_pages(self.spark, tables_dir).where(F.col("endpoint").isin("archive", "forecast"))
+            store.write("weather", feeds.weather_landing(pages), "all", partition_by=["run_date"])
+
     def steps(self, run_date: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/runs/{run_date.replace('-', '')}")
 
@@ -142,20 +160,21 @@ def refresh_run(
     steps = warehouse.steps(run_date)
     inputs = RunInputs(spark, tables_dir, run_date)
     outcome = RunOutcome(run_date)
+    run = F.to_date(F.lit(run_date))
 
-    # 1. Decode once; the stored decoded pages feed every later step of the run.
-    records = _stored(steps, "demand_records", version, lambda: inputs.demand_records)
-    days = _stored(
-        steps,
-        "weather_days",
-        version,
-        lambda: feeds.weather_days(inputs.weather_pages.where(F.col("endpoint").isin("archive", "forecast"))),
-    )
-    _stored(steps, "rejected_demand_pages", version, lambda: _rejected(feeds.demand_page_reasons(inputs.demand_pages)))
-    _stored(steps, "rejected_weather_pages", version, lambda: _rejected(feeds.weather_page_reasons(inputs.weather_pages)))
-    _stored(steps, "quarantined_records", version, lambda: ingest.quarantined(records))
-
-    # 2. Raw tables, replaced only when every key check passes.
+    # 1. Decode each page once. The landing tables hold every record of the valid pages, every
+    #    rejected page with its reason, and (period NULL) the quarantined records.
+    demand_landing = warehouse.landing("demand", run_date)
+    if demand_landing is None:
+        demand_landing = _stored(steps, "demand_landing", version, lambda: feeds.demand_landing(inputs.demand_pages))
+    weather_landing = warehouse.landing("weather", run_date)
+    if weather_landing is None:
+        weather_pages = inputs.weather_pages.where(F.col("endpoint").isin("archive", "forecast"))
+        weather_landing = _stored(steps, "weather_landing", version, lambda: feeds.weather_landing(weather_pages))
+    records = feeds.landed_records(demand_landing)
+    days = feeds.landed_records(weather_landing)
+
+    # 2. Raw tables, replaced only when every key check passes (one job for the three checks).
     raw_demand = ingest.raw_demand(records, inputs.parent, inputs.timezone, inputs.start)
     weather_history = ingest.raw_weather_history(
         days.where(F.col("endpoint") == "archive"), inputs.latitude, inputs.longitude, inputs.start
@@ -163,41 +182,45 @@ def refresh_run(
     weather_forecast = ingest.raw_weather_forecast(
         days.where(F.col("endpoint") == "forecast"), inputs.latitude, inputs.longitude
     )
-    checks = [
-        check_unique(raw_demand, ["period", "subba"], CHECK_ORDER[0]),
-        check_unique(weather_history, ["period"], CHECK_ORDER[1]),
-        check_unique(weather_forecast, ["period"], CHECK_ORDER[2]),
-    ]
-    failed = _first_failure(checks)
+    counts = _counts(
+        [
+            (CHECK_ORDER[0], duplicate_keys(raw_demand, ["period", "subba"])),
+            (CHECK_ORDER[1], duplicate_keys(weather_history, ["period"])),
+            (CHECK_ORDER[2], duplicate_keys(weather_forecast, ["period"])),
+        ]
+    )
+    failed = _first_failure([CheckResult(name, counts[name]) for name in CHECK_ORDER[:3]])
     if failed:
         return _finish(warehouse, steps, outcome, version, failed)
-    raw_demand = _publish(warehouse, "raw_demand", raw_demand.select(*DEMAND_COLUMNS), version)
-    weather_history = _publish(warehouse, "weather_history", weather_history.select("period", *WEATHER_COLUMNS), version)
-    weather_forecast = _publish(
-        warehouse, "weather_forecast", weather_forecast.select("period", *WEATHER_COLUMNS), version
+    raw_demand, weather_history, weather_forecast = _concurrently(
+        lambda: _publish(warehouse, "raw_demand", raw_demand.select(*DEMAND_COLUMNS), version),
+        lambda: _publish(warehouse, "weather_history", weather_history.select("period", *WEATHER_COLUMNS), version),
+        lambda: _publish(warehouse, "weather_forecast", weather_forecast.select("period", *WEATHER_COLUMNS), version),
     )
 
-    # 3. History and future from the stored raw tables.
-    run = F.to_date(F.lit(run_date))
+    # 3. History and future from the stored raw tables; one job counts rows and checks keys.
     history = tables.history(raw_demand.withColumn("run_date", run), weather_history.withColumn("run_date", run))
     future = tables.future(weather_forecast.withColumn("run_date", run), raw_demand.withColumn("run_date", run))
-    history = _stored(steps, "history_built", version, lambda: history.drop("run_date"))
-    future = _stored(steps, "future_built", version, lambda: future.drop("run_date"))
-    outcome.history_rows = history.count()
-    outcome.future_rows = future.count()
-    failed = _first_failure([check_not_null(history, "period", CHECK_ORDER[3])])
+    history = history.drop("run_date")
+    future = future.drop("run_date")
+    stats = _profile(history, future)
+    outcome.history_rows = stats["history_rows"]
+    outcome.future_rows = stats["future_rows"]
+    failed = _first_failure([CheckResult(CHECK_ORDER[3], stats["history_null_period"])])
     if failed:
         return _finish(warehouse, steps, outcome, version, failed)
-    history = _publish(warehouse, "history", history, version)
-    future = _publish(warehouse, "future", future, version)
+    history, future = _concurrently(
+        lambda: _publish(warehouse, "history", history, version),
+        lambda: _publish(warehouse, "future", future, version),
+    )
 
     # Snapshots change nothing for a run whose sources carry NULL or repeated keys.
-    history_keys_ok = check_key(history, "unique_id", "history key").passed
-    future_keys_ok = check_key(future, "unique_id", "future key").passed
+    history_keys_ok = stats["history_bad_keys"] == 0
     if history_keys_ok:
-        warehouse.history_snapshot.advance(history, run_ts)
-        if future_keys_ok:
-            warehouse.future_snapshot.advance(future, run_ts)
+        advances = [lambda: warehouse.history_snapshot.advance(history, run_ts, keys_checked=True)]
+        if stats["future_bad_keys"] == 0:
+            advances.append(lambda: warehouse.future_snapshot.advance(future, run_ts, keys_checked=True))
+        _concurrently(*advances)
 
     # 4. Timeline and final, stored before the timeline's test.
     forecasts = tables.service_forecasts(inputs.model_forecasts, inputs.model_name)
@@ -205,18 +228,58 @@ def refresh_run(
     timeline = tables.timeline(history.withColumn("run_date", run), fw).drop("run_date")
     timeline = _publish(warehouse, "timeline", timeline.select(*tables.TIMELINE_COLUMNS), version)
     final = _publish(warehouse, "final", tables.final(timeline).select(*tables.FINAL_COLUMNS), version)
-    outcome.final_rows = final.count()
-    failed = _first_failure([check_not_null(timeline, "period", CHECK_ORDER[4])])
+    row = final.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("period").isNull()).alias("nulls")).first()
+    outcome.final_rows = int(row["rows"])
+    failed = _first_failure([CheckResult(CHECK_ORDER[4], int(row["nulls"]))])
     if failed:
         return _finish(warehouse, steps, outcome, version, failed)
     if history_keys_ok:
         resolved = tables.resolve_keys(final.withColumn("run_date", run)).drop("run_date")
-        warehouse.final_snapshot.advance(resolved, run_ts)
+        warehouse.final_snapshot.advance(resolved, run_ts, keys_checked=True)
     return _finish(warehouse, steps, outcome, version, None)
 
 
-def _rejected(reasons: DataFrame) -> DataFrame:
-    return reasons.where(F.col("reason").isNotNull()).select("page_id", "run_date", "fetched_at", "reason")
+def _concurrently(*steps):
+    """Run independent steps as concurrent Spark jobs; results in the order given.
+
+    Each step is a small job at the scale of one run, so submitting them together keeps the
+    cluster busy instead of waiting on each job's scheduling in turn.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
+def _counts(named: list[tuple[str, DataFrame]]) -> dict[str, int]:
+    """Row counts of several frames, computed in one Spark job."""
+    parts = [df.select(F.lit(name).alias("name")) for name, df in named]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r["name"]: int(r["n"]) for r in union.groupBy("name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: found.get(name, 0) for name, _ in named}
+
+
+def _profile(history: DataFrame, future: DataFrame) -> dict[str, int]:
+    """Row counts, NULL periods and NULL or repeated keys of history and future, in one job."""
+
+    def stats(df: DataFrame, prefix: str) -> DataFrame:
+        per_key = df.groupBy("unique_id").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("period").isNull()).alias("np")
+        )
+        return per_key.agg(
+            F.sum("n").alias("rows"),
+            F.sum("np").alias("null_period"),
+            F.sum(F.when(F.col("unique_id").isNull() | (F.col("n") > 1), F.col("n")).otherwise(0)).alias("bad_keys"),
+        ).select(F.lit(prefix).alias("t"), "*")
+
+    rows = stats(history, "history").unionByName(stats(future, "future")).collect()
+    out = {}
+    for r in rows:
+        out[f"{r['t']}_rows"] = int(r["rows"] or 0)
+        out[f"{r['t']}_null_period"] = int(r["null_period"] or 0)
+        out[f"{r['t']}_bad_keys"] = int(r["bad_keys"] or 0)
+    return out
 
 
 def _first_failure(checks: list[CheckResult]) -> CheckResult | None:
@@ -259,8 +322,15 @@ def run_dates(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def backfill(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> list[RunOutcome]:
-    """Replay every landed run in date order; finished runs are skipped, so a restart resumes."""
-    return [refresh_run(spark, tables_dir, d, warehouse) for d in run_dates(spark, tables_dir)]
+    """Replay every landed run in date order; finished runs are skipped, so a restart resumes.
+
+    The pages of all runs are decoded first, in one job per feed; each run then reads its own
+    partition of that landing table.
+    """
+    dates = run_dates(spark, tables_dir)
+    if any(warehouse.outcome(d) is None for d in dates):
+        warehouse.prepare_landing(tables_dir)
+    return [refresh_run(spark, tables_dir, d, warehouse) for d in dates]
 
 
 def outcomes_frame(spark: SparkSession, outcomes: list[RunOutcome]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import revisions
+from gridcast.plans.inputs import DECODED_FEEDS_SQL
 from gridcast.session import new_workspace
 from gridcast.sources import feeds
 from gridcast.streaming import landing
@@ -29,3 +30,15 @@ def weather_forecast_stream_latest(spark: SparkSession, tables_dir: str) -> Data
     workspace = new_workspace(spark, "forecast-stream")
     store = landing.weather_forecast_stream_latest(spark, tables_dir, workspace)
     return landing.latest_forecast_view(store.read("latest_forecast")).select(*landing.LATEST_FORECAST_COLUMNS)
+
+
+# Reference SQL (DuckDB, landed tables as views): the state the latest-forecast stream converges to.
+WEATHER_FORECAST_STREAM_LATEST_SQL = "WITH " + DECODED_FEEDS_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY latitude, longitude, period
+    ORDER BY fetched_at DESC, page_id DESC, pos ASC) AS rn
+  FROM weather_days WHERE endpoint = 'forecast' AND period IS NOT NULL
+)
+SELECT latitude, longitude, period, min_temperature, max_temperature, avg_temperature, precipitation_sum,
+  snowfall_sum, windspeed_10m_max, run_date, fetched_at AS issued_at
+FROM ranked WHERE rn = 1"""

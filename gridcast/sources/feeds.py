@@ -84,20 +84,9 @@ def demand_page_reasons(pages: DataFrame) -> DataFrame:
     return _parsed(pages).select(*keep, _reason(envelope).alias("reason"))
 
 
-def typed_demand(elements: DataFrame) -> DataFrame:
-    """Type the record elements of valid pages.
-
-    ``period`` is a DATE only when written YYYY-MM-DD (else NULL, with the raw text kept in
-    ``period_text``); ``value`` as in :func:`gridcast.functions.values.demand_value`; other fields
-    as exact text.
-    """
+def _typed_demand_columns() -> list[Column]:
     rec = F.col("record")
-    records = elements.where(F.col("reason").isNull() & F.col("pos").isNotNull())
-    return records.select(
-        "page_id",
-        "run_date",
-        "fetched_at",
-        "pos",
+    return [
         day_from_text(text_field(rec, "period")).alias("period"),
         text_field(rec, "subba").alias("subba"),
         text_field(rec, "subba-name").alias("subba_name"),
@@ -107,7 +96,35 @@ def typed_demand(elements: DataFrame) -> DataFrame:
         demand_value(field(rec, "value")).alias("value"),
         text_field(rec, "value-units").alias("value_units"),
         text_field(rec, "period").alias("period_text"),
-    )
+    ]
+
+
+def typed_demand(elements: DataFrame) -> DataFrame:
+    """Type the record elements of valid pages.
+
+    ``period`` is a DATE only when written YYYY-MM-DD (else NULL, with the raw text kept in
+    ``period_text``); ``value`` as in :func:`gridcast.functions.values.demand_value`; other fields
+    as exact text.
+    """
+    records = elements.where(F.col("reason").isNull() & F.col("pos").isNotNull())
+    return records.select("page_id", "run_date", "fetched_at", "pos", *_typed_demand_columns())
+
+
+def demand_landing(pages: DataFrame) -> DataFrame:
+    """Pages decoded in one pass: a typed row per record of a valid page, and one row per rejected
+    page (with its ``reason``; ``pos`` and the typed fields NULL)."""
+    elements = demand_elements(pages)
+    return elements.select("page_id", "run_date", "fetched_at", "reason", "pos", *_typed_demand_columns())
+
+
+def landed_records(landing: DataFrame) -> DataFrame:
+    """The decoded records of a landing table (valid pages only)."""
+    return landing.where(F.col("reason").isNull() & F.col("pos").isNotNull())
+
+
+def landed_rejections(landing: DataFrame) -> DataFrame:
+    """The rejected pages of a landing table, with their reason."""
+    return landing.where(F.col("reason").isNotNull()).select("page_id", "run_date", "fetched_at", "reason")
 
 
 def demand_records(pages: DataFrame) -> DataFrame:
@@ -188,38 +205,24 @@ def weather_page_reasons(pages: DataFrame) -> DataFrame:
     return parsed.select(*keep, _reason(envelope, length).alias("reason"))
 
 
-def weather_days(pages: DataFrame) -> DataFrame:
-    """One row per day of every valid weather page (archive and forecast alike).
-
-    Columns: ``page_id``, ``run_date``, ``fetched_at``, ``endpoint``, request ``latitude`` and
-    ``longitude`` (body coordinates are ignored), ``pos`` (position in the body), ``period`` and the
-    six weather doubles, ``avg_temperature`` being the midpoint of maximum and minimum.
-    """
+def _weather_exploded(pages: DataFrame, outer: bool) -> DataFrame:
     arrays = _weather_arrays()
     parsed = _parsed(pages).withColumns({f"_{k}": v for k, v in arrays.items()})
-    valid = F.lit(True)
+    envelope = F.lit(True)
+    length = F.lit(True)
     for k in arrays:
-        valid = valid & F.col(f"_{k}").isNotNull()
+        envelope = envelope & F.col(f"_{k}").isNotNull()
         if k != "time":
-            valid = valid & (F.size(f"_{k}") == F.size("_time"))
-    valid = valid & (F.col("status") == 200) & F.col(_DOC).isNotNull()
+            length = length & (F.size(f"_{k}") == F.size("_time"))
+    parsed = parsed.withColumn("reason", _reason(envelope, length))
     zipped = F.arrays_zip(*[F.col(f"_{k}").alias(k) for k in arrays])
-    exploded = parsed.where(valid).select(
-        "page_id",
-        "run_date",
-        "fetched_at",
-        "endpoint",
-        "latitude",
-        "longitude",
-        F.posexplode(zipped).alias("pos", "day"),
-    )
+    keep = ["page_id", "run_date", "fetched_at", "endpoint", "latitude", "longitude", "reason"]
+    if outer:
+        exploded = parsed.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), zipped)).alias("pos", "day"))
+    else:
+        exploded = parsed.where(F.col("reason").isNull()).select(*keep, F.posexplode(zipped).alias("pos", "day"))
     return exploded.select(
-        "page_id",
-        "run_date",
-        "fetched_at",
-        "endpoint",
-        "latitude",
-        "longitude",
+        *keep,
         "pos",
         day_from_text(F.col("day.time")).alias("period"),
         F.col("day.min_temperature").alias("min_temperature"),
@@ -233,6 +236,21 @@ def weather_days(pages: DataFrame) -> DataFrame:
     )
 
 
+def weather_days(pages: DataFrame) -> DataFrame:
+    """One row per day of every valid weather page (archive and forecast alike).
+
+    Columns: ``page_id``, ``run_date``, ``fetched_at``, ``endpoint``, request ``latitude`` and
+    ``longitude`` (body coordinates are ignored), ``pos`` (position in the body), ``period`` and the
+    six weather doubles, ``avg_temperature`` being the midpoint of maximum and minimum.
+    """
+    return _weather_exploded(pages, outer=False).drop("reason")
+
+
+def weather_landing(pages: DataFrame) -> DataFrame:
+    """Weather pages decoded in one pass: a row per day of a valid page, one row per rejected page."""
+    return _weather_exploded(pages, outer=True)
+
+
 DECODED_WEATHER_COLUMNS = [
     "page_id",
     "run_date",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import differences, duckdb_over, spark_rows, sql_rows
 
-from gridcast.plans import feeds, forecasting, reports, streams, tables
+from gridcast.plans import feeds, forecasting, history, refresh, reports, streams, tables
 
 PAIRS = {
     "demand_feed_decode": (feeds.demand_feed_decode, feeds.DEMAND_FEED_DECODE_SQL),
@@ -74,6 +74,14 @@ PAIRS = {
     "forecast_skip_bad_series": (forecasting.forecast_skip_bad_series, forecasting.FORECAST_SKIP_BAD_SERIES_SQL),
     "baseline_forecast": (forecasting.baseline_forecast, forecasting.BASELINE_FORECAST_SQL),
     "temperature_sensitivity": (forecasting.temperature_sensitivity, forecasting.TEMPERATURE_SENSITIVITY_SQL),
+    "history_snapshot": (history.history_snapshot, history.HISTORY_SNAPSHOT_SQL),
+    "future_snapshot": (history.future_snapshot, history.FUTURE_SNAPSHOT_SQL),
+    "final_snapshot": (history.final_snapshot, history.FINAL_SNAPSHOT_SQL),
+    "snapshot_hard_delete": (history.snapshot_hard_delete, history.SNAPSHOT_HARD_DELETE_SQL),
+    "snapshot_as_of": (history.snapshot_as_of, history.SNAPSHOT_AS_OF_SQL),
+    "snapshot_changes": (history.snapshot_changes, history.SNAPSHOT_CHANGES_SQL),
+    "run_backfill": (refresh.run_backfill, history.RUN_BACKFILL_SQL),
+    "weather_forecast_stream_latest": (streams.weather_forecast_stream_latest, streams.WEATHER_FORECAST_STREAM_LATEST_SQL),
 }
 
 
