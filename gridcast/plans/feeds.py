@@ -162,7 +162,7 @@ def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_field_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and expected field: records, records missing the field, records with unknown fields."""
     elements = feeds.demand_elements(landed.demand_pages(spark, tables_dir))
-    records = elements.where(F.col("reason").isNull() & F.col("pos").isNotNull())
+    records = feeds.valid_elements(elements)
     flags = records.select(
         "run_date", *feeds.record_field_flags("record"), feeds.has_unknown_field("record").alias("_unknown")
     )
@@ -180,7 +180,7 @@ def record_field_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def demand_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: demand records by the raw form of their value, and how many are negative."""
     elements = feeds.demand_elements(landed.demand_pages(spark, tables_dir))
-    records = elements.where(F.col("reason").isNull() & F.col("pos").isNotNull())
+    records = feeds.valid_elements(elements)
     kinds = records.select(
         "run_date",
         feeds.value_kind("record").alias("kind"),

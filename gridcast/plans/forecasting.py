@@ -13,7 +13,8 @@ from gridcast.config import DEFAULT_RUN_DATE, INTERVAL_LEVEL, MIN_TRAINING_ROWS,
 from gridcast.functions.values import demand_to_gwh, period_to_timestamp
 from gridcast.operators import forecast, tables
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
-from gridcast.session import broadcast_if_small
+from gridcast.session import broadcast_if_small, new_workspace
+from gridcast.sources.storage import TableStore
 
 MODEL_COLUMNS = ["subba", "status", "reason", "rows", "first_day", "last_day", "params"]
 
@@ -25,9 +26,24 @@ def _models(inputs: RunInputs, on_error: str = "skip") -> DataFrame:
     return forecast.fit(inputs.training, SERIES, on_error=on_error)
 
 
+def train_and_store(inputs: RunInputs, store: TableStore, version: str) -> DataFrame:
+    """Fit every sub-region's model, store the model table as a new version (replacing the previous
+    model for readers), store its rolling-origin metrics beside it, and return the stored models."""
+    store.write("models", _models(inputs), version)
+    models = store.read("models")
+    store.write("model_metrics", forecast.evaluate(inputs.training, SERIES), version)
+    return models
+
+
 def forecast_train(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """One weather-aware daily demand model per sub-region, fitted on all of one run's history."""
-    return _models(RunInputs(spark, tables_dir, run_date)).select(*MODEL_COLUMNS)
+    """One weather-aware daily demand model per sub-region, fitted on all of one run's history.
+
+    The model table is stored (a new version replaces the previous model) with its evaluation
+    metrics, and the stored table is returned.
+    """
+    store = TableStore(spark, new_workspace(spark, "models"))
+    models = train_and_store(RunInputs(spark, tables_dir, run_date), store, run_date.replace("-", ""))
+    return models.select(*MODEL_COLUMNS)
 
 
 def forecast_skip_bad_series(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -55,8 +71,15 @@ def _predictions(inputs: RunInputs, level: float = INTERVAL_LEVEL) -> DataFrame:
 
 
 def forecast_predict(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Daily demand with a 95% interval for each trained sub-region and day of the future grid."""
-    return _predictions(RunInputs(spark, tables_dir, run_date)).select(*tables.FORECAST_COLUMNS)
+    """Daily demand with a 95% interval for each trained sub-region and day of the future grid.
+
+    The predictions are stored as the forecast table (a new version replaces the previous one) and
+    read back.
+    """
+    store = TableStore(spark, new_workspace(spark, "forecast"))
+    preds = _predictions(RunInputs(spark, tables_dir, run_date)).select(*tables.FORECAST_COLUMNS)
+    store.write("forecast", preds, run_date.replace("-", ""))
+    return store.read("forecast")
 
 
 def forecast_interval(

@@ -106,8 +106,17 @@ def typed_demand(elements: DataFrame) -> DataFrame:
     ``period_text``); ``value`` as in :func:`gridcast.functions.values.demand_value`; other fields
     as exact text.
     """
-    records = elements.where(F.col("reason").isNull() & F.col("pos").isNotNull())
-    return records.select("page_id", "run_date", "fetched_at", "pos", *_typed_demand_columns())
+    return valid_elements(elements).select("page_id", "run_date", "fetched_at", "pos", *_typed_demand_columns())
+
+
+def valid_elements(elements: DataFrame) -> DataFrame:
+    """The record elements of valid pages.
+
+    A rejected page has no array to explode, so its placeholder row is the only one with a NULL
+    ``pos``. Filtering on ``pos`` alone keeps the filter above the explode: a filter on ``reason``
+    would be pushed into the scan and parse every body a second time.
+    """
+    return elements.where(F.col("pos").isNotNull())
 
 
 def demand_landing(pages: DataFrame) -> DataFrame:
@@ -217,10 +226,10 @@ def _weather_exploded(pages: DataFrame, outer: bool) -> DataFrame:
     parsed = parsed.withColumn("reason", _reason(envelope, length))
     zipped = F.arrays_zip(*[F.col(f"_{k}").alias(k) for k in arrays])
     keep = ["page_id", "run_date", "fetched_at", "endpoint", "latitude", "longitude", "reason"]
-    if outer:
-        exploded = parsed.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), zipped)).alias("pos", "day"))
-    else:
-        exploded = parsed.where(F.col("reason").isNull()).select(*keep, F.posexplode(zipped).alias("pos", "day"))
+    exploded = parsed.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), zipped)).alias("pos", "day"))
+    if not outer:
+        # Filtering on the exploded position (never on ``reason``) keeps the body parsed once.
+        exploded = exploded.where(F.col("pos").isNotNull())
     return exploded.select(
         *keep,
         "pos",
