@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.config import INTERVAL_LEVEL, MIN_TRAINING_ROWS, WEATHER_COLUMNS
-from gridcast.session import broadcast_if_small
+from gridcast.session import broadcast_if_small, checkpointed
 
 # The per-batch solver runs in Python workers; shipping this module by value means executors need
 # only NumPy and pandas, not this package on their path.
@@ -386,7 +386,8 @@ def evaluate(
     origin = F.date_sub(F.col("last_day"), F.col("fold") * F.lit(horizon_days))
     end = F.date_add(origin, F.lit(horizon_days))
     role = F.when(F.col("day") <= origin, F.lit("train")).when(F.col("day") <= end, F.lit("test"))
-    rows = rows.withColumn("_role", role).where(F.col("_role").isNotNull())
+    # The fold rows feed two fitting passes and the scoring; materialize them once.
+    rows = checkpointed(rows.withColumn("_role", role).where(F.col("_role").isNotNull()))
     fold_keys = [*keys, "fold"]
     models = fit(
         rows.where(F.col("_role") == "train").drop("day"),

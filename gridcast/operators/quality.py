@@ -1,7 +1,7 @@
 """Data-quality checks: NULL keys, repeated keys, and the per-run gate of the daily refresh.
 
 Checks are aggregations (partial on every executor, merged after a shuffle of one row per key), so
-only their small results reach the driver: failure counts, never rows.
+only their small results reach the Spark driver: failure counts, never rows.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ Storage: each run writes one new folder holding the versions it closed and all v
 it, in one committed Spark write. The history is the closed versions of every committed run plus
 the open versions of the newest one, so a run rewrites the open set, never the whole history, and an
 interrupted run leaves the previous state readable. The merge is a full outer join of open versions
-with the source on the key: one shuffle of each side, with no row or group sent to the driver.
+with the source on the key: one shuffle of each side, with no row or group sent to the Spark driver.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from gridcast.config import DEFAULT_RUN_DATE, INTERVAL_LEVEL, MIN_TRAINING_ROWS,
 from gridcast.functions.values import demand_to_gwh, period_to_timestamp
 from gridcast.operators import forecast, tables
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
-from gridcast.session import broadcast_if_small, new_workspace
+from gridcast.session import broadcast_if_small, checkpointed, new_workspace
 from gridcast.sources.storage import TableStore
 
 MODEL_COLUMNS = ["subba", "status", "reason", "rows", "first_day", "last_day", "params"]
@@ -22,16 +22,23 @@ MODEL_COLUMNS = ["subba", "status", "reason", "rows", "first_day", "last_day", "
 SERIES = ["run_date", "subba"]
 
 
+def _training(inputs: RunInputs) -> DataFrame:
+    """The run's training input, materialized once: fitting reads it in several passes, and each
+    pass would otherwise decode the run's pages again."""
+    return checkpointed(inputs.training)
+
+
 def _models(inputs: RunInputs, on_error: str = "skip") -> DataFrame:
-    return forecast.fit(inputs.training, SERIES, on_error=on_error)
+    return forecast.fit(_training(inputs), SERIES, on_error=on_error)
 
 
 def train_and_store(inputs: RunInputs, store: TableStore, version: str) -> DataFrame:
     """Fit every sub-region's model, store the model table as a new version (replacing the previous
     model for readers), store its rolling-origin metrics beside it, and return the stored models."""
-    store.write("models", _models(inputs), version)
+    training = _training(inputs)
+    store.write("models", forecast.fit(training, SERIES), version)
     models = store.read("models")
-    store.write("model_metrics", forecast.evaluate(inputs.training, SERIES), version)
+    store.write("model_metrics", forecast.evaluate(training, SERIES), version)
     return models
 
 
@@ -100,14 +107,14 @@ def forecast_interval(
 
 def forecast_evaluate(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Each sub-region model's accuracy on three rolling-origin folds of seven days."""
-    metrics = forecast.evaluate(RunInputs(spark, tables_dir, run_date).training, SERIES)
+    metrics = forecast.evaluate(_training(RunInputs(spark, tables_dir, run_date)), SERIES)
     return metrics.drop("run_date")
 
 
 def baseline_forecast(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The baseline model's forecast: weekday means plus a linear temperature effect, normal bounds."""
     inputs = RunInputs(spark, tables_dir, run_date)
-    models = forecast.baseline_fit(inputs.training, SERIES)
+    models = forecast.baseline_fit(_training(inputs), SERIES)
     grid = inputs.future.select(*SERIES, "period", *WEATHER_COLUMNS)
     scored = forecast.baseline_predict(models, grid, SERIES, day="period")
     return scored.select(
@@ -136,7 +143,7 @@ def forecast_all_operators(spark: SparkSession, tables_dir: str, run_date: str =
     """Train and predict one model per sub-region and time zone of every operator."""
     inputs = RunInputs(spark, tables_dir, run_date)
     keys = ["run_date", "subba", "timezone"]
-    models = forecast.fit(_all_operator_history(inputs), keys)
+    models = forecast.fit(checkpointed(_all_operator_history(inputs)), keys)
     trained = models.where(F.col("status") == "trained").select(*keys)
     # Every trained series meets every forecast day of its run: an equi-join on the run, with the
     # week of forecast days broadcast after a size check.
