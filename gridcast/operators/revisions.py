@@ -46,9 +46,14 @@ def winning_demand(records: DataFrame, per_run: bool) -> DataFrame:
     return out
 
 
-def merge_current(current: DataFrame | None, batch_records: DataFrame) -> DataFrame:
-    """Merge decoded records into the current demand table (newest run wins, nothing deleted)."""
-    incoming = batch_records.where(F.col("period").isNotNull() & F.col("subba").isNotNull()).select(
+def current_rank(records: DataFrame) -> DataFrame:
+    """Decoded records as merge candidates of the current demand table: key and ranked struct.
+
+    The struct orders candidates by run, then landing time, page and value, so its maximum is the
+    record of the newest run (within it the last landed), whatever order the candidates come in.
+    """
+    keyed = records.where(F.col("period").isNotNull() & F.col("subba").isNotNull())
+    return keyed.select(
         *DEMAND_KEY,
         F.struct(
             F.col("run_date").alias("r"),
@@ -59,10 +64,14 @@ def merge_current(current: DataFrame | None, batch_records: DataFrame) -> DataFr
             F.col("subba_name").alias("subba_name"),
         ).alias("_rank"),
     )
+
+
+def merge_current(current: DataFrame | None, batch_records: DataFrame) -> DataFrame:
+    """Merge decoded records into the current demand table (newest run wins, nothing deleted)."""
+    incoming = current_rank(batch_records)
     if current is not None:
         incoming = incoming.unionByName(current.select(*DEMAND_KEY, "_rank"))
-    merged = incoming.groupBy(*DEMAND_KEY).agg(F.max("_rank").alias("_rank"))
-    return merged
+    return incoming.groupBy(*DEMAND_KEY).agg(F.max("_rank").alias("_rank"))
 
 
 def current_view(merged: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from gridcast.operators import revisions, snapshot, tables
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
 from gridcast.plans.refresh import replayed_warehouse, run_dates
 from gridcast.session import new_workspace
-from gridcast.sources.storage import TableStore
+from gridcast.sources.storage import MergedTable, TableStore
 
 AS_OF_DEFAULT = "2024-11-23 12:00:00"
 SNAPSHOT_OUTPUT = snapshot.VERSION_COLUMNS
@@ -68,32 +68,29 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def upsert_runs(spark: SparkSession, tables_dir: str, store: TableStore, name: str = "current_demand") -> DataFrame:
+def upsert_runs(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Merge each run's decoded demand into the stored current table, run by run, ascending.
 
     The pages of all runs are decoded once, into a table partitioned by run date; each merge reads
-    one run's partition. A run already merged (its version exists) is skipped, and merging is
+    one run's partition and appends that run's per-key winners as a delta of the current table, so
+    a run costs in proportion to its own records. A run already merged is skipped, and merging is
     idempotent, so a re-run changes nothing.
     """
+    store = TableStore(spark, root)
     if not store.has("decoded_demand"):
         records = RunInputs(spark, tables_dir).demand_records
         store.write("decoded_demand", records, "all", partition_by=["run_date"])
     decoded = store.read("decoded_demand")
+    current = MergedTable(spark, f"{root}/current_demand", revisions.DEMAND_KEY)
     for run_date in run_dates(spark, tables_dir):
-        version = run_date.replace("-", "")
-        latest = store.latest_version(name)
-        if latest is not None and latest.split("-")[0] >= version:
-            continue
         batch = decoded.where(F.col("run_date") == F.to_date(F.lit(run_date)))
-        merged = revisions.merge_current(store.read(name), batch)
-        store.write(name, merged, version)
-    return store.read(name)
+        current.append(revisions.current_rank(batch), run_date.replace("-", ""))
+    return current.read()
 
 
 def demand_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current demand row per sub-region, time zone and day, the newest run winning."""
-    store = TableStore(spark, new_workspace(spark, "current-demand"))
-    merged = upsert_runs(spark, tables_dir, store)
+    merged = upsert_runs(spark, tables_dir, new_workspace(spark, "current-demand"))
     return revisions.current_view(merged).select(*revisions.CURRENT_COLUMNS)
 
 

@@ -21,15 +21,15 @@ def demand_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def demand_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current demand table kept merged from the landed stream."""
     workspace = new_workspace(spark, "demand-upsert-stream")
-    store = landing.demand_stream_upsert(spark, tables_dir, workspace)
-    return revisions.current_view(store.read("current_demand")).select(*revisions.CURRENT_COLUMNS)
+    table = landing.demand_stream_upsert(spark, tables_dir, workspace)
+    return revisions.current_view(table.read()).select(*revisions.CURRENT_COLUMNS)
 
 
 def weather_forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest issued weather forecast per location and day, kept from the landed stream."""
     workspace = new_workspace(spark, "forecast-stream")
-    store = landing.weather_forecast_stream_latest(spark, tables_dir, workspace)
-    return landing.latest_forecast_view(store.read("latest_forecast")).select(*landing.LATEST_FORECAST_COLUMNS)
+    table = landing.weather_forecast_stream_latest(spark, tables_dir, workspace)
+    return landing.latest_forecast_view(table.read()).select(*landing.LATEST_FORECAST_COLUMNS)
 
 
 # Reference SQL (DuckDB, landed tables as views): the state the latest-forecast stream converges to.

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -88,3 +89,73 @@ class TableStore:
 
     def has(self, name: str) -> bool:
         return self.latest_version(name) is not None
+
+
+class MergedTable:
+    """A keyed table whose rows merge with an order-independent ``max`` of one struct column.
+
+    Writes append deltas (one folder per batch, already reduced to one row per key), so a batch
+    costs in proportion to its own size, never to the whole table. Reading merges the newest base
+    with the deltas written after it in one partial aggregation. ``compact`` folds the deltas into
+    a new base. Because the merge is commutative, associative and idempotent, batches may arrive in
+    any order, and a batch written twice changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], rank: str = "_rank", compact_every: int = 8):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.rank = rank
+        self.compact_every = compact_every
+        self._store = TableStore(spark, self.root)
+
+    @staticmethod
+    def _version(folder: str) -> str:
+        return folder.split("-")[0]
+
+    def _base(self) -> str | None:
+        return self._store.latest_version("base")
+
+    def _pending_deltas(self) -> list[str]:
+        base = self._base()
+        covered = self._version(base) if base else ""
+        return [d for d in self._store.versions("deltas") if self._version(d) > covered]
+
+    def has_version(self, version: str) -> bool:
+        base = self._base()
+        if base and self._version(base) >= version:
+            return True
+        return any(self._version(d) == version for d in self._store.versions("deltas"))
+
+    def _reduce(self, df: DataFrame) -> DataFrame:
+        return df.groupBy(*self.keys).agg(F.max(self.rank).alias(self.rank))
+
+    def append(self, df: DataFrame, version: str) -> None:
+        """Add one batch (``keys`` and the ``rank`` struct) unless that version is already in."""
+        if self.has_version(version):
+            return
+        self._store.write("deltas", self._reduce(df.select(*self.keys, self.rank)), version)
+        if len(self._pending_deltas()) >= self.compact_every:
+            self.compact()
+
+    def read(self) -> DataFrame | None:
+        parts = []
+        base = self._base()
+        if base:
+            parts.append(self._store.read_version("base", base))
+        parts += [self._store.read_version("deltas", d) for d in self._pending_deltas()]
+        if not parts:
+            return None
+        if len(parts) == 1:
+            return parts[0]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return self._reduce(union)
+
+    def compact(self) -> None:
+        """Fold the pending deltas into a new base named after the newest of them."""
+        pending = self._pending_deltas()
+        if not pending:
+            return
+        self._store.write("base", self.read(), self._version(pending[-1]))

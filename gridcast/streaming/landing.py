@@ -3,8 +3,8 @@
 Sources are the landing folders themselves (Parquet files appear as responses land); each query
 keeps its progress in a checkpoint under the shared folder, so a restarted query neither loses nor
 repeats a file. Sinks are either Spark's file sink (exactly-once through its commit log) or a
-``foreachBatch`` merge into a stored table whose writes are keyed by batch id, so replaying a batch
-after a failure changes nothing.
+``foreachBatch`` that appends the batch's per-key winners to a merged table, keyed by batch id, so
+replaying a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from gridcast.config import WEATHER_COLUMNS
 from gridcast.operators import revisions
+from gridcast.operators.revisions import WEATHER_KEY
 from gridcast.sources import feeds
 from gridcast.sources.landed import LANDED_SCHEMAS
-from gridcast.sources.storage import TableStore
+from gridcast.sources.storage import MergedTable
 
 FILES_PER_BATCH = 4
 
@@ -82,37 +83,33 @@ def demand_stream_ingest(spark: SparkSession, tables_dir: str, workspace: str) -
     return out_records, out_rejected
 
 
-def _batch_merger(store: TableStore, name: str, merge):
-    """A foreachBatch function that merges each batch into ``store`` once per batch id."""
+def _batch_merger(table: MergedTable, candidates):
+    """A foreachBatch function appending each batch's per-key winners to ``table`` once per batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        latest = store.latest_version(name)
-        if latest is not None and latest.split("-")[0] >= version:
-            return
-        store.write(name, merge(store.read(name), batch), version)
+        table.append(candidates(batch), f"{batch_id:012d}")
 
     return apply
 
 
-def demand_stream_upsert(spark: SparkSession, tables_dir: str, workspace: str) -> TableStore:
-    """Keep the current demand table merged from the landed stream; returns its store.
+def demand_stream_upsert(spark: SparkSession, tables_dir: str, workspace: str) -> MergedTable:
+    """Keep the current demand table merged from the landed stream; returns the table.
 
     The merge keeps, per key, the record of the newest run (then latest landing), so the result is
     the same whatever order pages arrive in: a late retry of an older run never overwrites a newer
-    run's value.
+    run's value. Each micro-batch writes only its own winners.
     """
     pages = landed_stream(spark, tables_dir, "demand_pages")
     records = feeds.demand_records(pages)
-    store = TableStore(spark, f"{workspace}/tables")
+    table = MergedTable(spark, f"{workspace}/current_demand", revisions.DEMAND_KEY)
     query = (
-        records.writeStream.foreachBatch(_batch_merger(store, "current_demand", revisions.merge_current))
+        records.writeStream.foreachBatch(_batch_merger(table, revisions.current_rank))
         .option("checkpointLocation", f"{workspace}/_checkpoints/current_demand")
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
-    return store
+    return table
 
 
 LATEST_FORECAST_COLUMNS = [
@@ -135,14 +132,7 @@ def _latest_rank() -> F.Column:
     )
 
 
-def _merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    rows = updates.select("latitude", "longitude", "period", "_latest")
-    if current is not None:
-        rows = rows.unionByName(current.select("latitude", "longitude", "period", "_latest"))
-    return rows.groupBy("latitude", "longitude", "period").agg(F.max("_latest").alias("_latest"))
-
-
-def weather_forecast_stream_latest(spark: SparkSession, tables_dir: str, workspace: str) -> TableStore:
+def weather_forecast_stream_latest(spark: SparkSession, tables_dir: str, workspace: str) -> MergedTable:
     """Keep the latest issued forecast per location and day from the landed weather stream.
 
     A streaming aggregation keeps, in checkpointed state, the best (latest landed) row per key and
@@ -151,16 +141,16 @@ def weather_forecast_stream_latest(spark: SparkSession, tables_dir: str, workspa
     pages = landed_stream(spark, tables_dir, "weather_pages")
     days = feeds.weather_forecast_days(pages).where(F.col("period").isNotNull())
     latest = days.groupBy("latitude", "longitude", "period").agg(F.max(_latest_rank()).alias("_latest"))
-    store = TableStore(spark, f"{workspace}/tables")
+    table = MergedTable(spark, f"{workspace}/latest_forecast", WEATHER_KEY, rank="_latest")
     query = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_batch_merger(store, "latest_forecast", _merge_latest))
+        .foreachBatch(_batch_merger(table, lambda batch: batch))
         .option("checkpointLocation", f"{workspace}/_checkpoints/latest_forecast")
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
-    return store
+    return table
 
 
 def latest_forecast_view(table: DataFrame) -> DataFrame:

@@ -107,3 +107,23 @@ def test_run_by_run_upsert_equals_the_one_pass_table(spark, medium_dir):
     a = history.demand_current_upsert(spark, medium_dir)
     b = reports.current_demand_table(spark, medium_dir)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_merged_table_is_order_free_idempotent_and_compacts(spark, scratch):
+    from gridcast.sources.storage import MergedTable
+
+    schema = "k string, _rank struct<r:int,v:string>"
+    batches = [
+        [("a", (1, "a1")), ("b", (1, "b1"))],
+        [("a", (3, "a3"))],
+        [("b", (2, "b2")), ("c", (1, "c1"))],
+    ]
+    want = {"a": (3, "a3"), "b": (2, "b2"), "c": (1, "c1")}
+    for order, folder in [((0, 1, 2), "fwd"), ((2, 1, 0), "rev")]:
+        table = MergedTable(spark, f"{scratch}/{folder}", ["k"], compact_every=2)
+        for version, i in enumerate(order):
+            table.append(spark.createDataFrame(batches[i], schema), f"{version:03d}")
+        table.append(spark.createDataFrame([("a", (0, "stale"))], schema), "000")
+        got = {r.k: tuple(r._rank) for r in table.read().collect()}
+        assert got == want
+        assert table._store.versions("base")
