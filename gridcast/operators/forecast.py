@@ -371,6 +371,7 @@ def evaluate(
     penalty: float = RIDGE_PENALTY,
     min_rows: int = MIN_TRAINING_ROWS,
     level: float = INTERVAL_LEVEL,
+    model: str = "ridge",
 ) -> DataFrame:
     """Accuracy of each trained series' model on rolling-origin hold-out folds.
 
@@ -389,16 +390,14 @@ def evaluate(
     # The fold rows feed two fitting passes and the scoring; materialize them once.
     rows = checkpointed(rows.withColumn("_role", role).where(F.col("_role").isNotNull()))
     fold_keys = [*keys, "fold"]
-    models = fit(
-        rows.where(F.col("_role") == "train").drop("day"),
-        fold_keys,
-        target=target,
-        date=date,
-        penalty=penalty,
-        min_rows=min_rows,
-    )
+    train_rows = rows.where(F.col("_role") == "train").drop("day")
     tests = rows.where(F.col("_role") == "test").drop("_role")
-    scored = predict(models, tests, fold_keys, day="day", level=level)
+    if model == "baseline":
+        models = baseline_fit(train_rows, fold_keys, target=target, date=date, min_rows=min_rows)
+        scored = baseline_predict(models, tests, fold_keys, day="day", level=level)
+    else:
+        models = fit(train_rows, fold_keys, target=target, date=date, penalty=penalty, min_rows=min_rows)
+        scored = predict(models, tests, fold_keys, day="day", level=level)
     y = F.col(target)
     f = F.col("forecast")
     lo = F.col("lower_bound")

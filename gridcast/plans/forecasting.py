@@ -111,6 +111,24 @@ def forecast_evaluate(spark: SparkSession, tables_dir: str, run_date: str = DEFA
     return metrics.drop("run_date")
 
 
+def forecast_model_compare(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Per sub-region: the ridge model and the weekday baseline scored on the same rolling-origin
+    folds, and which one had the lower mean absolute error."""
+    training = _training(RunInputs(spark, tables_dir, run_date))
+    ridge = forecast.evaluate(training, SERIES, model="ridge")
+    base = forecast.evaluate(training, SERIES, model="baseline")
+    pick = ["folds", "n_points", "mae", "rmse", "coverage", "interval_score"]
+    joined = ridge.select(*SERIES, *[F.col(c).alias(f"ridge_{c}") for c in pick]).join(
+        base.select(*SERIES, *[F.col(c).alias(f"baseline_{c}") for c in pick]), SERIES, "full_outer"
+    )
+    better = (
+        F.when(F.col("ridge_mae").isNull() & F.col("baseline_mae").isNull(), F.lit(None).cast("string"))
+        .when(F.col("baseline_mae").isNull() | (F.col("ridge_mae") <= F.col("baseline_mae")), F.lit("ridge"))
+        .otherwise(F.lit("baseline"))
+    )
+    return joined.withColumn("better", better).drop("run_date")
+
+
 def baseline_forecast(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The baseline model's forecast: weekday means plus a linear temperature effect, normal bounds."""
     inputs = RunInputs(spark, tables_dir, run_date)

@@ -146,3 +146,16 @@ def test_baseline_matches_its_definition(spark):
     assert math.isclose(model.slope, b, rel_tol=1e-7) and math.isclose(model.intercept, a, rel_tol=1e-7)
     sigma = np.std(res - (a + b * t), ddof=1)
     assert math.isclose(model.sigma, sigma, rel_tol=1e-7)
+
+
+def test_baseline_is_scored_on_the_same_folds(spark):
+    rows = []
+    for s in range(2):
+        rows += _series(f"S{s}", 400, lambda t, we, rng: 100 + 2 * t + 10 * we + rng.gauss(0, 1), seed=10 + s)
+    training = spark.createDataFrame(rows, SCHEMA)
+    ridge = {r.subba: r for r in forecast.evaluate(training, ["subba"]).collect()}
+    base = {r.subba: r for r in forecast.evaluate(training, ["subba"], model="baseline").collect()}
+    assert set(ridge) == set(base) == {"S0", "S1"}
+    for k in ridge:
+        assert ridge[k].n_points == base[k].n_points == 21
+        assert math.isfinite(base[k].mae) and 0.0 <= base[k].coverage <= 1.0
