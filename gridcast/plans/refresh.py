@@ -35,7 +35,7 @@ from gridcast.operators.snapshot import Snapshot
 from gridcast.plans.inputs import RunInputs
 from gridcast.session import new_workspace, shared_root
 from gridcast.sources import feeds, landed
-from gridcast.sources.storage import TableStore
+from gridcast.sources.storage import TableStore, path_exists
 
 CHECK_ORDER = [
     "raw demand key",
@@ -93,11 +93,13 @@ class Warehouse:
         )
 
     def landing(self, feed: str, run_date: str) -> DataFrame | None:
-        """The decoded pages of one run from the shared landing table, if a backfill prepared it."""
-        stored = TableStore(self.spark, f"{self.root}/landing").read(feed)
-        if stored is None:
+        """The decoded pages of one run from the shared landing table, if a backfill decoded that
+        run; None otherwise (a run landed after the backfill decodes its own pages)."""
+        store = TableStore(self.spark, f"{self.root}/landing")
+        folder = store.latest_version(feed)
+        if folder is None or not path_exists(self.spark, f"{store.table_path(feed)}/{folder}/run_date={run_date}"):
             return None
-        return stored.where(F.col("run_date") == F.to_date(F.lit(run_date)))
+        return store.read_version(feed, folder).where(F.col("run_date") == F.to_date(F.lit(run_date)))
 
     def prepare_landing(self, tables_dir: str) -> None:
         """Decode every run's pages in one job per feed, stored partitioned by run date."""

@@ -127,3 +127,32 @@ def test_merged_table_is_order_free_idempotent_and_compacts(spark, scratch):
         got = {r.k: tuple(r._rank) for r in table.read().collect()}
         assert got == want
         assert table._store.versions("base")
+
+
+def test_a_run_landed_after_the_backfill_decodes_its_own_pages(spark, scratch):
+    # Made-up landing: the backfill sees one run; a second run lands afterwards.
+    day1, day2 = datetime.date(2024, 11, 25), datetime.date(2024, 11, 26)
+    recs = [record(period="2024-11-20", subba="A", value=1000)]
+    archive = weather_body(["2024-11-20"], [10.0], [0.0])
+    fc = weather_body([str(day1)], [10.0], [0.0])
+    first = write_landed(
+        spark,
+        f"{scratch}/first",
+        demand=[demand_page(1, demand_body(recs), run_date=day1)],
+        weather=[weather_page(3, archive, run_date=day1), weather_page(4, fc, endpoint="forecast", run_date=day1)],
+    )
+    both = write_landed(
+        spark,
+        f"{scratch}/both",
+        demand=[demand_page(1, demand_body(recs), run_date=day1), demand_page(2, demand_body(recs), run_date=day2)],
+        weather=[
+            weather_page(3, archive, run_date=day1),
+            weather_page(4, fc, endpoint="forecast", run_date=day1),
+            weather_page(5, archive, run_date=day2),
+            weather_page(6, fc, endpoint="forecast", run_date=day2),
+        ],
+    )
+    wh = refresh.Warehouse(spark, f"{scratch}/warehouse")
+    refresh.backfill(spark, first, wh)
+    outcome = refresh.refresh_run(spark, both, str(day2), wh)
+    assert outcome.history_rows == 1
