@@ -14,8 +14,8 @@ from gridcast.streaming import landing
 def demand_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand pages decoded as they land (rejected pages set aside), read back from the sink."""
     workspace = new_workspace(spark, "demand-stream")
-    records, _ = landing.demand_stream_ingest(spark, tables_dir, workspace)
-    return spark.read.parquet(records).select(*feeds.DECODED_DEMAND_COLUMNS)
+    sink = landing.demand_stream_ingest(spark, tables_dir, workspace)
+    return feeds.landed_records(spark.read.parquet(sink)).select(*feeds.DECODED_DEMAND_COLUMNS)
 
 
 def demand_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

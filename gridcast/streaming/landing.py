@@ -48,39 +48,28 @@ def run_to_end(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def demand_stream_ingest(spark: SparkSession, tables_dir: str, workspace: str) -> tuple[str, str]:
-    """Decode landed demand pages as they arrive.
-
-    Decoded records are appended to ``<workspace>/demand_records`` partitioned by ``run_date``;
-    rejected pages with their reason to ``<workspace>/rejected_pages``. Returns both paths.
+def demand_stream_ingest(spark: SparkSession, tables_dir: str, workspace: str) -> str:
+    """Decode landed demand pages as they arrive, into ``<workspace>/demand_landing``.
+
+    One query parses each body once and appends, partitioned by ``run_date``, a typed row per record
+    of every valid page and one row per rejected page with its reason (the reason of
+    :mod:`gridcast.plans.feeds`' validation); read them apart with
+    :func:`gridcast.sources.feeds.landed_records` and :func:`gridcast.sources.feeds.landed_rejections`.
+    Returns the sink folder.
     """
     pages = landed_stream(spark, tables_dir, "demand_pages")
-    records = feeds.demand_records(pages).select(*feeds.DECODED_DEMAND_COLUMNS)
-    rejected = (
-        feeds.demand_page_reasons(pages)
-        .where(F.col("reason").isNotNull())
-        .select(F.lit("demand_pages").alias("source"), "page_id", "run_date", "reason")
-    )
-    out_records = f"{workspace}/demand_records"
-    out_rejected = f"{workspace}/rejected_pages"
-    q1 = (
-        records.writeStream.format("parquet")
-        .option("path", out_records)
-        .option("checkpointLocation", f"{workspace}/_checkpoints/demand_records")
+    out = f"{workspace}/demand_landing"
+    query = (
+        feeds.demand_landing(pages)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", f"{workspace}/_checkpoints/demand_landing")
         .partitionBy("run_date")
         .trigger(availableNow=True)
         .start()
     )
-    q2 = (
-        rejected.writeStream.format("parquet")
-        .option("path", out_rejected)
-        .option("checkpointLocation", f"{workspace}/_checkpoints/rejected_pages")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q1)
-    run_to_end(q2)
-    return out_records, out_rejected
+    run_to_end(query)
+    return out
 
 
 def _batch_merger(table: MergedTable, candidates):

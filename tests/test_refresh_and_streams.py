@@ -88,10 +88,17 @@ def test_number_rows_matches_a_global_sort(spark):
 
 
 def test_stream_restart_repeats_nothing(spark, medium_dir, scratch):
-    records, _ = landing.demand_stream_ingest(spark, medium_dir, scratch)
-    first = spark.read.parquet(records).count()
+    from gridcast.sources import feeds as decode
+
+    sink = landing.demand_stream_ingest(spark, medium_dir, scratch)
+    first = decode.landed_records(spark.read.parquet(sink)).count()
     landing.demand_stream_ingest(spark, medium_dir, scratch)
-    assert spark.read.parquet(records).count() == first == feeds.demand_feed_decode(spark, medium_dir).count()
+    assert decode.landed_records(spark.read.parquet(sink)).count() == first
+    assert first == feeds.demand_feed_decode(spark, medium_dir).count()
+    rejected = {r.page_id for r in decode.landed_rejections(spark.read.parquet(sink)).collect()}
+    assert rejected == {
+        r.page_id for r in feeds.feed_validate(spark, medium_dir).where("source = 'demand_pages'").collect()
+    }
 
 
 def test_latest_forecast_stream_keeps_the_last_landed_forecast(spark, medium_dir):
