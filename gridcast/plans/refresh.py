@@ -139,11 +139,25 @@ def _stored(store: TableStore, name: str, version: str, build) -> DataFrame:
 
 
 def _publish(wh: Warehouse, name: str, df: DataFrame, version: str) -> DataFrame:
-    """Store ``df`` as the new version of a published table unless this run already did."""
-    latest = wh.tables.latest_version(name)
-    if latest is None or not latest.startswith(version + "-"):
-        wh.tables.write(name, df, version)
-    return wh.tables.read(name)
+    """Store ``df`` as this run's version of a published table (unless the run already did) and
+    return exactly that version; readers of the table take the newest run's version."""
+    mine = [v for v in wh.tables.versions(name) if v.startswith(version + "-")]
+    if mine:
+        return wh.tables.read_version(name, mine[-1])
+    return wh.spark.read.parquet(wh.tables.write(name, df, version))
+
+
+@dataclass
+class _Built:
+    """What a run's build phase leaves for its advance phase."""
+
+    outcome: RunOutcome
+    failed: CheckResult | None = None
+    history: DataFrame | None = None
+    future: DataFrame | None = None
+    final: DataFrame | None = None
+    history_keys_ok: bool = False
+    future_keys_ok: bool = False
 
 
 def refresh_run(
@@ -157,11 +171,15 @@ def refresh_run(
     done = warehouse.outcome(run_date)
     if done is not None:
         return done
+    return _advance(warehouse, run_date, _build(spark, tables_dir, run_date, warehouse), run_clock)
+
+
+def _build(spark: SparkSession, tables_dir: str, run_date: str, warehouse: Warehouse) -> _Built:
+    """Decode, check and store the run's tables: everything that does not depend on earlier runs."""
     version = run_date.replace("-", "")
-    run_ts = f"{run_date} {run_clock}"
     steps = warehouse.steps(run_date)
     inputs = RunInputs(spark, tables_dir, run_date)
-    outcome = RunOutcome(run_date)
+    built = _Built(RunOutcome(run_date))
     run = F.to_date(F.lit(run_date))
 
     # 1. Decode each page once. The landing tables hold every record of the valid pages, every
@@ -191,9 +209,9 @@ def refresh_run(
             (CHECK_ORDER[2], duplicate_keys(weather_forecast, ["period"])),
         ]
     )
-    failed = _first_failure([CheckResult(name, counts[name]) for name in CHECK_ORDER[:3]])
-    if failed:
-        return _finish(warehouse, steps, outcome, version, failed)
+    built.failed = _first_failure([CheckResult(name, counts[name]) for name in CHECK_ORDER[:3]])
+    if built.failed:
+        return built
     raw_demand, weather_history, weather_forecast = _concurrently(
         lambda: _publish(warehouse, "raw_demand", raw_demand.select(*DEMAND_COLUMNS), version),
         lambda: _publish(warehouse, "weather_history", weather_history.select("period", *WEATHER_COLUMNS), version),
@@ -206,39 +224,52 @@ def refresh_run(
     history = history.drop("run_date")
     future = future.drop("run_date")
     stats = _profile(history, future)
-    outcome.history_rows = stats["history_rows"]
-    outcome.future_rows = stats["future_rows"]
-    failed = _first_failure([CheckResult(CHECK_ORDER[3], stats["history_null_period"])])
-    if failed:
-        return _finish(warehouse, steps, outcome, version, failed)
-    history, future = _concurrently(
+    built.outcome.history_rows = stats["history_rows"]
+    built.outcome.future_rows = stats["future_rows"]
+    built.failed = _first_failure([CheckResult(CHECK_ORDER[3], stats["history_null_period"])])
+    if built.failed:
+        return built
+    built.history, built.future = _concurrently(
         lambda: _publish(warehouse, "history", history, version),
         lambda: _publish(warehouse, "future", future, version),
     )
-
-    # Snapshots change nothing for a run whose sources carry NULL or repeated keys.
-    history_keys_ok = stats["history_bad_keys"] == 0
-    if history_keys_ok:
-        advances = [lambda: warehouse.history_snapshot.advance(history, run_ts, keys_checked=True)]
-        if stats["future_bad_keys"] == 0:
-            advances.append(lambda: warehouse.future_snapshot.advance(future, run_ts, keys_checked=True))
-        _concurrently(*advances)
+    built.history_keys_ok = stats["history_bad_keys"] == 0
+    built.future_keys_ok = stats["future_bad_keys"] == 0
 
     # 4. Timeline and final, stored before the timeline's test.
     forecasts = tables.service_forecasts(inputs.model_forecasts, inputs.model_name)
-    fw = tables.forecast_weather(forecasts, future.withColumn("run_date", run))
-    timeline = tables.timeline(history.withColumn("run_date", run), fw).drop("run_date")
+    fw = tables.forecast_weather(forecasts, built.future.withColumn("run_date", run))
+    timeline = tables.timeline(built.history.withColumn("run_date", run), fw).drop("run_date")
     timeline = _publish(warehouse, "timeline", timeline.select(*tables.TIMELINE_COLUMNS), version)
-    final = _publish(warehouse, "final", tables.final(timeline).select(*tables.FINAL_COLUMNS), version)
-    row = final.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("period").isNull()).alias("nulls")).first()
-    outcome.final_rows = int(row["rows"])
-    failed = _first_failure([CheckResult(CHECK_ORDER[4], int(row["nulls"]))])
-    if failed:
-        return _finish(warehouse, steps, outcome, version, failed)
-    if history_keys_ok:
-        resolved = tables.resolve_keys(final.withColumn("run_date", run)).drop("run_date")
-        warehouse.final_snapshot.advance(resolved, run_ts, keys_checked=True)
-    return _finish(warehouse, steps, outcome, version, None)
+    built.final = _publish(warehouse, "final", tables.final(timeline).select(*tables.FINAL_COLUMNS), version)
+    row = built.final.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("period").isNull()).alias("nulls")
+    ).first()
+    built.outcome.final_rows = int(row["rows"])
+    built.failed = _first_failure([CheckResult(CHECK_ORDER[4], int(row["nulls"]))])
+    return built
+
+
+def _advance(warehouse: Warehouse, run_date: str, built: _Built, run_clock: str = RUN_CLOCK) -> RunOutcome:
+    """Advance the change histories with a built run, in run order, and store the run's outcome.
+
+    Snapshots change nothing for a run that failed a key or history check, or whose sources carry
+    NULL or repeated keys; the final snapshot also skips a run whose timeline test failed.
+    """
+    version = run_date.replace("-", "")
+    run_ts = f"{run_date} {run_clock}"
+    steps = warehouse.steps(run_date)
+    reached_snapshots = built.history is not None and built.history_keys_ok
+    if reached_snapshots:
+        advances = [lambda: warehouse.history_snapshot.advance(built.history, run_ts, keys_checked=True)]
+        if built.future_keys_ok:
+            advances.append(lambda: warehouse.future_snapshot.advance(built.future, run_ts, keys_checked=True))
+        _concurrently(*advances)
+        if built.failed is None:
+            run = F.to_date(F.lit(run_date))
+            resolved = tables.resolve_keys(built.final.withColumn("run_date", run)).drop("run_date")
+            warehouse.final_snapshot.advance(resolved, run_ts, keys_checked=True)
+    return _finish(warehouse, steps, built.outcome, version, built.failed)
 
 
 def _concurrently(*steps):
@@ -323,16 +354,27 @@ def run_dates(spark: SparkSession, tables_dir: str) -> list[str]:
     return [str(r["run_date"]) for r in rows]
 
 
-def backfill(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> list[RunOutcome]:
+def backfill(
+    spark: SparkSession, tables_dir: str, warehouse: Warehouse, parallel_runs: int = 4
+) -> list[RunOutcome]:
     """Replay every landed run in date order; finished runs are skipped, so a restart resumes.
 
-    The pages of all runs are decoded first, in one job per feed; each run then reads its own
-    partition of that landing table.
+    The pages of all runs are decoded first, in one job per feed. Runs are then built concurrently
+    (up to ``parallel_runs`` at a time; a build depends on no other run) and advanced strictly in
+    date order, since each snapshot step reads the state the previous run left.
     """
     dates = run_dates(spark, tables_dir)
-    if any(warehouse.outcome(d) is None for d in dates):
-        warehouse.prepare_landing(tables_dir)
-    return [refresh_run(spark, tables_dir, d, warehouse) for d in dates]
+    pending = [d for d in dates if warehouse.outcome(d) is None]
+    if not pending:
+        return [warehouse.outcome(d) for d in dates]
+    warehouse.prepare_landing(tables_dir)
+    outcomes = []
+    with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+        builds = {d: pool.submit(_build, spark, tables_dir, d, warehouse) for d in pending}
+        for d in dates:
+            done = warehouse.outcome(d)
+            outcomes.append(done if done is not None else _advance(warehouse, d, builds[d].result()))
+    return outcomes
 
 
 def outcomes_frame(spark: SparkSession, outcomes: list[RunOutcome]) -> DataFrame:
