@@ -275,3 +275,93 @@ SELECT unique_id, count(*) FILTER (WHERE upper_bound IS NULL) AS actual_rows,
 FROM timeline WHERE {_RUN} AND unique_id IS NOT NULL
 GROUP BY unique_id
 HAVING count(*) FILTER (WHERE upper_bound IS NULL) > 0 AND count(*) FILTER (WHERE upper_bound IS NOT NULL) > 0"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Loading steps as jobs of their own: scan by logical name, normalize, load, materialize.
+
+
+def source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed responses of both feeds read by their logical names, without bodies: one row per
+    response with its feed, run, landing time, HTTP status and body size."""
+    from gridcast.sources import landed
+
+    demand = landed.demand_pages(spark, tables_dir).select(
+        F.lit("demand_pages").alias("source"),
+        "page_id",
+        "run_date",
+        "fetched_at",
+        "status",
+        F.octet_length("body").cast("bigint").alias("body_bytes"),
+    )
+    weather = landed.weather_pages(spark, tables_dir).select(
+        F.lit("weather_pages").alias("source"),
+        "page_id",
+        "run_date",
+        "fetched_at",
+        "status",
+        F.octet_length("body").cast("bigint").alias("body_bytes"),
+    )
+    return demand.unionByName(weather)
+
+
+def demand_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded demand record as the eight typed record columns (hyphens renamed, value as
+    DOUBLE, a missing value NULL)."""
+    return RunInputs(spark, tables_dir).demand_records.select(*DEMAND_COLUMNS)
+
+
+def weather_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded weather day (archive and forecast) as period and the six weather doubles."""
+    inputs = RunInputs(spark, tables_dir)
+    days = inputs.weather_history_days.unionByName(inputs.weather_forecast_days)
+    return days.select("period", *WEATHER_COLUMNS)
+
+
+def _load(spark: SparkSession, name: str, table: DataFrame, keys: list[str], run_date: str) -> DataFrame:
+    """Check ``keys`` are unique, store ``table`` as a new version and return the stored rows."""
+    from gridcast.operators.quality import check_unique
+    from gridcast.session import new_workspace
+    from gridcast.sources.storage import TableStore
+
+    check_unique(table, keys, f"{name} key").raise_if_failed()
+    store = TableStore(spark, new_workspace(spark, name))
+    store.write(name, table, run_date.replace("-", ""))
+    return store.read(name)
+
+
+def demand_load(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Load one run's raw demand table: key check on (period, subba), store, read back.
+
+    Raises when the key check fails, leaving any previously stored table as it was.
+    """
+    raw = RunInputs(spark, tables_dir, run_date).raw_demand.select(*DEMAND_COLUMNS)
+    return _load(spark, "raw_demand", raw, ["period", "subba"], run_date)
+
+
+def weather_load(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Load one run's raw weather history table: key check on period, store, read back."""
+    raw = RunInputs(spark, tables_dir, run_date).weather_history.select("period", *WEATHER_COLUMNS)
+    return _load(spark, "weather_history", raw, ["period"], run_date)
+
+
+def materialize_table(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Store one run's final table as a full-refresh table in a new folder and read it back."""
+    from gridcast.session import new_workspace
+    from gridcast.sources.storage import TableStore
+
+    store = TableStore(spark, new_workspace(spark, "final"))
+    store.write("final", RunInputs(spark, tables_dir, run_date).final.select(*tables.FINAL_COLUMNS), "v")
+    return store.read("final")
+
+
+SOURCE_SCAN_SQL = """
+SELECT 'demand_pages' AS source, page_id, run_date, fetched_at, status, CAST(octet_length(encode(body)) AS BIGINT) AS body_bytes
+FROM demand_pages
+UNION ALL
+SELECT 'weather_pages', page_id, run_date, fetched_at, status, CAST(octet_length(encode(body)) AS BIGINT)
+FROM weather_pages"""
+
+DEMAND_NORMALIZE_SQL = _WITH + f"SELECT {_DEMAND} FROM demand_records"
+
+WEATHER_NORMALIZE_SQL = _WITH + f"SELECT period, {_W} FROM weather_days WHERE endpoint IN ('archive', 'forecast')"

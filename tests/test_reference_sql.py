@@ -82,6 +82,13 @@ PAIRS = {
     "snapshot_changes": (history.snapshot_changes, history.SNAPSHOT_CHANGES_SQL),
     "run_backfill": (refresh.run_backfill, history.RUN_BACKFILL_SQL),
     "weather_forecast_stream_latest": (streams.weather_forecast_stream_latest, streams.WEATHER_FORECAST_STREAM_LATEST_SQL),
+    "daily_refresh": (refresh.daily_refresh, tables.FINAL_BUILD_SQL),
+    "source_scan": (tables.source_scan, tables.SOURCE_SCAN_SQL),
+    "demand_normalize": (tables.demand_normalize, tables.DEMAND_NORMALIZE_SQL),
+    "weather_normalize": (tables.weather_normalize, tables.WEATHER_NORMALIZE_SQL),
+    "demand_load": (tables.demand_load, tables.DEMAND_INGEST_SQL),
+    "weather_load": (tables.weather_load, tables.WEATHER_HISTORY_INGEST_SQL),
+    "materialize_table": (tables.materialize_table, tables.FINAL_BUILD_SQL),
 }
 
 
