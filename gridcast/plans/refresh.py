@@ -21,6 +21,7 @@ the run date and run time are arguments.
 from __future__ import annotations
 
 import hashlib
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -391,9 +392,20 @@ def session_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse(spark, f"{shared_root(spark)}/gridcast/warehouse-{tag}")
 
 
+_REPLAY_LOCKS: dict[str, threading.Lock] = {}
+_REPLAY_LOCKS_GUARD = threading.Lock()
+
+
 def replayed_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The application's warehouse for ``tables_dir`` with every landed run replayed.
+
+    Jobs of one application share it; concurrent callers wait for one replay instead of racing.
+    """
     wh = session_warehouse(spark, tables_dir)
-    backfill(spark, tables_dir, wh)
+    with _REPLAY_LOCKS_GUARD:
+        lock = _REPLAY_LOCKS.setdefault(wh.root, threading.Lock())
+    with lock:
+        backfill(spark, tables_dir, wh)
     return wh
 
 
@@ -413,5 +425,5 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: str = "2024-11
 
 def run_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay all landed runs in date order through the daily refresh; one outcome row per run."""
-    wh = session_warehouse(spark, tables_dir)
-    return outcomes_frame(spark, backfill(spark, tables_dir, wh))
+    wh = replayed_warehouse(spark, tables_dir)
+    return outcomes_frame(spark, [wh.outcome(d) for d in run_dates(spark, tables_dir)])
