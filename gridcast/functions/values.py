@@ -83,11 +83,6 @@ def timestamp_to_day(ts) -> Column:
     return _col(ts).cast("date")
 
 
-def run_time(run_date, clock: str = "20:40:00") -> Column:
-    """A run's logical start as a timestamp without time zone: the run date at the given clock."""
-    return F.to_timestamp_ntz(F.concat(F.date_format(_col(run_date), "yyyy-MM-dd"), F.lit(" " + clock)))
-
-
 def run_start_instant(run_date, clock: str = "20:40:00", zone: str = "America/Los_Angeles") -> Column:
     """The instant a run starts: the run date at ``clock`` on the wall clock of ``zone``."""
     h, m, s = (int(p) for p in clock.split(":"))

@@ -96,7 +96,3 @@ def raw_weather_forecast(
     kept = location_filter(days, latitude, longitude).where(F.col("period").isNotNull())
     return kept.select("run_date", "period", *WEATHER_COLUMNS).distinct()
 
-
-def run_slice(df: DataFrame, run_date: str) -> DataFrame:
-    """Rows of one run (the filter reaches the Parquet scan of the landed pages)."""
-    return df.where(F.col("run_date") == F.to_date(F.lit(run_date)))

@@ -35,10 +35,6 @@ class CheckResult:
             raise CheckFailed(self.name, self.failures)
 
 
-def null_count(df: DataFrame, column: str) -> Column:
-    return F.count_if(F.col(column).isNull())
-
-
 def not_null_failures(df: DataFrame, column: str, by: list[str] | None = None) -> DataFrame:
     """Rows with a NULL ``column``, counted (per ``by`` groups when given)."""
     agg = F.count_if(F.col(column).isNull()).alias("failures")
@@ -64,10 +60,6 @@ def duplicate_key_count(df: DataFrame, keys: list[str]) -> int:
     return duplicate_keys(df, keys).count()
 
 
-def check_not_null(df: DataFrame, column: str, name: str) -> CheckResult:
-    return CheckResult(name, int(not_null_failures(df, column).first()["failures"]))
-
-
 def check_unique(df: DataFrame, keys: list[str], name: str) -> CheckResult:
     return CheckResult(name, duplicate_key_count(df, keys))
 
