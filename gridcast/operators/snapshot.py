@@ -16,7 +16,7 @@ Closed versions never change. ``valid_to`` is NULL while a version is open and e
 ``version_id`` is a hash of the key and ``valid_from``.
 
 Storage: each run writes one new folder holding the versions it closed and all versions open after
-it, in one committed Spark write. The history is the closed versions of every committed run plus
+it, in one committed Spark write, partitioned by state. The history is the closed versions of every committed run plus
 the open versions of the newest one, so a run rewrites the open set, never the whole history, and an
 interrupted run leaves the previous state readable. The merge is a full outer join of open versions
 with the source on the key: one shuffle of each side, with no row or group sent to the Spark driver.
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def run_folder_key(run_ts: str) -> str:
 
 
 def _folder_run_ts(folder: str) -> str:
-    key = folder.split("-")[0]
+    key = folder.split("=", 1)[-1].split("-")[0]
     d, t = key.split("T")
     return f"{d[0:4]}-{d[4:6]}-{d[6:8]} {t[0:2]}:{t[2:4]}:{t[4:6]}"
 
@@ -67,29 +68,44 @@ class Snapshot:
     # -- reading -------------------------------------------------------------------------------
 
     def runs(self) -> list[str]:
+        """Committed run folders (``run=<run key>-<nonce>``), oldest first."""
         return committed_folders(self.spark, self.path)
 
     def latest_run_ts(self) -> str | None:
         runs = self.runs()
         return _folder_run_ts(runs[-1]) if runs else None
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.path}/{f}" for f in folders])
+    def _stored(self, runs: list[str]) -> DataFrame | None:
+        """The snapshot as one table partitioned by ``run`` and ``_state``, limited to ``runs``."""
+        names = [r.split("=", 1)[1] for r in runs]
+        try:
+            table = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None  # committed runs that stored no row at all
+        return table.where(F.col("run").isin(names))
 
     def open_versions(self) -> DataFrame | None:
         runs = self.runs()
         if not runs:
             return None
-        return self._read([runs[-1]]).where(F.col("_state") == "open").drop("_state", "_run", "_fresh")
+        table = self._stored(runs[-1:])
+        if table is None:
+            return None
+        return table.where(F.col("_state") == "open").drop("_state", "run", "_fresh")
 
     def versions(self) -> DataFrame | None:
-        """Every version: closed ones of all committed runs, open ones of the newest run."""
+        """Every version: closed ones of all committed runs, open ones of the newest run.
+
+        Both conditions are on partition columns, so the open versions of older runs are never read.
+        """
         runs = self.runs()
         if not runs:
             return None
-        latest = runs[-1].split("-")[0]
-        all_rows = self._read(runs)
-        kept = all_rows.where((F.col("_state") == "closed") | (F.col("_run") == F.lit(latest)))
+        table = self._stored(runs)
+        if table is None:
+            return None
+        latest = runs[-1].split("=", 1)[1]
+        kept = table.where((F.col("_state") == "closed") | ((F.col("_state") == "open") & (F.col("run") == latest)))
         return kept.select(*self.columns, *VERSION_COLUMNS)
 
     # -- advancing -----------------------------------------------------------------------------
@@ -164,9 +180,9 @@ class Snapshot:
             if self.changes(merged) == 0:
                 return False
             raise SnapshotRejected(f"run time {run_ts} is not later than stored run {latest}")
-        key = run_folder_key(run_ts)
-        merged.withColumn("_run", F.lit(key)).write.mode("errorifexists").parquet(
-            f"{self.path}/{key}-{_nonce()}"
+        # One partition folder per run and state: readers prune by both.
+        merged.write.mode("errorifexists").partitionBy("_state").parquet(
+            f"{self.path}/run={run_folder_key(run_ts)}-{_nonce()}"
         )
         return True
 
