@@ -107,3 +107,10 @@ def test_matches_reference_on_small_scale(spark, small_dir, name):
     job, sql = PAIRS[name]
     diff = differences(spark_rows(job(spark, small_dir)), sql_rows(duckdb_over(small_dir), sql))
     assert not diff, "\n".join(diff)
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_no_row_at_a_time_python_in_the_plan(spark, odd_dir, name):
+    job, _ = PAIRS[name]
+    plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan
