@@ -20,7 +20,7 @@ from gridcast.sources import feeds
 from gridcast.sources.landed import LANDED_SCHEMAS
 from gridcast.sources.storage import MergedTable
 
-FILES_PER_BATCH = 4
+FILES_PER_BATCH = 64
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -163,3 +163,14 @@ def test_a_run_landed_after_the_backfill_decodes_its_own_pages(spark, scratch):
     refresh.backfill(spark, first, wh)
     outcome = refresh.refresh_run(spark, both, str(day2), wh)
     assert outcome.history_rows == 1
+
+
+def test_streamed_tables_survive_a_restart(spark, medium_dir, scratch):
+    first = landing.demand_stream_upsert(spark, medium_dir, f"{scratch}/upsert").read()
+    rows = sorted(tuple(r) for r in first.select("subba", "timezone", "period", "_rank").collect())
+    again = landing.demand_stream_upsert(spark, medium_dir, f"{scratch}/upsert").read()
+    assert sorted(tuple(r) for r in again.select("subba", "timezone", "period", "_rank").collect()) == rows
+    latest = landing.weather_forecast_stream_latest(spark, medium_dir, f"{scratch}/latest").read()
+    before = sorted(tuple(r) for r in latest.collect())
+    latest_again = landing.weather_forecast_stream_latest(spark, medium_dir, f"{scratch}/latest").read()
+    assert sorted(tuple(r) for r in latest_again.collect()) == before
