@@ -25,16 +25,17 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.config import DEMAND_COLUMNS, RUN_CLOCK, WEATHER_COLUMNS
-from gridcast.operators import ingest, tables
+from gridcast.functions.values import period_to_timestamp
+from gridcast.operators import forecast, ingest, tables
 from gridcast.operators.quality import CheckResult, duplicate_keys
 from gridcast.operators.snapshot import Snapshot
 from gridcast.plans.inputs import RunInputs
-from gridcast.session import new_workspace, shared_root
+from gridcast.session import checkpointed, new_workspace, shared_root
 from gridcast.sources import feeds, landed
 from gridcast.sources.storage import TableStore, path_exists
 
@@ -167,15 +168,53 @@ def refresh_run(
     run_date: str,
     warehouse: Warehouse,
     run_clock: str = RUN_CLOCK,
+    forecaster: str | None = None,
 ) -> RunOutcome:
-    """Run the daily refresh for ``run_date`` against ``warehouse``; returns the run's outcome."""
+    """Run the daily refresh for ``run_date`` against ``warehouse``; returns the run's outcome.
+
+    ``forecaster`` chooses the predictions the timeline publishes: ``None`` takes those the
+    forecasting service returned for the run; ``"ridge"`` or ``"baseline"`` trains that model on the
+    stored history, stores the model and forecast tables, and publishes its predictions.
+    """
     done = warehouse.outcome(run_date)
     if done is not None:
         return done
-    return _advance(warehouse, run_date, _build(spark, tables_dir, run_date, warehouse), run_clock)
+    built = _build(spark, tables_dir, run_date, warehouse, forecaster)
+    return _advance(warehouse, run_date, built, run_clock)
+
+
+def _own_forecasts(warehouse: Warehouse, history: DataFrame, future: DataFrame, run: Column, version: str, model: str) -> DataFrame:
+    """Train ``model`` on the run's stored history, store models and predictions, return the
+    predictions shaped as the service returns them."""
+    keys = ["run_date", "subba"]
+    training = checkpointed(tables.training_input(history.withColumn("run_date", run)))
+    grid = future.withColumn("run_date", run).select(*keys, "period", *WEATHER_COLUMNS)
+    if model == "baseline":
+        models = forecast.baseline_fit(training, keys)
+        scored = forecast.baseline_predict(models, grid, keys, day="period")
+    else:
+        models = _publish(warehouse, "models", forecast.fit(training, keys), version)
+        scored = forecast.predict(models, grid, keys, day="period")
+    per_day = scored.groupBy(*keys, "period").agg(
+        F.avg("forecast").alias("forecast"),
+        F.avg("lower_bound").alias("lower_bound"),
+        F.avg("upper_bound").alias("upper_bound"),
+    )
+    predictions = per_day.select(
+        "run_date",
+        F.lit(f"gridcast_{model}").alias("model_name"),
+        F.col("subba").alias("series"),
+        period_to_timestamp("period").alias("ts"),
+        "forecast",
+        "lower_bound",
+        "upper_bound",
+    )
+    return _publish(warehouse, "forecast", predictions, version)
 
 
-def _build(spark: SparkSession, tables_dir: str, run_date: str, warehouse: Warehouse) -> _Built:
+def _build(
+    spark: SparkSession, tables_dir: str, run_date: str, warehouse: Warehouse, forecaster: str | None = None
+) -> _Built:
     """Decode, check and store the run's tables: everything that does not depend on earlier runs."""
     version = run_date.replace("-", "")
     steps = warehouse.steps(run_date)
@@ -238,7 +277,10 @@ def _build(spark: SparkSession, tables_dir: str, run_date: str, warehouse: Wareh
     built.future_keys_ok = stats["future_bad_keys"] == 0
 
     # 4. Timeline and final, stored before the timeline's test.
-    forecasts = tables.service_forecasts(inputs.model_forecasts, inputs.model_name)
+    if forecaster is None:
+        forecasts = tables.service_forecasts(inputs.model_forecasts, inputs.model_name)
+    else:
+        forecasts = _own_forecasts(warehouse, built.history, built.future, run, version, forecaster)
     fw = tables.forecast_weather(forecasts, built.future.withColumn("run_date", run))
     timeline = tables.timeline(built.history.withColumn("run_date", run), fw).drop("run_date")
     timeline = _publish(warehouse, "timeline", timeline.select(*tables.TIMELINE_COLUMNS), version)
@@ -423,6 +465,17 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: str = "2024-11
     return RunInputs(spark, tables_dir, run_date).final.select(*tables.FINAL_COLUMNS)
 
 
+def daily_refresh_own_forecast(spark: SparkSession, tables_dir: str, run_date: str = "2024-11-26") -> DataFrame:
+    """Run one daily refresh that trains the ridge model on the stored history and publishes its
+    predictions in the timeline; returns the final rows of the run."""
+    wh = Warehouse(spark, new_workspace(spark, "refresh-own-forecast"))
+    refresh_run(spark, tables_dir, run_date, wh, forecaster="ridge")
+    stored = wh.tables.read("final")
+    if stored is None:
+        raise RuntimeError(f"the refresh of {run_date} stopped before publishing its final table")
+    return stored
+
+
 def run_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay all landed runs in date order through the daily refresh; one outcome row per run."""
     wh = replayed_warehouse(spark, tables_dir)

@@ -174,3 +174,15 @@ def test_streamed_tables_survive_a_restart(spark, medium_dir, scratch):
     before = sorted(tuple(r) for r in latest.collect())
     latest_again = landing.weather_forecast_stream_latest(spark, medium_dir, f"{scratch}/latest").read()
     assert sorted(tuple(r) for r in latest_again.collect()) == before
+
+
+def test_refresh_with_the_own_model_publishes_every_grid_day(spark, medium_dir, scratch):
+    wh = refresh.Warehouse(spark, f"{scratch}/warehouse")
+    outcome = refresh.refresh_run(spark, medium_dir, "2024-11-26", wh, forecaster="ridge")
+    assert outcome.status == "ok"
+    final = wh.tables.read("final")
+    predicted = final.where("actual_predicted_flag = 'Predicted'").collect()
+    grid = {(r.subba, r.period) for r in tables.future_build(spark, medium_dir).collect()}
+    assert {(r.subba, r.period) for r in predicted} == grid
+    assert all(r.lower_bound <= r.electricity_value_gwh <= r.upper_bound for r in predicted)
+    assert wh.tables.read("models").where("status = 'trained'").count() == len({s for s, _ in grid})
