@@ -278,7 +278,7 @@ def predict(
     series' training means). Series without a trained model get no rows.
     """
     trained = models.where(F.col("status") == "trained").select(*keys, "coef", "intercept", "sigma", "fill")
-    scored = grid.join(trained, keys, "inner")
+    scored = grid.join(broadcast_if_small(trained, materialize=True), keys, "inner")
     x = feature_vector(_as_day(day), _filled_weather("fill"))
     forecast = F.col("intercept") + _dot(F.col("coef"), x)
     half = F.lit(interval_z(level)) * F.col("sigma")
@@ -310,7 +310,11 @@ def baseline_fit(
         F.count(F.lit(1)).alias("rows"), F.avg(target).alias("mean")
     ).where(F.col("rows") >= F.lit(min_rows))
     by_day = usable.groupBy(*keys, "_wd").agg(F.avg(target).alias("_mw"))
-    rows = usable.join(counts.select(*keys), keys, "inner").join(by_day, [*keys, "_wd"], "inner")
+    # The per-series tables (one row per series and weekday at most) are broadcast after a size
+    # check, so training rows are never shuffled: only their partial aggregates are.
+    rows = usable.join(broadcast_if_small(counts.select(*keys)), keys, "inner").join(
+        broadcast_if_small(by_day), [*keys, "_wd"], "inner"
+    )
     rows = rows.withColumn("_r", F.col(target) - F.col("_mw"))
     t = F.col("avg_temperature")
     line = rows.groupBy(*keys).agg(
@@ -325,7 +329,7 @@ def baseline_fit(
         F.when(flat, F.lit(0.0)).otherwise(F.col("_b")).alias("slope"),
         F.when(flat, F.lit(0.0)).otherwise(F.col("_a")).alias("intercept"),
     )
-    resid = rows.join(line, keys, "inner").withColumn(
+    resid = rows.join(broadcast_if_small(line), keys, "inner").withColumn(
         "_e",
         F.col("_r") - F.when(t.isNull(), F.lit(0.0)).otherwise(F.col("intercept") + F.col("slope") * t),
     )
@@ -344,7 +348,7 @@ def baseline_predict(
     level: float = INTERVAL_LEVEL,
 ) -> DataFrame:
     """Score grid rows with the baseline: weekday mean (series mean if unseen) plus the line."""
-    scored = grid.join(models, keys, "inner")
+    scored = grid.join(broadcast_if_small(models, materialize=True), keys, "inner")
     t = F.col("avg_temperature")
     wd = F.dayofweek(_as_day(day))
     forecast = F.coalesce(F.element_at(F.col("weekday_means"), wd), F.col("mean")) + F.when(

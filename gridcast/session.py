@@ -42,11 +42,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = False) -> DataFrame:
     """Broadcast ``df`` only after counting it; beyond ``limit`` rows leave the join to a shuffle.
 
     Callers pass sides that are small by nature (one location's weather days, a handful of forecast
-    days); the count makes that a checked fact instead of an assumption.
+    days, one row per series); the count makes that a checked fact instead of an assumption. With
+    ``materialize`` the side is checkpointed first, so an expensive side (a fitted model table) is
+    computed once for both the count and the join.
     """
+    if materialize:
+        df = checkpointed(df)
     n = df.count()
     return F.broadcast(df) if n <= limit else df
