@@ -239,3 +239,40 @@ def change_log(versions: DataFrame, key: str = "unique_id", value: str = "electr
         "old_value",
         "new_value",
     )
+
+
+def replay(
+    sources: DataFrame,
+    runs: DataFrame,
+    key: str,
+    check_cols: list[str],
+    columns: list[str],
+) -> DataFrame:
+    """All versions after applying every run at once, without stored state.
+
+    ``sources`` holds each applied run's source rows with ``run_date``; ``runs`` lists the applied
+    runs with ``run_date`` and ``run_ts`` (one row per run). A version starts where the key was
+    absent from the previous applied run or a checked column changed, keeps the columns of its
+    first run, and ends at the next applied run that lacks the key or changes it. Windows are
+    per key, so a window never holds more rows than there are runs.
+    """
+    from pyspark.sql import Window
+
+    ordered = runs.withColumn("_idx", F.row_number().over(Window.orderBy("run_date")))
+    rows = sources.join(F.broadcast(ordered), "run_date", "inner")
+    w = Window.partitionBy(key).orderBy("_idx")
+    same = F.lag("_idx").over(w) == F.col("_idx") - 1
+    for c in check_cols:
+        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
+    rows = rows.withColumn("_starts", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
+    rows = rows.withColumn("_grp", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = rows.groupBy(key, "_grp").agg(
+        F.min("_idx").alias("_first"),
+        F.max("_idx").alias("_last"),
+        F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("_idx")).alias("_row"),
+    )
+    starts = ordered.select(F.col("_idx").alias("_first"), F.col("run_ts").alias("valid_from"))
+    ends = ordered.select((F.col("_idx") - 1).alias("_last"), F.col("run_ts").alias("valid_to"))
+    versions = spans.join(F.broadcast(starts), "_first", "inner").join(F.broadcast(ends), "_last", "left")
+    out = versions.select(*[F.col(f"_row.{c}").alias(c) for c in columns], "valid_from", "valid_to")
+    return out.withColumn("version_id", version_id(key))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.config import RUN_CLOCK
+from gridcast.functions.values import run_time
 from gridcast.operators import revisions, snapshot, tables
+from gridcast.operators.quality import duplicate_keys
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
 from gridcast.plans.refresh import replayed_warehouse, run_dates
 from gridcast.session import new_workspace
@@ -68,6 +70,44 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def applied_runs(spark: SparkSession, tables_dir: str, run_clock: str = RUN_CLOCK) -> DataFrame:
+    """Per run (all runs in one job): whether it applies to the history change log, and its time.
+
+    A run applies unless a raw key check fails, its history has a NULL period, or its history keys
+    are NULL or repeated (the rules of the daily refresh). One row per run date.
+    """
+    inputs = RunInputs(spark, tables_dir)
+    runs = inputs.demand_pages.select("run_date").distinct()
+    bad = [
+        duplicate_keys(inputs.raw_demand, ["period", "subba"], ["run_date"]),
+        duplicate_keys(inputs.weather_history, ["period"], ["run_date"]),
+        duplicate_keys(inputs.weather_forecast, ["period"], ["run_date"]),
+    ]
+    failing = bad[0].select("run_date")
+    for b in bad[1:]:
+        failing = failing.unionByName(b.select("run_date"))
+    per_key = inputs.history.groupBy("run_date", "unique_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("period").isNull()).alias("np")
+    )
+    bad_history = per_key.where(F.col("unique_id").isNull() | (F.col("n") > 1) | (F.col("np") > 0)).select("run_date")
+    failing = failing.unionByName(bad_history).distinct()
+    applied = runs.join(failing, "run_date", "left_anti")
+    return applied.withColumn("run_ts", run_time(F.col("run_date"), run_clock))
+
+
+def history_snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history change log computed in one pass over all runs, without stored state.
+
+    Same rows as the run-by-run snapshot; used to check it and to rebuild it in one job.
+    """
+    runs = applied_runs(spark, tables_dir)
+    sources = RunInputs(spark, tables_dir).history.join(runs.select("run_date"), "run_date", "left_semi")
+    versions = snapshot.replay(
+        sources, runs, "unique_id", ["period", "electricity_value_gwh"], tables.HISTORY_COLUMNS
+    )
+    return versions.select(*tables.HISTORY_COLUMNS, *SNAPSHOT_OUTPUT)
+
+
 def upsert_runs(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Merge each run's decoded demand into the stored current table, run by run, ascending.
 

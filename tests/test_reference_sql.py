@@ -75,6 +75,7 @@ PAIRS = {
     "baseline_forecast": (forecasting.baseline_forecast, forecasting.BASELINE_FORECAST_SQL),
     "temperature_sensitivity": (forecasting.temperature_sensitivity, forecasting.TEMPERATURE_SENSITIVITY_SQL),
     "history_snapshot": (history.history_snapshot, history.HISTORY_SNAPSHOT_SQL),
+    "history_snapshot_replay": (history.history_snapshot_replay, history.HISTORY_SNAPSHOT_SQL),
     "future_snapshot": (history.future_snapshot, history.FUTURE_SNAPSHOT_SQL),
     "final_snapshot": (history.final_snapshot, history.FINAL_SNAPSHOT_SQL),
     "snapshot_hard_delete": (history.snapshot_hard_delete, history.SNAPSHOT_HARD_DELETE_SQL),

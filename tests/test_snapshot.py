@@ -6,6 +6,7 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.operators import snapshot
 
@@ -130,3 +131,22 @@ def test_matches_a_brute_force_model_on_random_runs(spark, scratch):
     )
     want = [(k, v, w, _ts(a), _ts(b) if b else None) for k, v, w, a, b in _brute_force(runs)]
     assert got == want
+
+
+def test_one_pass_replay_matches_the_run_by_run_snapshot(spark, scratch):
+    rng = random.Random(11)
+    runs, parts = [], []
+    snap = _snap(spark, scratch)
+    for i in range(6):
+        ts = f"2024-11-{19 + i} 20:40:00"
+        rows = [(f"k{k}", rng.choice([None, 1.0, 2.0]), rng.choice([None, 0.5])) for k in range(30) if rng.random() < 0.7]
+        snap.advance(_source(spark, rows), ts)
+        runs.append((datetime.date(2024, 11, 19 + i), _ts(ts)))
+        parts.append(_source(spark, rows).withColumn("run_date", F.lit(datetime.date(2024, 11, 19 + i))))
+    sources = parts[0]
+    for p in parts[1:]:
+        sources = sources.unionByName(p)
+    run_table = spark.createDataFrame(runs, "run_date date, run_ts timestamp_ntz")
+    replayed = snapshot.replay(sources, run_table, "unique_id", ["period", "electricity_value_gwh"], COLUMNS)
+    stored = snap.versions()
+    assert replayed.exceptAll(stored).count() == 0 and stored.exceptAll(replayed).count() == 0
