@@ -71,28 +71,51 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def applied_runs(spark: SparkSession, tables_dir: str, run_clock: str = RUN_CLOCK) -> DataFrame:
-    """Per run (all runs in one job): whether it applies to the history change log, and its time.
+    """Per run (all runs in one job): which change logs it applies to, and its run time.
 
-    A run applies unless a raw key check fails, its history has a NULL period, or its history keys
-    are NULL or repeated (the rules of the daily refresh). One row per run date.
+    ``history_ok``: no raw key check fails, and the history has no NULL period and no NULL or
+    repeated key (the rules of the daily refresh). ``future_ok``: history_ok and the future grid's
+    keys are neither NULL nor repeated. ``final_ok``: history_ok and the timeline has no NULL
+    period. One row per run date.
     """
     inputs = RunInputs(spark, tables_dir)
     runs = inputs.demand_pages.select("run_date").distinct()
-    bad = [
-        duplicate_keys(inputs.raw_demand, ["period", "subba"], ["run_date"]),
-        duplicate_keys(inputs.weather_history, ["period"], ["run_date"]),
-        duplicate_keys(inputs.weather_forecast, ["period"], ["run_date"]),
-    ]
-    failing = bad[0].select("run_date")
-    for b in bad[1:]:
-        failing = failing.unionByName(b.select("run_date"))
-    per_key = inputs.history.groupBy("run_date", "unique_id").agg(
+
+    def failing(df: DataFrame) -> DataFrame:
+        return df.select("run_date").distinct().withColumn("_bad", F.lit(True))
+
+    raw = (
+        duplicate_keys(inputs.raw_demand, ["period", "subba"], ["run_date"]).select("run_date")
+        .unionByName(duplicate_keys(inputs.weather_history, ["period"], ["run_date"]).select("run_date"))
+        .unionByName(duplicate_keys(inputs.weather_forecast, ["period"], ["run_date"]).select("run_date"))
+    )
+    hist_keys = inputs.history.groupBy("run_date", "unique_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("period").isNull()).alias("np")
     )
-    bad_history = per_key.where(F.col("unique_id").isNull() | (F.col("n") > 1) | (F.col("np") > 0)).select("run_date")
-    failing = failing.unionByName(bad_history).distinct()
-    applied = runs.join(failing, "run_date", "left_anti")
-    return applied.withColumn("run_ts", run_time(F.col("run_date"), run_clock))
+    hist_bad = hist_keys.where(F.col("unique_id").isNull() | (F.col("n") > 1) | (F.col("np") > 0))
+    fut_keys = inputs.future.groupBy("run_date", "unique_id").agg(F.count(F.lit(1)).alias("n"))
+    fut_bad = fut_keys.where(F.col("unique_id").isNull() | (F.col("n") > 1))
+    timeline_bad = inputs.timeline.where(F.col("period").isNull())
+    flags = (
+        runs.join(failing(raw.unionByName(hist_bad.select("run_date"))).withColumnRenamed("_bad", "_h"), "run_date", "left")
+        .join(failing(fut_bad).withColumnRenamed("_bad", "_f"), "run_date", "left")
+        .join(failing(timeline_bad).withColumnRenamed("_bad", "_t"), "run_date", "left")
+    )
+    history_ok = F.col("_h").isNull()
+    return flags.select(
+        "run_date",
+        run_time(F.col("run_date"), run_clock).alias("run_ts"),
+        history_ok.alias("history_ok"),
+        (history_ok & F.col("_f").isNull()).alias("future_ok"),
+        (history_ok & F.col("_t").isNull()).alias("final_ok"),
+    )
+
+
+def _replayed(runs: DataFrame, flag: str, source: DataFrame, check_cols: list[str], columns: list[str]) -> DataFrame:
+    applied = runs.where(F.col(flag)).select("run_date", "run_ts")
+    sources = source.join(applied.select("run_date"), "run_date", "left_semi")
+    versions = snapshot.replay(sources, applied, "unique_id", check_cols, columns)
+    return versions.select(*columns, *SNAPSHOT_OUTPUT)
 
 
 def history_snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,11 +124,22 @@ def history_snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     Same rows as the run-by-run snapshot; used to check it and to rebuild it in one job.
     """
     runs = applied_runs(spark, tables_dir)
-    sources = RunInputs(spark, tables_dir).history.join(runs.select("run_date"), "run_date", "left_semi")
-    versions = snapshot.replay(
-        sources, runs, "unique_id", ["period", "electricity_value_gwh"], tables.HISTORY_COLUMNS
-    )
-    return versions.select(*tables.HISTORY_COLUMNS, *SNAPSHOT_OUTPUT)
+    source = RunInputs(spark, tables_dir).history
+    return _replayed(runs, "history_ok", source, ["period", "electricity_value_gwh"], tables.HISTORY_COLUMNS)
+
+
+def future_snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The future-grid change log (versioned on the day only) in one pass over all runs."""
+    runs = applied_runs(spark, tables_dir)
+    source = RunInputs(spark, tables_dir).future
+    return _replayed(runs, "future_ok", source, ["period"], tables.FUTURE_COLUMNS)
+
+
+def final_snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final-table change log in one pass over all runs, from each run's key-resolved rows."""
+    runs = applied_runs(spark, tables_dir)
+    source = tables.resolve_keys(RunInputs(spark, tables_dir).final)
+    return _replayed(runs, "final_ok", source, ["period", "electricity_value_gwh"], tables.FINAL_COLUMNS)
 
 
 def upsert_runs(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:

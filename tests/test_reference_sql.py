@@ -76,6 +76,8 @@ PAIRS = {
     "temperature_sensitivity": (forecasting.temperature_sensitivity, forecasting.TEMPERATURE_SENSITIVITY_SQL),
     "history_snapshot": (history.history_snapshot, history.HISTORY_SNAPSHOT_SQL),
     "history_snapshot_replay": (history.history_snapshot_replay, history.HISTORY_SNAPSHOT_SQL),
+    "future_snapshot_replay": (history.future_snapshot_replay, history.FUTURE_SNAPSHOT_SQL),
+    "final_snapshot_replay": (history.final_snapshot_replay, history.FINAL_SNAPSHOT_SQL),
     "future_snapshot": (history.future_snapshot, history.FUTURE_SNAPSHOT_SQL),
     "final_snapshot": (history.final_snapshot, history.FINAL_SNAPSHOT_SQL),
     "snapshot_hard_delete": (history.snapshot_hard_delete, history.SNAPSHOT_HARD_DELETE_SQL),
