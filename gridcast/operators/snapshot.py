@@ -27,7 +27,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.quality import CheckResult, check_key
@@ -256,8 +256,6 @@ def replay(
     first run, and ends at the next applied run that lacks the key or changes it. Windows are
     per key, so a window never holds more rows than there are runs.
     """
-    from pyspark.sql import Window
-
     ordered = runs.withColumn("_idx", F.row_number().over(Window.orderBy("run_date")))
     rows = sources.join(F.broadcast(ordered), "run_date", "inner")
     w = Window.partitionBy(key).orderBy("_idx")

@@ -7,7 +7,7 @@ demand and forecast sides, which grow with the number of sub-regions, are never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import SERVICE_MODEL_NAME, WEATHER_COLUMNS
@@ -205,8 +205,6 @@ def resolve_keys(final_table: DataFrame) -> DataFrame:
     Preference: an actual (no upper bound) with a value, then a prediction, then any actual; ties go
     to the greater value, then the greater lower bound, then the remaining columns.
     """
-    from pyspark.sql import Window
-
     is_actual = F.col("upper_bound").isNull()
     rank = (
         F.when(is_actual & F.col("electricity_value_gwh").isNotNull(), F.lit(0))

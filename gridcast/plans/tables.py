@@ -6,14 +6,18 @@ adds the checks, the stored tables and the replace-only-on-success around the sa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import DEFAULT_RUN_DATE, DEMAND_COLUMNS, LATEST_DEMAND_ROWS, WEATHER_COLUMNS
 from gridcast.functions.labels import extreme_weather_flag, temperature_category, wind_category
 from gridcast.operators import tables
 from gridcast.operators.ordering import number_rows
+from gridcast.operators.quality import check_unique
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
+from gridcast.session import new_workspace
+from gridcast.sources import landed
+from gridcast.sources.storage import TableStore
 
 
 def demand_ingest(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -99,8 +103,6 @@ def latest_n_demand(
     A top-k: each task keeps its best ``n`` rows and only those are merged, so at most ``n`` rows
     ever meet in one place.
     """
-    from pyspark.sql import Window
-
     raw = RunInputs(spark, tables_dir, run_date).raw_demand.select(*DEMAND_COLUMNS)
     order = [F.col("period").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in DEMAND_COLUMNS[1:]]
     top = raw.orderBy(*order).limit(n)
@@ -284,8 +286,6 @@ HAVING count(*) FILTER (WHERE upper_bound IS NULL) > 0 AND count(*) FILTER (WHER
 def source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed responses of both feeds read by their logical names, without bodies: one row per
     response with its feed, run, landing time, HTTP status and body size."""
-    from gridcast.sources import landed
-
     demand = landed.demand_pages(spark, tables_dir).select(
         F.lit("demand_pages").alias("source"),
         "page_id",
@@ -320,10 +320,6 @@ def weather_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, name: str, table: DataFrame, keys: list[str], run_date: str) -> DataFrame:
     """Check ``keys`` are unique, store ``table`` as a new version and return the stored rows."""
-    from gridcast.operators.quality import check_unique
-    from gridcast.session import new_workspace
-    from gridcast.sources.storage import TableStore
-
     check_unique(table, keys, f"{name} key").raise_if_failed()
     store = TableStore(spark, new_workspace(spark, name))
     store.write(name, table, run_date.replace("-", ""))
@@ -347,9 +343,6 @@ def weather_load(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_R
 
 def materialize_table(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Store one run's final table as a full-refresh table in a new folder and read it back."""
-    from gridcast.session import new_workspace
-    from gridcast.sources.storage import TableStore
-
     store = TableStore(spark, new_workspace(spark, "final"))
     store.write("final", RunInputs(spark, tables_dir, run_date).final.select(*tables.FINAL_COLUMNS), "v")
     return store.read("final")
