@@ -230,3 +230,15 @@ def test_history_join_broadcasts_the_checked_weather_side(spark, medium_dir):
     df = tables.history_build(spark, medium_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_a_non_object_element_is_kept_and_quarantined(spark, scratch):
+    # Made-up page whose data array holds a bare number next to a record.
+    body = '{"response": {"data": [' + demand_body([record()])[len('{"response": {"total": 1, "data": ['):-3] + ', 42]}}'
+    folder = write_landed(spark, scratch, demand=[demand_page(1, body)])
+    decoded = feeds.demand_feed_decode(spark, folder).collect()
+    assert len(decoded) == 2
+    assert sum(1 for r in decoded if r.period is None and r.subba is None and r.value is None) == 1
+    assert len(feeds.quarantined_records(spark, folder).collect()) == 1
+    fields = {r.field: (r.records, r.missing) for r in feeds.record_field_check(spark, folder).collect()}
+    assert fields["subba"] == (2, 1)
