@@ -242,3 +242,16 @@ def test_a_non_object_element_is_kept_and_quarantined(spark, scratch):
     assert len(feeds.quarantined_records(spark, folder).collect()) == 1
     fields = {r.field: (r.records, r.missing) for r in feeds.record_field_check(spark, folder).collect()}
     assert fields["subba"] == (2, 1)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    jobs = [feeds.run_landing_summary, feeds.period_to_timestamp, feeds.timestamp_to_day, tables.training_set]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        outs = []
+        for tz in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            outs.append([sorted(str(tuple(r)) for r in job(spark, odd_dir).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert outs[0] == outs[1] == outs[2]
