@@ -17,21 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.fm_index import FmIndex
+from gridcast.llm.words import words_of
 
 #: Words of documents in one shard, unless a single document has more.
 SHARD_WORDS = 2_000_000
 #: Words of evaluation items that are held in memory and searched at once; more items take more passes.
 PHRASE_WORDS = 500_000
-#: ASCII other than letters and digits separates words; A-Z become a-z. Other characters belong to words.
-_LETTERS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
-
 _FOUND = "struct<n_words: long, spans: array<struct<start: long, stop: long>>, items: array<string>>"
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(_LETTERS).split()
-
-
 @dataclass
 class Phrases:
     """Distinct phrases of a block of items, by length, and the items that hold each."""
