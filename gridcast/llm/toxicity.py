@@ -14,7 +14,6 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridcast.llm.labelled import labelled_sample
 from gridcast.llm.words import words_of
@@ -103,11 +102,11 @@ def _train(x: np.ndarray, label: np.ndarray, factors: int, steps: int = 1500, ba
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     groups = [np.flatnonzero(label == 0), np.flatnonzero(label == 1)]
     for step in range(1, steps + 1):
-        rows = np.concatenate([rng.choice(g, batch // 2) for g in groups])
+        rows = np.concatenate([rng.choice(g, min(batch // 2, len(g)), replace=False) for g in groups])
         own, vectors = x[rows], theta[1:, 1:]
         total = own @ vectors
         raw = theta[0, 0] + own @ theta[1:, 0] + (np.square(total) - own @ np.square(vectors)).sum(axis=1) / 2
-        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - label[rows])[:, None] / batch
+        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - label[rows])[:, None] / len(rows)
         grad = decay * theta
         grad[0, 0] = error.sum()
         grad[1:, :1] += own.T @ error
@@ -115,21 +114,3 @@ def _train(x: np.ndarray, label: np.ndarray, factors: int, steps: int = 1500, ba
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * np.square(grad)
         theta -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return float(theta[0, 0]), theta[1:, 0].astype(float), theta[1:, 1:].astype(float)
-
-
-def with_scores(docs: DataFrame, model, keep: list[str], text_col: str = "text") -> DataFrame:
-    """Score whole texts with a fitted model (any object with ``score``, a few megabytes at most).
-
-    Returns one row per document: ``doc``, a struct of the columns named in ``keep``, and ``score``,
-    from 0 to 1. Null texts count as empty, and an empty text gets the score of no evidence.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.struct(*keep).alias("doc"), F.col(text_col).cast("binary").alias("text"))
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score = shared.value.score([text.as_py() for text in batch.column("text")])
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(np.asarray(score, float))], ["doc", "score"])
-
-    schema = rows.select("doc", F.lit(0.0).alias("score")).schema
-    return rows.mapInArrow(of_batches, schema)
