@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 REST = ""
 
 
-def rake(weights: np.ndarray, targets: list[np.ndarray], passes: int = 500, tolerance: float = 1e-9, trim: float = 50.0) -> np.ndarray:
+def rake(weights: np.ndarray, targets: list[np.ndarray], passes: int = 500, tolerance: float = 1e-9, most: float = 4.0) -> np.ndarray:
     """Factors for the cells of ``weights`` (one axis per margin) that give each margin its target shares.
 
-    Values without any weight are left out, and the others share what they leave. Factors are trimmed
-    to between 1 / ``trim`` and ``trim``, so targets that contradict each other, or ask for far more of
-    a value than there is, end as a compromise instead of emptying the mix.
+    Values without any weight are left out, and the others share what they leave. No factor gets above
+    ``most``, so a target far above what there is of a rare value isn't met, but doesn't shrink the mix.
     """
     factors, total = np.ones_like(weights, float), weights.sum()
     if not total:
@@ -34,7 +33,7 @@ def rake(weights: np.ndarray, targets: list[np.ndarray], passes: int = 500, tole
             wanted = np.where(present > 0, target, 0)
             wanted = wanted * total / wanted.sum() if wanted.sum() else present
             scale = np.divide(wanted, present, out=np.ones_like(present), where=present > 0)
-            factors = np.clip(factors * np.expand_dims(scale, others), 1 / trim, trim)
+            factors = np.clip(factors * np.expand_dims(scale, others), 1e-6, most)
             change = max(change, float(np.abs(scale[present > 0] - 1).max()))
         if change < tolerance:
             break
