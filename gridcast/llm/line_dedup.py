@@ -3,7 +3,8 @@
 Only lines that stand in more than one document can be part of a shared passage. Runs of such lines are
 cut into chunks where the hash of two neighbouring lines says so, or where no other document has the
 two together; both depend on the lines alone, so text inserted before a passage doesn't shift its
-chunks. Chunks that documents share are compared byte by byte. Everything is DataFrame operations.
+chunks. Lines are compared byte by byte before their hashes stand for them, and chunks are compared
+line by line. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -41,20 +42,22 @@ def drop_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(doc.alias("doc"), _text_key(text).alias("key"), text.alias("text"))
     rows = texts.select("doc", "key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     words = F.when(F.trim("line") == "", 0).otherwise(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-    rows = rows.select("doc", "key", "pos", F.xxhash64("line").alias("hash"), words.alias("words"))
-    chunks = _chunks(rows.join(_shared(rows, "hash").select("hash"), "hash"))
-    again = chunks.join(_shared(chunks, "hash").select("hash"), "hash")
-    listed = again.groupBy("doc", "key").agg(F.collect_set(F.struct("first", "last", "words")).alias("chunks"))
-    found = texts.join(listed, ["doc", "key"]).select("doc", "key", F.split("text", "\n").alias("lines"), F.explode("chunks").alias("chunk"))
-    bytes_of = F.array_join(F.slice("lines", F.col("chunk.first") + 1, F.col("chunk.last") - F.col("chunk.first") + 1), "\n")
-    found = checkpointed(found.select("doc", "key", "chunk.*", bytes_of.alias("text")))
-    equal = _shared(found, "text").select("text", "first_doc")
-    spans = _passages(found.join(equal, "text").where("doc > first_doc"), min_words)
+    rows = rows.select("doc", "key", "pos", "line", F.xxhash64("line").alias("hash"), words.alias("words"))
+    chunks = _chunks(rows.select("doc", "key", "pos", "hash", "words").join(_shared_lines(rows), "hash"))
+    again = chunks.join(_shared(chunks, "lines").select("lines", "first_doc"), "lines")
+    spans = _passages(again.where("doc > first_doc"), min_words)
     return _without(docs, doc, text, text_col, spans)
 
 
+def _shared_lines(rows: DataFrame) -> DataFrame:
+    """Hashes of lines that more than one document has, unless a different line has the same hash."""
+    distinct = rows.groupBy("hash", "line").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    hashes = distinct.groupBy("hash").agg(F.count("*").alias("lines"), F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
+    return hashes.where("lines = 1 and first_doc < last_doc").select("hash")
+
+
 def _chunks(rows: DataFrame) -> DataFrame:
-    """Chunks of neighbouring lines: ``doc``, ``key``, ``first`` and ``last`` line, ``words``, ``hash``."""
+    """Chunks of neighbouring lines: ``doc``, ``key``, ``first`` and ``last`` line, ``words``, ``lines`` (hashes)."""
     order = Window.partitionBy("doc", "key").orderBy("pos")
     rows = rows.withColumn("before", F.lag(F.struct("pos", "hash")).over(order))
     rows = rows.where("before is null or before.pos < pos")  # a repeated row has each line twice
@@ -65,7 +68,7 @@ def _chunks(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("chunk", F.sum(cut.cast("int")).over(order))
     lines = F.sort_array(F.collect_list(F.struct("pos", "hash")))
     grouped = rows.groupBy("doc", "key", "chunk").agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.sum("words").alias("words"), lines.alias("lines"))
-    return checkpointed(grouped.select("doc", "key", "first", "last", "words", F.xxhash64("lines.hash").alias("hash")))
+    return checkpointed(grouped.select("doc", "key", "first", "last", "words", F.col("lines.hash").alias("lines")))
 
 
 def _passages(chunks: DataFrame, min_words: int) -> DataFrame:
