@@ -77,6 +77,3 @@ WEATHER_FEED_ARRAYS = [
     ("snowfall_sum", "snowfall_sum"),
     ("windspeed_10m_max", "windspeed_10m_max"),
 ]
-
-# Upper bound on rows of a side that may be broadcast to every task of a join.
-BROADCAST_ROW_LIMIT = 2_000_000

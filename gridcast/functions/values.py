@@ -9,10 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A calendar day written exactly as YYYY-MM-DD.
-DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A decimal number written as text: optional sign, digits with an optional fraction, no exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Variant type names that mean the JSON held a number.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"

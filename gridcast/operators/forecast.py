@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.config import INTERVAL_LEVEL, MIN_TRAINING_ROWS, WEATHER_COLUMNS
-from gridcast.session import broadcast_if_small, checkpointed
+from gridcast.operators.keys import join_on_keys
+from gridcast.session import checkpointed
 
 # The per-batch solver runs in Python workers; shipping this module by value means executors need
 # only NumPy and pandas, not this package on their path.
@@ -75,22 +76,34 @@ def _as_day(c: str | Column) -> Column:
     return col.cast("date")
 
 
-def feature_vector(day: Column, weather: list[Column]) -> Column:
-    """The 19 features of a day as ``array<double>``; ``weather`` must already be filled."""
+def feature_vector(day: Column, weather: list[Column], around: list[Column] | None = None) -> Column:
+    """The 19 features of a day as ``array<double>``; ``weather`` must already be filled.
+
+    With ``around``, weather features are measured from what that weather gives, so one that never
+    changes is zero and not the rounding error of a mean.
+    """
     dow = F.dayofweek(day)  # 1 = Sunday ... 7 = Saturday
     angle = F.lit(2.0 * math.pi) * F.dayofyear(day) / F.lit(DAYS_PER_YEAR)
-    avg = weather[2]
     parts = [F.datediff(day, F.to_date(F.lit(TREND_ORIGIN))) / F.lit(DAYS_PER_YEAR)]
     parts += [(dow == F.lit(k)).cast("double") for k in range(2, 8)]
     parts += [F.sin(angle), F.cos(angle), F.sin(angle * 2), F.cos(angle * 2)]
-    parts += weather
-    parts += [
-        F.greatest(F.lit(DEGREE_DAY_BASE) - avg, F.lit(0.0)),
-        F.greatest(avg - F.lit(DEGREE_DAY_BASE), F.lit(0.0)),
-    ]
+    measured = _weather_features(weather)
+    if around is not None:
+        measured = [x - centre for x, centre in zip(measured, _weather_features(around))]
+    parts += measured
     return F.array(*[p.cast("double") for p in parts])
 
 
+def _weather_features(weather: list[Column]) -> list[Column]:
+    """The six measures, and how far the average temperature is below and above the degree-day base."""
+    below, above = F.lit(DEGREE_DAY_BASE) - weather[2], weather[2] - F.lit(DEGREE_DAY_BASE)
+    return [*weather, F.greatest(below, F.lit(0.0)), F.greatest(above, F.lit(0.0))]
+
+
+def _usual_weather(fill: str) -> list[Column]:
+    return [F.coalesce(F.element_at(F.col(fill), i + 1), F.lit(0.0)) for i in range(len(WEATHER_COLUMNS))]
+
+
 def _filled_weather(fill: str) -> list[Column]:
     return [
         F.coalesce(F.col(w), F.element_at(F.col(fill), i + 1), F.lit(0.0))
@@ -157,6 +170,14 @@ def _gram(rows: DataFrame, keys: list[str], target: str) -> DataFrame:
 _TRIU = np.triu_indices(N_FEATURES)
 
 
+def _centres(fills: pd.Series) -> np.ndarray:
+    """What each series' weather features were measured from; 0 for all other features."""
+    usual = np.nan_to_num(np.array([list(fill) for fill in fills], dtype=float))
+    degrees = DEGREE_DAY_BASE - usual[:, 2:3]
+    measured = np.hstack([usual, np.maximum(degrees, 0), np.maximum(-degrees, 0)])
+    return np.hstack([np.zeros((len(fills), N_FEATURES - measured.shape[1])), measured])
+
+
 def _solve(stats: pd.DataFrame, penalty: float) -> pd.DataFrame:
     """Ridge solutions for a batch of series, vectorized over the batch."""
     b = len(stats)
@@ -199,7 +220,7 @@ def _solve(stats: pd.DataFrame, penalty: float) -> pd.DataFrame:
 
     out = stats.drop(columns=["_n", "_sx", "_sxx", "_sxy", "_sy", "_syy"]).copy()
     out["coef"] = list(beta)
-    out["intercept"] = intercept
+    out["intercept"] = intercept - (beta * _centres(stats["fill"])).sum(axis=1)
     out["sigma"] = sigma
     return out
 
@@ -227,9 +248,9 @@ def fit(
         if skipped:
             raise RuntimeError(f"{skipped} series cannot be trained")
     trained = summary.where(F.col("status") == "trained").select(*keys, "fill")
-    rows = usable.join(broadcast_if_small(trained), keys, "inner")
-    rows = rows.withColumn("_x", feature_vector(F.col("day"), _filled_weather("fill")))
-    stats = _gram(rows, keys, target).join(trained, keys, "inner")
+    rows = join_on_keys(usable, trained, keys)
+    rows = rows.withColumn("_x", feature_vector(F.col("day"), _filled_weather("fill"), _usual_weather("fill")))
+    stats = join_on_keys(_gram(rows, keys, target), trained, keys)
 
     key_fields = [f for f in stats.schema.fields if f.name in keys]
     out_schema = T.StructType(
@@ -259,7 +280,7 @@ def fit(
             F.col("fill"),
         )
     )
-    models = summary.drop("fill").join(solved, keys, "left")
+    models = join_on_keys(summary.drop("fill"), solved, keys, "left")
     return models.withColumn(
         "params", F.when(F.col("status") == "trained", params).otherwise(F.lit(None).cast("string"))
     )
@@ -278,7 +299,7 @@ def predict(
     series' training means). Series without a trained model get no rows.
     """
     trained = models.where(F.col("status") == "trained").select(*keys, "coef", "intercept", "sigma", "fill")
-    scored = grid.join(broadcast_if_small(trained, materialize=True), keys, "inner")
+    scored = join_on_keys(grid, trained, keys)
     x = feature_vector(_as_day(day), _filled_weather("fill"))
     forecast = F.col("intercept") + _dot(F.col("coef"), x)
     half = F.lit(interval_z(level)) * F.col("sigma")
@@ -310,11 +331,7 @@ def baseline_fit(
         F.count(F.lit(1)).alias("rows"), F.avg(target).alias("mean")
     ).where(F.col("rows") >= F.lit(min_rows))
     by_day = usable.groupBy(*keys, "_wd").agg(F.avg(target).alias("_mw"))
-    # The per-series tables (one row per series and weekday at most) are broadcast after a size
-    # check, so training rows are never shuffled: only their partial aggregates are.
-    rows = usable.join(broadcast_if_small(counts.select(*keys)), keys, "inner").join(
-        broadcast_if_small(by_day), [*keys, "_wd"], "inner"
-    )
+    rows = join_on_keys(join_on_keys(usable, counts.select(*keys), keys), by_day, [*keys, "_wd"])
     rows = rows.withColumn("_r", F.col(target) - F.col("_mw"))
     t = F.col("avg_temperature")
     line = rows.groupBy(*keys).agg(
@@ -329,7 +346,7 @@ def baseline_fit(
         F.when(flat, F.lit(0.0)).otherwise(F.col("_b")).alias("slope"),
         F.when(flat, F.lit(0.0)).otherwise(F.col("_a")).alias("intercept"),
     )
-    resid = rows.join(broadcast_if_small(line), keys, "inner").withColumn(
+    resid = join_on_keys(rows, line, keys).withColumn(
         "_e",
         F.col("_r") - F.when(t.isNull(), F.lit(0.0)).otherwise(F.col("intercept") + F.col("slope") * t),
     )
@@ -337,7 +354,7 @@ def baseline_fit(
     weekday = by_day.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("_wd", "_mw"))).alias("weekday_means")
     )
-    return counts.join(weekday, keys).join(line, keys).join(sigma, keys)
+    return join_on_keys(join_on_keys(join_on_keys(counts, weekday, keys), line, keys), sigma, keys)
 
 
 def baseline_predict(
@@ -348,7 +365,7 @@ def baseline_predict(
     level: float = INTERVAL_LEVEL,
 ) -> DataFrame:
     """Score grid rows with the baseline: weekday mean (series mean if unseen) plus the line."""
-    scored = grid.join(broadcast_if_small(models, materialize=True), keys, "inner")
+    scored = join_on_keys(grid, models.drop(*[c for c in grid.columns if c not in keys]), keys)
     t = F.col("avg_temperature")
     wd = F.dayofweek(_as_day(day))
     forecast = F.coalesce(F.element_at(F.col("weekday_means"), wd), F.col("mean")) + F.when(
@@ -386,7 +403,7 @@ def evaluate(
     usable = usable_rows(training, target, date)
     summary = series_summary(training, keys, target, date, min_rows).where(F.col("status") == "trained")
     last = summary.select(*keys, "last_day")
-    rows = usable.join(broadcast_if_small(last), keys, "inner")
+    rows = join_on_keys(usable, last, keys)
     rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
     origin = F.date_sub(F.col("last_day"), F.col("fold") * F.lit(horizon_days))
     end = F.date_add(origin, F.lit(horizon_days))
@@ -422,7 +439,7 @@ def evaluate(
         F.avg(((y >= lo) & (y <= hi)).cast("double")).alias("coverage"),
         F.avg(score).alias("interval_score"),
     )
-    out = summary.select(*keys).join(metrics, keys, "left")
+    out = join_on_keys(summary.select(*keys), metrics, keys, "left")
     return out.select(
         *keys,
         F.coalesce(F.col("folds"), F.lit(0)).alias("folds"),

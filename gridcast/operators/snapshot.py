@@ -68,8 +68,8 @@ class Snapshot:
     # -- reading -------------------------------------------------------------------------------
 
     def runs(self) -> list[str]:
-        """Committed run folders (``run=<run key>-<nonce>``), oldest first."""
-        return committed_folders(self.spark, self.path)
+        """Committed run folders (``run=<run key>-<attempt>-<nonce>``), oldest first, the last attempt of each run."""
+        return list({folder.split("-")[0]: folder for folder in committed_folders(self.spark, self.path)}.values())
 
     def latest_run_ts(self) -> str | None:
         runs = self.runs()
@@ -84,8 +84,9 @@ class Snapshot:
             return None  # committed runs that stored no row at all
         return table.where(F.col("run").isin(names))
 
-    def open_versions(self) -> DataFrame | None:
-        runs = self.runs()
+    def open_versions(self, before: str | None = None) -> DataFrame | None:
+        """The versions open after the newest run, or after the newest one earlier than ``before``."""
+        runs = [r for r in self.runs() if before is None or _folder_run_ts(r) < before]
         if not runs:
             return None
         table = self._stored(runs[-1:])
@@ -113,76 +114,80 @@ class Snapshot:
     def check_source(self, source: DataFrame) -> CheckResult:
         return check_key(source, self.key, "snapshot key")
 
-    def _merge(self, source: DataFrame, run_ts: str) -> DataFrame:
-        t = F.to_timestamp_ntz(F.lit(run_ts))
-        src = source.select(*self.columns).withColumn("_in_src", F.lit(True))
-        prev = self.open_versions()
+    def _merge(self, source: DataFrame, run_ts: str, before: str | None = None) -> DataFrame:
+        """The open versions against the run's rows, in one full outer join.
+
+        A key whose checked columns changed gives two rows, the closed and the opened version; every
+        other key gives one.
+        """
+        t, never = F.to_timestamp_ntz(F.lit(run_ts)), F.lit(None).cast("timestamp_ntz")
+        src = source.select(*self.columns)
+        prev = self.open_versions(before)
         if prev is None:
-            opened = src.drop("_in_src").withColumns(
-                {"valid_from": t, "valid_to": F.lit(None).cast("timestamp_ntz")}
-            )
+            opened = src.withColumns({"valid_from": t, "valid_to": never})
             return opened.withColumns(
                 {"version_id": version_id(self.key), "_state": F.lit("open"), "_fresh": F.lit(True)}
             )
-        p = prev.select(
-            *[F.col(c).alias(f"_p_{c}") for c in self.columns],
-            F.col("valid_from").alias("_p_valid_from"),
-            F.col("version_id").alias("_p_version_id"),
-            F.lit(True).alias("_in_prev"),
+        old = F.struct(*self.columns, "valid_from", "version_id")
+        pairs = prev.select(F.col(self.key).alias("_old_key"), old.alias("_old")).join(
+            src.select(F.col(self.key).alias("_new_key"), F.struct(*self.columns).alias("_new")),
+            F.col("_old_key") == F.col("_new_key"),
+            "full_outer",
         )
-        j = p.join(src, p[f"_p_{self.key}"] == src[self.key], "full_outer")
-        in_prev = F.col("_in_prev").isNotNull()
-        in_src = F.col("_in_src").isNotNull()
-        same = F.lit(True)
-        for c in self.check_cols:
-            same = same & F.col(f"_p_{c}").eqNullSafe(F.col(c))
-        keep_old = in_prev & in_src & same
-        close_old = in_prev & (~in_src | ~same)
-        open_new = in_src & (~in_prev | ~same)
-
-        def old(valid_to, state):
-            return j.where(keep_old if state == "open" else close_old).select(
-                *[F.col(f"_p_{c}").alias(c) for c in self.columns],
-                F.col("_p_valid_from").alias("valid_from"),
+
+        def version(side: str, valid_from, valid_to, version_id, state: str, fresh: bool):
+            columns = [F.col(f"{side}.{c}").alias(c) for c in self.columns]
+            return F.struct(
+                *columns,
+                valid_from.alias("valid_from"),
                 valid_to.alias("valid_to"),
-                F.col("_p_version_id").alias("version_id"),
+                version_id.alias("version_id"),
                 F.lit(state).alias("_state"),
-                F.lit(state == "closed").alias("_fresh"),
+                F.lit(fresh).alias("_fresh"),
             )
 
-        kept = old(F.lit(None).cast("timestamp_ntz"), "open")
-        closed = old(t, "closed")
-        opened = j.where(open_new).select(
-            *self.columns, t.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to")
-        )
-        opened = opened.withColumns(
-            {"version_id": version_id(self.key), "_state": F.lit("open"), "_fresh": F.lit(True)}
+        started, known = F.col("_old.valid_from"), F.col("_old.version_id")
+        kept = version("_old", started, never, known, "open", False)
+        closed = version("_old", started, t, known, "closed", True)
+        opened = version("_new", t, never, F.lit(None).cast("string"), "open", True)
+        same = F.lit(True)
+        for c in self.check_cols:
+            same = same & F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))
+        found = (
+            F.when(F.col("_old").isNull(), F.array(opened))
+            .when(F.col("_new").isNull(), F.array(closed))
+            .when(same, F.array(kept))
+            .otherwise(F.array(closed, opened))
         )
-        return kept.unionByName(closed).unionByName(opened)
+        rows = pairs.select(F.explode(found).alias("_v")).select("_v.*")
+        return rows.withColumn("version_id", F.coalesce("version_id", version_id(self.key)))
 
     def changes(self, merged: DataFrame) -> int:
         """Versions a merge would close or open."""
         return merged.where(F.col("_fresh")).count()
 
-    def advance(self, source: DataFrame, run_ts: str, keys_checked: bool = False) -> bool:
+    def advance(self, source: DataFrame, run_ts: str, keys_checked: bool = False, repeat: bool = False) -> bool:
         """Apply one run's ``source`` at ``run_ts``; returns whether a new state was written.
 
         Rejects a source with NULL or repeated keys, and a run time not later than the newest stored
-        one unless the run changes nothing (so a repeated run is a no-op).
+        one unless the run changes nothing (so a repeated run is a no-op). With ``repeat``, the newest run
+        may be applied anew: its rows replace what its earlier attempt left.
         """
         if not keys_checked:
             check = self.check_source(source)
             if not check.passed:
                 raise SnapshotRejected(f"source has {check.failures} NULL or repeated keys")
         latest = self.latest_run_ts()
-        merged = self._merge(source, run_ts)
-        if latest is not None and run_ts <= latest:
+        again = repeat and latest == run_ts
+        merged = self._merge(source, run_ts, before=run_ts if again else None)
+        if latest is not None and run_ts <= latest and not again:
             if self.changes(merged) == 0:
                 return False
             raise SnapshotRejected(f"run time {run_ts} is not later than stored run {latest}")
         # One partition folder per run and state: readers prune by both.
+        attempt = int(self.runs()[-1].split("-")[1]) + 1 if again else 0
         merged.write.mode("errorifexists").partitionBy("_state").parquet(
-            f"{self.path}/run={run_folder_key(run_ts)}-{_nonce()}"
+            f"{self.path}/run={run_folder_key(run_ts)}-{attempt:03d}-{_nonce()}"
         )
         return True
 

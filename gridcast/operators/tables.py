@@ -19,7 +19,6 @@ from gridcast.functions.values import (
     surrogate_key,
     timestamp_to_day,
 )
-from gridcast.session import broadcast_if_small
 
 HISTORY_COLUMNS = [
     "period",
@@ -75,7 +74,7 @@ def demand_weather(raw_demand: DataFrame, weather_history: DataFrame) -> DataFra
     A day without weather keeps its demand with NULL weather; two weather rows for one day give two
     rows; weather days without demand are dropped.
     """
-    weather = broadcast_if_small(weather_history.select("run_date", "period", *WEATHER_COLUMNS))
+    weather = weather_history.select("run_date", "period", *WEATHER_COLUMNS)
     return raw_demand.join(weather, ["run_date", "period"], "left")
 
 
@@ -104,10 +103,10 @@ def distinct_series(raw_demand: DataFrame) -> DataFrame:
 def future(weather_forecast: DataFrame, raw_demand: DataFrame) -> DataFrame:
     """The future grid of each run: every forecast-weather row with every sub-region of the run.
 
-    The product is an equi-join on ``run_date``; the forecast side (a week of days per run) is
-    broadcast after a size check, so the grid is built where the sub-regions already are.
+    The product is an equi-join on ``run_date``. The forecast side is a week of days per run, which
+    Spark broadcasts as long as it is small, so the grid is built where the sub-regions already are.
     """
-    days = broadcast_if_small(weather_forecast.select("run_date", "period", *WEATHER_COLUMNS))
+    days = weather_forecast.select("run_date", "period", *WEATHER_COLUMNS)
     grid = distinct_series(raw_demand).join(days, "run_date", "inner")
     return grid.select(
         "run_date",

@@ -13,7 +13,7 @@ from gridcast.config import DEFAULT_RUN_DATE, INTERVAL_LEVEL, MIN_TRAINING_ROWS,
 from gridcast.functions.values import demand_to_gwh, period_to_timestamp
 from gridcast.operators import forecast, tables
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
-from gridcast.session import broadcast_if_small, checkpointed, new_workspace
+from gridcast.session import checkpointed, new_workspace
 from gridcast.sources.storage import TableStore
 
 MODEL_COLUMNS = ["subba", "status", "reason", "rows", "first_day", "last_day", "params"]
@@ -161,11 +161,10 @@ def forecast_all_operators(spark: SparkSession, tables_dir: str, run_date: str =
     """Train and predict one model per sub-region and time zone of every operator."""
     inputs = RunInputs(spark, tables_dir, run_date)
     keys = ["run_date", "subba", "timezone"]
-    models = forecast.fit(checkpointed(_all_operator_history(inputs)), keys)
+    models = checkpointed(forecast.fit(checkpointed(_all_operator_history(inputs)), keys))
     trained = models.where(F.col("status") == "trained").select(*keys)
-    # Every trained series meets every forecast day of its run: an equi-join on the run, with the
-    # week of forecast days broadcast after a size check.
-    days = broadcast_if_small(inputs.weather_forecast.select("run_date", "period", *WEATHER_COLUMNS))
+    # Every trained series meets every forecast day of its run: an equi-join on the run.
+    days = inputs.weather_forecast.select("run_date", "period", *WEATHER_COLUMNS)
     grid = trained.join(days, "run_date", "inner")
     scored = forecast.predict(models, grid, keys, day="period")
     per_day = scored.groupBy(*keys, "period").agg(

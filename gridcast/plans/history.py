@@ -16,6 +16,7 @@ from gridcast.operators.quality import duplicate_keys
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
 from gridcast.plans.refresh import replayed_warehouse, run_dates
 from gridcast.session import new_workspace
+from gridcast.sources import landed
 from gridcast.sources.storage import MergedTable, TableStore
 
 AS_OF_DEFAULT = "2024-11-23 12:00:00"
@@ -145,20 +146,22 @@ def final_snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_runs(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Merge each run's decoded demand into the stored current table, run by run, ascending.
 
-    The pages of all runs are decoded once, into a table partitioned by run date; each merge reads
-    one run's partition and appends that run's per-key winners as a delta of the current table, so
-    a run costs in proportion to its own records. A run already merged is skipped, and merging is
-    idempotent, so a re-run changes nothing.
+    A run is merged once for each state of its landed pages (their number and newest id), so a call
+    takes up new runs and late pages, and leaves all others alone. The pages of these runs are decoded
+    once, into a table partitioned by run date; each merge reads one run's partition and appends that
+    run's per-key winners as a delta of the current table, so a run costs in proportion to its own records.
     """
     store = TableStore(spark, root)
-    if not store.has("decoded_demand"):
-        records = RunInputs(spark, tables_dir).demand_records
-        store.write("decoded_demand", records, "all", partition_by=["run_date"])
-    decoded = store.read("decoded_demand")
     current = MergedTable(spark, f"{root}/current_demand", revisions.DEMAND_KEY)
-    for run_date in run_dates(spark, tables_dir):
-        batch = decoded.where(F.col("run_date") == F.to_date(F.lit(run_date)))
-        current.append(revisions.current_rank(batch), run_date.replace("-", ""))
+    landed_runs = landed.demand_pages(spark, tables_dir).groupBy("run_date").agg(F.count("*").alias("n"), F.max("page_id").alias("newest"))
+    merged = current.batches()
+    batches = {r["run_date"]: f"{r['run_date']:%Y%m%d}x{r['n']}x{r['newest']}" for r in landed_runs.orderBy("run_date").collect() if r["run_date"]}
+    pending = {run: batch for run, batch in batches.items() if batch not in merged}
+    if pending:
+        records = RunInputs(spark, tables_dir).demand_records.where(F.col("run_date").isin(*pending))
+        decoded = spark.read.schema(records.schema).parquet(store.write("decoded_demand", records, "pending", partition_by=["run_date"]))
+        for run, batch in pending.items():
+            current.append(revisions.current_rank(decoded.where(F.col("run_date") == F.lit(run))), batch)
     return current.read()
 
 

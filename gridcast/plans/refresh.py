@@ -14,8 +14,8 @@ One run, in order, each step reading what the previous one stored:
 
 Every step's output goes to a new folder and counts only once committed, so a failed step leaves
 the previous outputs readable, and a restarted run resumes at the first step without output. The
-run's outcome is stored last; a run that already has one is not run again. Nothing reads the clock:
-the run date and run time are arguments.
+run's outcome is stored last; a run that already has one is not run again, unless it failed and the
+caller asks for it. Nothing reads the clock: the run date and run time are arguments.
 """
 
 from __future__ import annotations
@@ -113,11 +113,20 @@ class Warehouse:
             pages = landed.weather_pages(self.spark, tables_dir).where(F.col("endpoint").isin("archive", "forecast"))
             store.write("weather", feeds.weather_landing(pages), "all", partition_by=["run_date"])
 
-    def steps(self, run_date: str) -> TableStore:
-        return TableStore(self.spark, f"{self.root}/runs/{run_date.replace('-', '')}")
+    def attempts(self, run_date: str) -> int:
+        """How often the run was brought to an end."""
+        return len(TableStore(self.spark, f"{self.root}/outcomes").versions(run_date.replace("-", "")))
+
+    def version(self, run_date: str) -> str:
+        """What the tables of the run's present attempt are called; those of a later one sort after it."""
+        return f"{run_date.replace('-', '')}x{self.attempts(run_date):03d}"
+
+    def steps(self, version: str) -> TableStore:
+        return TableStore(self.spark, f"{self.root}/runs/{version}")
 
     def outcome(self, run_date: str) -> RunOutcome | None:
-        stored = self.steps(run_date).read("outcome", OUTCOME_SCHEMA)
+        """How the run's last attempt ended, if any did."""
+        stored = TableStore(self.spark, f"{self.root}/outcomes").read(run_date.replace("-", ""), OUTCOME_SCHEMA)
         if stored is None:
             return None
         row = stored.first()
@@ -169,15 +178,19 @@ def refresh_run(
     warehouse: Warehouse,
     run_clock: str = RUN_CLOCK,
     forecaster: str | None = None,
+    repeat_failed: bool = False,
 ) -> RunOutcome:
     """Run the daily refresh for ``run_date`` against ``warehouse``; returns the run's outcome.
 
+    A run that has ended is not run again, but with ``repeat_failed`` a failed one is: it decodes its
+    pages afresh, as they are now, and its tables take the place of the failed attempt's.
+
     ``forecaster`` chooses the predictions the timeline publishes: ``None`` takes those the
     forecasting service returned for the run; ``"ridge"`` or ``"baseline"`` trains that model on the
     stored history, stores the model and forecast tables, and publishes its predictions.
     """
     done = warehouse.outcome(run_date)
-    if done is not None:
+    if done is not None and not (repeat_failed and done.status == "failed"):
         return done
     built = _build(spark, tables_dir, run_date, warehouse, forecaster)
     return _advance(warehouse, run_date, built, run_clock)
@@ -216,18 +229,19 @@ def _build(
     spark: SparkSession, tables_dir: str, run_date: str, warehouse: Warehouse, forecaster: str | None = None
 ) -> _Built:
     """Decode, check and store the run's tables: everything that does not depend on earlier runs."""
-    version = run_date.replace("-", "")
-    steps = warehouse.steps(run_date)
+    version = warehouse.version(run_date)
+    steps = warehouse.steps(version)
+    repeated = warehouse.attempts(run_date) > 0
     inputs = RunInputs(spark, tables_dir, run_date)
     built = _Built(RunOutcome(run_date))
     run = F.to_date(F.lit(run_date))
 
     # 1. Decode each page once. The landing tables hold every record of the valid pages, every
     #    rejected page with its reason, and (period NULL) the quarantined records.
-    demand_landing = warehouse.landing("demand", run_date)
+    demand_landing = None if repeated else warehouse.landing("demand", run_date)
     if demand_landing is None:
         demand_landing = _stored(steps, "demand_landing", version, lambda: feeds.demand_landing(inputs.demand_pages))
-    weather_landing = warehouse.landing("weather", run_date)
+    weather_landing = None if repeated else warehouse.landing("weather", run_date)
     if weather_landing is None:
         weather_pages = inputs.weather_pages.where(F.col("endpoint").isin("archive", "forecast"))
         weather_landing = _stored(steps, "weather_landing", version, lambda: feeds.weather_landing(weather_pages))
@@ -299,20 +313,19 @@ def _advance(warehouse: Warehouse, run_date: str, built: _Built, run_clock: str
     Snapshots change nothing for a run that failed a key or history check, or whose sources carry
     NULL or repeated keys; the final snapshot also skips a run whose timeline test failed.
     """
-    version = run_date.replace("-", "")
     run_ts = f"{run_date} {run_clock}"
-    steps = warehouse.steps(run_date)
+    again = {"keys_checked": True, "repeat": warehouse.attempts(run_date) > 0}
     reached_snapshots = built.history is not None and built.history_keys_ok
     if reached_snapshots:
-        advances = [lambda: warehouse.history_snapshot.advance(built.history, run_ts, keys_checked=True)]
+        advances = [lambda: warehouse.history_snapshot.advance(built.history, run_ts, **again)]
         if built.future_keys_ok:
-            advances.append(lambda: warehouse.future_snapshot.advance(built.future, run_ts, keys_checked=True))
+            advances.append(lambda: warehouse.future_snapshot.advance(built.future, run_ts, **again))
         _concurrently(*advances)
         if built.failed is None:
             run = F.to_date(F.lit(run_date))
             resolved = tables.resolve_keys(built.final.withColumn("run_date", run)).drop("run_date")
-            warehouse.final_snapshot.advance(resolved, run_ts, keys_checked=True)
-    return _finish(warehouse, steps, built.outcome, version, built.failed)
+            warehouse.final_snapshot.advance(resolved, run_ts, **again)
+    return _finish(warehouse, built.outcome, built.failed)
 
 
 def _concurrently(*steps):
@@ -365,9 +378,7 @@ def _first_failure(checks: list[CheckResult]) -> CheckResult | None:
     return None
 
 
-def _finish(
-    warehouse: Warehouse, steps: TableStore, outcome: RunOutcome, version: str, failed: CheckResult | None
-) -> RunOutcome:
+def _finish(warehouse: Warehouse, outcome: RunOutcome, failed: CheckResult | None) -> RunOutcome:
     if failed is not None:
         outcome.status = "failed"
         outcome.failed_check = failed.name
@@ -381,7 +392,8 @@ def _finish(
             outcome.final_rows,
         )
     ]
-    steps.write("outcome", warehouse.spark.createDataFrame(row, OUTCOME_SCHEMA), version)
+    store = TableStore(warehouse.spark, f"{warehouse.root}/outcomes")
+    store.write(outcome.run_date.replace("-", ""), warehouse.spark.createDataFrame(row, OUTCOME_SCHEMA), "outcome")
     return outcome
 
 
@@ -428,9 +440,24 @@ def outcomes_frame(spark: SparkSession, outcomes: list[RunOutcome]) -> DataFrame
     return spark.createDataFrame(rows, OUTCOME_SCHEMA)
 
 
+def _landed_state(spark: SparkSession, tables_dir: str) -> str:
+    """Sizes and newest rows of the landed tables, read without their bodies; changes when something lands."""
+    tables_read = {
+        landed.demand_pages: ("page_id", "fetched_at"),
+        landed.weather_pages: ("page_id", "fetched_at"),
+        landed.model_forecasts: ("scored_at",),
+    }
+    states = [read(spark, tables_dir).agg(F.count("*"), *[F.max(c) for c in newest]).first() for read, newest in tables_read.items()]
+    return "|".join(str(tuple(state)) for state in states)
+
+
 def session_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse this Spark application keeps for ``tables_dir`` (replays are shared)."""
-    tag = hashlib.sha1(f"{spark.sparkContext.applicationId}|{tables_dir}".encode()).hexdigest()[:16]
+    """The warehouse this Spark application keeps for ``tables_dir`` as it is now.
+
+    Replays are shared until more lands; then a fresh replay begins.
+    """
+    state = f"{spark.sparkContext.applicationId}|{tables_dir}|{_landed_state(spark, tables_dir)}"
+    tag = hashlib.sha1(state.encode()).hexdigest()[:16]
     return Warehouse(spark, f"{shared_root(spark)}/gridcast/warehouse-{tag}")
 
 

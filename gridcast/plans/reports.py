@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.config import DEFAULT_RUN_DATE, DEMAND_COLUMNS, WEATHER_MEASURES
+from gridcast.config import DEFAULT_RUN_DATE, DEMAND_COLUMNS, WEATHER_COLUMNS, WEATHER_MEASURES
 from gridcast.functions.values import demand_to_gwh, series_unquote, timestamp_to_day
 from gridcast.operators import revisions
 from gridcast.operators.quality import duplicate_keys, key_text
@@ -40,7 +40,8 @@ def distinct_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_series_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct sub-regions per operator, from a mergeable theta sketch."""
     recs = _records(spark, tables_dir).where(F.col("parent").isNotNull() & F.col("subba").isNotNull())
-    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(subba, {SERIES_SKETCH_LG_ENTRIES}))")
+    # The sketch ignores empty texts, so each code gets a prefix.
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(concat('s', subba), {SERIES_SKETCH_LG_ENTRIES}))")
     return recs.groupBy("parent").agg(sketch.cast("double").alias("series_estimate"))
 
 
@@ -104,7 +105,7 @@ def weather_forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather forecasts scored against later archive values, per location and lead time."""
     pages = landed.weather_pages(spark, tables_dir)
     forecasts = feeds.weather_forecast_days(pages).select(
-        "run_date", "latitude", "longitude", "period", "avg_temperature", "windspeed_10m_max"
+        "run_date", "latitude", "longitude", "period", *WEATHER_COLUMNS
     ).distinct()
     archive = feeds.weather_history_days(pages).where(F.col("period").isNotNull())
 
@@ -370,7 +371,8 @@ FROM (
 
 WEATHER_FORECAST_ERROR_SQL = _WITH + """,
 fc AS (
-  SELECT DISTINCT run_date, latitude, longitude, period, avg_temperature, windspeed_10m_max
+  SELECT DISTINCT run_date, latitude, longitude, period, min_temperature, max_temperature, avg_temperature,
+    precipitation_sum, snowfall_sum, windspeed_10m_max
   FROM weather_days WHERE endpoint = 'forecast'
 ),
 arch AS (SELECT * FROM weather_days WHERE endpoint = 'archive' AND period IS NOT NULL),

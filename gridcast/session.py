@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate and stored tables, and a size-checked broadcast.
+"""Where jobs keep intermediate and stored tables.
 
 Stored tables, checkpoints and streaming state live under the shared folder that the cluster names
 in ``spark.checkpoint.dir``. Only a local session without that setting gets a fresh temporary folder.
@@ -10,10 +10,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gridcast.config import BROADCAST_ROW_LIMIT
-
 
 #: Folders made for local sessions that name none, by application.
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -42,17 +38,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = False) -> DataFrame:
-    """Broadcast ``df`` only after counting it; beyond ``limit`` rows leave the join to a shuffle.
-
-    Callers pass sides that are small by nature (one location's weather days, a handful of forecast
-    days, one row per series); the count makes that a checked fact instead of an assumption. With
-    ``materialize`` the side is checkpointed first, so an expensive side (a fitted model table) is
-    computed once for both the count and the join.
-    """
-    if materialize:
-        df = checkpointed(df)
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df

@@ -24,12 +24,20 @@ from gridcast.functions.values import day_from_text, demand_value, variant_kind
 _DOC = "_doc"
 
 
+#: Follows the body in the array that is parsed in its place.
+_END = "end-of-body"
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
-    """Pages with their body parsed once; non-200 pages are not parsed at all."""
-    return pages.withColumn(
-        _DOC,
-        F.when((F.col("status") == 200) & F.col("body").isNotNull(), F.try_parse_json("body")),
-    )
+    """Pages with their body parsed once; non-200 pages are not parsed at all.
+
+    The parser ignores what follows the first JSON value. So each body is parsed as the first element
+    of an array with an end mark as the second, and counts only if the mark is found there.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
+    pages = pages.withColumn("_framed", F.when((F.col("status") == 200) & F.col("body").isNotNull(), framed))
+    whole = F.try_variant_get("_framed", "$[1]", "string") == _END
+    return pages.withColumn(_DOC, F.when(whole, F.variant_get("_framed", "$[0]", "variant"))).drop("_framed")
 
 
 def _reason(envelope_ok: Column, length_ok: Column | None = None) -> Column:
@@ -230,18 +238,18 @@ def _weather_exploded(pages: DataFrame, outer: bool) -> DataFrame:
     if not outer:
         # Filtering on the exploded position (never on ``reason``) keeps the body parsed once.
         exploded = exploded.where(F.col("pos").isNotNull())
+
+    def measure(name: str) -> Column:
+        return F.nullif(F.col(f"day.{name}"), F.lit(float("nan")))  # sent as the text "NaN"
+
     return exploded.select(
         *keep,
         "pos",
         day_from_text(F.col("day.time")).alias("period"),
-        F.col("day.min_temperature").alias("min_temperature"),
-        F.col("day.max_temperature").alias("max_temperature"),
-        avg_temperature(F.col("day.max_temperature"), F.col("day.min_temperature")).alias(
-            "avg_temperature"
-        ),
-        F.col("day.precipitation_sum").alias("precipitation_sum"),
-        F.col("day.snowfall_sum").alias("snowfall_sum"),
-        F.col("day.windspeed_10m_max").alias("windspeed_10m_max"),
+        measure("min_temperature").alias("min_temperature"),
+        measure("max_temperature").alias("max_temperature"),
+        avg_temperature(measure("max_temperature"), measure("min_temperature")).alias("avg_temperature"),
+        *[measure(c).alias(c) for c in ("precipitation_sum", "snowfall_sum", "windspeed_10m_max")],
     )
 
 

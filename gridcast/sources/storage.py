@@ -9,6 +9,7 @@ a failed or interrupted write leaves the previous version readable.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,9 @@ def committed_folders(spark: SparkSession, base: str) -> list[str]:
 class TableStore:
     """Named tables under one root, each a sequence of committed version folders.
 
-    A version folder is ``<root>/<table>/<version>-<nonce>``; ``version`` is a sortable text chosen by
-    the caller (a run key), the nonce keeps a retried write from landing in a half-written folder.
+    A version folder is ``<root>/<table>/<version>-<number>-<nonce>``; ``version`` is a sortable text
+    chosen by the caller (a run key), ``number`` counts the table's writes, so that of two writes of one
+    version the later one is read, and the nonce keeps writers apart that start at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,7 +69,8 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, version: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name`` and return its folder."""
-        path = f"{self.table_path(name)}/{version}-{uuid.uuid4().hex[:8]}"
+        numbers = [int(folder.split("-")[-2]) for folder in self.versions(name)]
+        path = f"{self.table_path(name)}/{version}-{max(numbers, default=0) + 1:09d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -96,9 +99,10 @@ class MergedTable:
 
     Writes append deltas (one folder per batch, already reduced to one row per key), so a batch
     costs in proportion to its own size, never to the whole table. Reading merges the newest base
-    with the deltas written after it in one partial aggregation. ``compact`` folds the deltas into
-    a new base. Because the merge is commutative, associative and idempotent, batches may arrive in
-    any order, and a batch written twice changes nothing.
+    with the deltas that it doesn't hold yet in one partial aggregation. ``compact`` folds those deltas
+    into a new base, which comes with a list of all deltas that it holds. Because the merge is
+    commutative, associative and idempotent, batches may arrive in any order and at any time, and a
+    batch written twice changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], rank: str = "_rank", compact_every: int = 8):
@@ -109,53 +113,49 @@ class MergedTable:
         self.compact_every = compact_every
         self._store = TableStore(spark, self.root)
 
-    @staticmethod
-    def _version(folder: str) -> str:
-        return folder.split("-")[0]
+    def batches(self) -> set[str]:
+        """Names of all batches that were ever added."""
+        return {delta.split("-")[0] for delta in self._store.versions("deltas")}
 
-    def _base(self) -> str | None:
-        return self._store.latest_version("base")
+    def _folded(self, base: str | None) -> list[str]:
+        if base is None:
+            return []
+        (listed,) = [v for v in self._store.versions("folded") if v.split("-")[0] == base.split("-")[0]]
+        return [row["delta"] for row in self._store.read_version("folded", listed).toLocalIterator()]
 
-    def _pending_deltas(self) -> list[str]:
-        base = self._base()
-        covered = self._version(base) if base else ""
-        return [d for d in self._store.versions("deltas") if self._version(d) > covered]
-
-    def has_version(self, version: str) -> bool:
-        base = self._base()
-        if base and self._version(base) >= version:
-            return True
-        return any(self._version(d) == version for d in self._store.versions("deltas"))
+    def _parts(self) -> tuple[str | None, list[str], list[str]]:
+        """The newest base, the deltas that it holds, and those that it doesn't."""
+        base = self._store.latest_version("base")
+        folded = self._folded(base)
+        return base, folded, sorted(set(self._store.versions("deltas")) - set(folded))
 
     def _reduce(self, df: DataFrame) -> DataFrame:
         return df.groupBy(*self.keys).agg(F.max(self.rank).alias(self.rank))
 
-    def append(self, df: DataFrame, version: str) -> None:
-        """Add one batch (``keys`` and the ``rank`` struct) unless that version is already in."""
-        if self.has_version(version):
-            return
-        self._store.write("deltas", self._reduce(df.select(*self.keys, self.rank)), version)
-        if len(self._pending_deltas()) >= self.compact_every:
+    def append(self, df: DataFrame, batch: str) -> None:
+        """Add one batch: ``keys`` and the ``rank`` struct. ``batch`` names it, without hyphens."""
+        self._store.write("deltas", self._reduce(df.select(*self.keys, self.rank)), batch)
+        if len(self._parts()[2]) >= self.compact_every:
             self.compact()
 
+    def _merged(self, base: str | None, pending: list[str]) -> DataFrame | None:
+        parts = [self._store.read_version("base", base)] if base else []
+        parts += [self._store.read_version("deltas", d) for d in pending]
+        if len(parts) < 2:
+            return parts[0] if parts else None
+        return self._reduce(reduce(DataFrame.unionByName, parts))
+
     def read(self) -> DataFrame | None:
-        parts = []
-        base = self._base()
-        if base:
-            parts.append(self._store.read_version("base", base))
-        parts += [self._store.read_version("deltas", d) for d in self._pending_deltas()]
-        if not parts:
-            return None
-        if len(parts) == 1:
-            return parts[0]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return self._reduce(union)
+        base, _, pending = self._parts()
+        return self._merged(base, pending)
 
     def compact(self) -> None:
-        """Fold the pending deltas into a new base named after the newest of them."""
-        pending = self._pending_deltas()
+        """Fold the pending deltas into a new base; the list of its deltas is written before it."""
+        base, folded, pending = self._parts()
         if not pending:
             return
-        self._store.write("base", self.read(), self._version(pending[-1]))
+        number = int(base.split("x")[0]) + 1 if base else 1
+        name = f"{number:09d}x{uuid.uuid4().hex[:8]}"
+        deltas = self.spark.createDataFrame([(d,) for d in [*folded, *pending]], "delta string")
+        self._store.write("folded", deltas.coalesce(1), name)
+        self._store.write("base", self._merged(base, pending), name)

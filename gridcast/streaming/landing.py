@@ -73,7 +73,7 @@ def demand_stream_ingest(spark: SparkSession, tables_dir: str, workspace: str) -
 
 
 def _batch_merger(table: MergedTable, candidates):
-    """A foreachBatch function appending each batch's per-key winners to ``table`` once per batch."""
+    """A foreachBatch function appending each batch's per-key winners to ``table``; a repeat does no harm."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.append(candidates(batch), f"{batch_id:012d}")
@@ -124,16 +124,14 @@ def _latest_rank() -> F.Column:
 def weather_forecast_stream_latest(spark: SparkSession, tables_dir: str, workspace: str) -> MergedTable:
     """Keep the latest issued forecast per location and day from the landed weather stream.
 
-    A streaming aggregation keeps, in checkpointed state, the best (latest landed) row per key and
-    emits only keys that changed in a batch; those are merged into the stored table.
+    Each micro-batch adds its own latest row per key to the stored table; the stream keeps no state.
     """
     pages = landed_stream(spark, tables_dir, "weather_pages")
     days = feeds.weather_forecast_days(pages).where(F.col("period").isNotNull())
-    latest = days.groupBy("latitude", "longitude", "period").agg(F.max(_latest_rank()).alias("_latest"))
     table = MergedTable(spark, f"{workspace}/latest_forecast", WEATHER_KEY, rank="_latest")
     query = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_batch_merger(table, lambda batch: batch))
+        days.withColumn("_latest", _latest_rank())
+        .writeStream.foreachBatch(_batch_merger(table, lambda batch: batch))
         .option("checkpointLocation", f"{workspace}/_checkpoints/latest_forecast")
         .trigger(availableNow=True)
         .start()

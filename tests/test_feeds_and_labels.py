@@ -17,6 +17,7 @@ from landing import (
 
 from gridcast.functions import labels
 from gridcast.plans import feeds, tables
+from gridcast.sources import feeds as feed_sources
 
 
 def test_labels_at_their_thresholds(spark):
@@ -226,10 +227,26 @@ def test_variant_decoding_keeps_the_scan_pushdown(spark, medium_dir):
     assert "BatchEvalPython" not in plan
 
 
-def test_history_join_broadcasts_the_checked_weather_side(spark, medium_dir):
+def test_history_join_broadcasts_the_weather_side_at_run_time(spark, medium_dir):
     df = tables.history_build(spark, medium_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    df.collect()
+    assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_text_after_the_json_rejects_a_page(spark, scratch):
+    # Made-up bodies: one value is valid JSON, anything after it is not.
+    good = demand_body([record()])
+    bodies = [good, f" {good} \n", f"{good} <html>error</html>", good + good, good + "]", good + ", 1", good[:-1], "", "1"]
+    folder = write_landed(spark, f"{scratch}/l", demand=[demand_page(i, b) for i, b in enumerate(bodies)])
+    found = {r.page_id: r.reason for r in feed_sources.demand_page_reasons(spark.read.parquet(f"{folder}/demand_pages.parquet")).collect()}
+    assert found == {0: None, 1: None, **dict.fromkeys(range(2, 8), "parse"), 8: "envelope"}
+
+
+def test_nan_text_in_weather_is_null(spark, scratch):
+    body = weather_body(["2024-11-20"], ["NaN"], [1.0])
+    folder = write_landed(spark, f"{scratch}/l", weather=[weather_page(1, body)])
+    (row,) = feed_sources.weather_days(spark.read.parquet(f"{folder}/weather_pages.parquet")).collect()
+    assert (row.max_temperature, row.min_temperature, row.avg_temperature) == (None, 1.0, None)
 
 
 def test_a_non_object_element_is_kept_and_quarantined(spark, scratch):

@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.config import WEATHER_COLUMNS
@@ -123,14 +124,25 @@ def test_zero_variance_feature_and_partitioning_do_not_matter(spark):
 
 
 def test_fold_models_ignore_rows_after_their_origin(spark):
+    # With a model that saw the changed week, its own forecasts of that week would follow the change.
     rows = _series("R", 300, lambda t, we, rng: 30 + t + rng.gauss(0, 1), seed=9)
-    changed = [r if i < 290 else (*r[:2], r[2] + 1000.0, *r[3:]) for i, r in enumerate(rows)]
-    a = forecast.evaluate(spark.createDataFrame(rows, SCHEMA), ["subba"]).first()
-    b = forecast.evaluate(spark.createDataFrame(changed, SCHEMA), ["subba"]).first()
-    # Only the newest fold's held-out rows changed; the models of all folds are the same, so the
-    # errors move only through those rows.
-    assert a.folds == b.folds == 3
-    assert b.mae > a.mae
+    changed = [r if i < 293 else (*r[:2], r[2] + 1000.0, *r[3:]) for i, r in enumerate(rows)]
+    a = forecast.evaluate(spark.createDataFrame(rows, SCHEMA), ["subba"], folds=1).first()
+    b = forecast.evaluate(spark.createDataFrame(changed, SCHEMA), ["subba"], folds=1).first()
+    assert a.folds == b.folds == 1 and a.n_points == b.n_points == 7
+    assert b.mae == pytest.approx(1000, abs=2 * a.mae + 1e-6)
+
+
+@pytest.mark.parametrize("wobble", [0.0, 1.0])
+def test_constant_training_weather_tells_nothing(spark, wobble):
+    rows = [(*r[:2], 50.0 + wobble * (i % 3 - 1), *[v if v is None else 11.3 + k for k, v in enumerate(r[3:])]) for i, r in enumerate(_series("R", 60, lambda t, we, rng: 50, seed=1))]
+    rows = [(None if i % 2 else "R", *r[1:]) for i, r in enumerate(rows)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    models = forecast.fit(table, ["subba"])
+    grid = table.select("subba", F.date_add(F.col("date").cast("date"), 60).alias("period"), *[(F.lit(-20.0) + i).alias(c) for i, c in enumerate(WEATHER_COLUMNS)])
+    found = forecast.predict(models, grid, ["subba"]).collect()
+    assert len(found) == 60 and {r.subba for r in found} == {None, "R"}
+    assert all(r.forecast == pytest.approx(50, abs=1e-6 + 5 * wobble) for r in found)
 
 
 def test_baseline_matches_its_definition(spark):

@@ -8,6 +8,7 @@ import os
 from landing import demand_body, demand_page, forecast_row, record, weather_body, weather_page, write_landed
 from pyspark.sql import functions as F
 
+from gridcast.operators import revisions
 from gridcast.operators import tables as table_ops
 from gridcast.operators.ordering import number_rows
 from gridcast.plans import feeds, history, refresh, reports, streams, tables
@@ -59,9 +60,24 @@ def test_a_failed_run_keeps_the_previous_raw_tables(spark, scratch):
     outcomes = refresh.backfill(spark, folder, wh)
     assert [(o.status, o.failed_check) for o in outcomes] == [("ok", None), ("failed", "weather history key")]
     assert len(wh.tables.versions("weather_history")) == 1
-    assert wh.tables.latest_version("weather_history").startswith("20241125-")
+    assert wh.tables.latest_version("weather_history").startswith("20241125")
     assert wh.tables.read("final").count() == 2
 
+    # The feed is repaired. Only a caller who asks for it gets the failed run repeated.
+    repaired = write_landed(
+        spark,
+        f"{scratch}/repaired",
+        demand=[demand_page(1, demand_body(recs), run_date=day1), demand_page(2, demand_body(recs), run_date=day2)],
+        weather=[weather_page(7, good, run_date=day2), weather_page(8, fc, endpoint="forecast", run_date=day2)],
+    )
+    assert refresh.refresh_run(spark, repaired, str(day2), wh).status == "failed"
+    assert refresh.refresh_run(spark, repaired, str(day2), wh, repeat_failed=True).status == "ok"
+    assert wh.outcome(str(day2)).history_rows == 1
+    assert wh.tables.latest_version("weather_history").startswith("20241126")
+    before = wh.tables.versions("final")
+    assert refresh.refresh_run(spark, repaired, str(day2), wh, repeat_failed=True).status == "ok"
+    assert wh.tables.versions("final") == before
+
 
 def test_daily_refresh_returns_the_final_rows(spark, odd_dir):
     got = refresh.daily_refresh(spark, odd_dir)
@@ -136,6 +152,42 @@ def test_merged_table_is_order_free_idempotent_and_compacts(spark, scratch):
         assert table._store.versions("base")
 
 
+def test_late_batches_enter_the_merged_table_after_a_compaction(spark, scratch):
+    from gridcast.sources.storage import MergedTable
+
+    table = MergedTable(spark, f"{scratch}/late", ["k"], compact_every=2)
+    for name, key in [("002", "a"), ("003", "b"), ("001", "c"), ("002", "d"), ("000", "e")]:
+        table.append(spark.createDataFrame([(key, (1, key))], "k string, _rank struct<r:int,v:string>"), name)
+    assert sorted(r.k for r in table.read().collect()) == ["a", "b", "c", "d", "e"]
+    assert len(table._store.versions("base")) == 2
+
+
+def test_runs_and_pages_that_land_later_enter_the_current_demand(spark, scratch):
+    day1, day2 = datetime.date(2024, 11, 25), datetime.date(2024, 11, 26)
+    pages = [
+        demand_page(1, demand_body([record(period="2024-11-20", subba="A", value=1)]), run_date=day1),
+        demand_page(2, demand_body([record(period="2024-11-20", subba="A", value=2)]), run_date=day2),
+        demand_page(3, demand_body([record(period="2024-11-20", subba="B", value=3)]), run_date=day1),
+    ]
+    seen = []
+    for n in (1, 2, 3, 3):
+        folder = write_landed(spark, f"{scratch}/landed{len(seen)}", demand=pages[:n])
+        current = revisions.current_view(history.upsert_runs(spark, folder, f"{scratch}/current"))
+        seen.append(sorted((r.subba, r.value) for r in current.collect()))
+    assert seen == [[("A", 1.0)], [("A", 2.0)], [("A", 2.0), ("B", 3.0)], [("A", 2.0), ("B", 3.0)]]
+
+
+def test_replays_follow_what_has_landed(spark, scratch):
+    day = datetime.date(2024, 11, 25)
+    one = demand_page(1, demand_body([record(period="2024-11-20", subba="A")]), run_date=day)
+    two = demand_page(2, demand_body([record(period="2024-11-20", subba="B")]), run_date=day)
+    folder = write_landed(spark, f"{scratch}/landed", demand=[one])
+    first = refresh.session_warehouse(spark, folder).root
+    assert refresh.session_warehouse(spark, folder).root == first
+    spark.createDataFrame([two], spark.read.parquet(f"{folder}/demand_pages.parquet").schema).write.mode("append").parquet(f"{folder}/demand_pages.parquet")
+    assert refresh.session_warehouse(spark, folder).root != first
+
+
 def test_a_run_landed_after_the_backfill_decodes_its_own_pages(spark, scratch):
     # Made-up landing: the backfill sees one run; a second run lands afterwards.
     day1, day2 = datetime.date(2024, 11, 25), datetime.date(2024, 11, 26)
