@@ -157,15 +157,21 @@ def _all_operator_history(inputs: RunInputs) -> DataFrame:
     )
 
 
-def forecast_all_operators(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Train and predict one model per sub-region and time zone of every operator."""
+def operator_models(spark: SparkSession, tables_dir: str, run_date: str) -> tuple[DataFrame, DataFrame]:
+    """One model per sub-region and time zone of every operator, and the coming days' weather for each."""
     inputs = RunInputs(spark, tables_dir, run_date)
     keys = ["run_date", "subba", "timezone"]
     models = checkpointed(forecast.fit(checkpointed(_all_operator_history(inputs)), keys))
     trained = models.where(F.col("status") == "trained").select(*keys)
     # Every trained series meets every forecast day of its run: an equi-join on the run.
     days = inputs.weather_forecast.select("run_date", "period", *WEATHER_COLUMNS)
-    grid = trained.join(days, "run_date", "inner")
+    return models, trained.join(days, "run_date", "inner")
+
+
+def forecast_all_operators(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Train and predict one model per sub-region and time zone of every operator."""
+    keys = ["run_date", "subba", "timezone"]
+    models, grid = operator_models(spark, tables_dir, run_date)
     scored = forecast.predict(models, grid, keys, day="period")
     per_day = scored.groupBy(*keys, "period").agg(
         F.avg("forecast").alias("forecast"),

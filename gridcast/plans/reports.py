@@ -237,7 +237,7 @@ def weather_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The service's forecasts scored against later actuals
 
 
-def _service_pairs(spark: SparkSession, tables_dir: str, actuals_run: str) -> DataFrame:
+def service_pairs(spark: SparkSession, tables_dir: str, actuals_run: str) -> DataFrame:
     forecasts = landed.model_forecasts(spark, tables_dir).distinct()
     recs = RunInputs(spark, tables_dir, actuals_run).demand_records
     actual = revisions.winning_demand(recs, per_run=True).where(F.col("value").isNotNull())
@@ -248,7 +248,7 @@ def _service_pairs(spark: SparkSession, tables_dir: str, actuals_run: str) -> Da
 
 def forecast_accuracy_backtest(spark: SparkSession, tables_dir: str, actuals_run: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The service's past predictions against the actuals that arrived later, per model, zone, lead."""
-    pairs = _service_pairs(spark, tables_dir, actuals_run)
+    pairs = service_pairs(spark, tables_dir, actuals_run)
     err = F.col("actual") - F.col("forecast")
     bounded = F.col("lower_bound").isNotNull() & F.col("upper_bound").isNotNull()
     inside = (F.col("lower_bound") <= F.col("actual")) & (F.col("actual") <= F.col("upper_bound"))
@@ -265,7 +265,7 @@ def forecast_accuracy_backtest(spark: SparkSession, tables_dir: str, actuals_run
 
 def interval_coverage(spark: SparkSession, tables_dir: str, actuals_run: str = DEFAULT_RUN_DATE) -> DataFrame:
     """How often the service's 95% intervals held the actual demand, per sub-region and time zone."""
-    pairs = _service_pairs(spark, tables_dir, actuals_run).where(
+    pairs = service_pairs(spark, tables_dir, actuals_run).where(
         F.col("lower_bound").isNotNull() & F.col("upper_bound").isNotNull()
     )
     inside = (F.col("lower_bound") <= F.col("actual")) & (F.col("actual") <= F.col("upper_bound"))

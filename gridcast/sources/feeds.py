@@ -72,15 +72,18 @@ def demand_elements(pages: DataFrame) -> DataFrame:
     """One row per element of ``response.data`` of every page, plus one row per page with none.
 
     Columns: the page's ``page_id``, ``run_date``, ``fetched_at`` and request columns, ``reason``
-    (NULL for a valid page), ``pos`` (element position, NULL on a page's placeholder row) and
-    ``record`` (the element as VARIANT).
+    (NULL for a valid page), ``total`` (the length that the feed declares for the whole answer, a number
+    or digits), ``pos`` (element position, NULL on a page's placeholder row) and ``record`` (the element
+    as VARIANT).
     """
     data = F.try_variant_get(F.col(_DOC), "$.response.data", "array<variant>")
+    declared = F.try_variant_get(F.col(_DOC), "$.response.total", "string")
     parsed = _parsed(pages).withColumn("_data", data)
     keep = [c for c in pages.columns if c != "body"]
     return parsed.select(
         *keep,
         _reason(F.col("_data").isNotNull()).alias("reason"),
+        F.when(declared.rlike(r"^[0-9]+\z"), declared.try_cast("bigint")).alias("total"),
         F.posexplode_outer("_data").alias("pos", "record"),
     )
 

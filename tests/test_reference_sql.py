@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import differences, duckdb_over, spark_rows, sql_rows
 
-from gridcast.plans import feeds, forecasting, history, refresh, reports, streams, tables
+from gridcast.plans import feeds, forecasting, history, loading, outlook, refresh, reports, streams, tables
 
 PAIRS = {
     "demand_feed_decode": (feeds.demand_feed_decode, feeds.DEMAND_FEED_DECODE_SQL),
@@ -91,6 +91,11 @@ PAIRS = {
     "weather_normalize": (tables.weather_normalize, tables.WEATHER_NORMALIZE_SQL),
     "demand_load": (tables.demand_load, tables.DEMAND_INGEST_SQL),
     "weather_load": (tables.weather_load, tables.WEATHER_HISTORY_INGEST_SQL),
+    "raw_load_report": (loading.raw_load_report, loading.RAW_LOAD_REPORT_SQL),
+    "demand_paging_check": (loading.demand_paging_check, loading.DEMAND_PAGING_CHECK_SQL),
+    "demand_series_repair": (outlook.demand_series_repair, outlook.DEMAND_SERIES_REPAIR_SQL),
+    "weather_normalized_demand": (outlook.weather_normalized_demand, outlook.WEATHER_NORMALIZED_DEMAND_SQL),
+    "operator_peak_outlook": (outlook.operator_peak_outlook, outlook.OPERATOR_PEAK_OUTLOOK_SQL),
     "materialize_table": (tables.materialize_table, tables.FINAL_BUILD_SQL),
 }
 
