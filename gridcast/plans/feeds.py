@@ -6,7 +6,7 @@ All of them read every run. Decoding and validation are map-only; the reports ag
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import (
@@ -102,27 +102,19 @@ def rejected_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed demand or weather response that must be rejected, with the first reason."""
     pages = rejected_pages(spark, tables_dir)
-    return pages.where(F.col("reason").isNotNull()).select("source", "page_id", "run_date", "reason")
+    # A filter on the exploded reason isn't moved below the parsing, so each body is parsed once.
+    reason = F.explode_outer(F.array("reason")).alias("reason")
+    return pages.select("source", "page_id", "run_date", reason).where(F.col("reason").isNotNull())
 
 
 def page_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected pages per feed, run and reason, and how many a later valid retry recovered."""
-    pages = rejected_pages(spark, tables_dir)
-    bad = pages.where(F.col("reason").isNotNull())
-    good = pages.where(F.col("reason").isNull()).select(
-        "source", "run_date", "request", F.col("fetched_at").alias("_good_at")
-    )
-    cond = (
-        (bad["source"] == good["source"])
-        & (bad["run_date"] == good["run_date"])
-        & (bad["request"] == good["request"])
-        & (good["_good_at"] > bad["fetched_at"])
-    )
-    recovered = bad.join(good, cond, "left_semi").select("source", "page_id").withColumn("_rec", F.lit(1))
-    flagged = bad.join(recovered, ["source", "page_id"], "left")
-    return flagged.groupBy("source", "run_date", "reason").agg(
+    request = Window.partitionBy("source", "run_date", "request")
+    valid_at = F.max(F.when(F.col("reason").isNull(), F.col("fetched_at"))).over(request)
+    pages = rejected_pages(spark, tables_dir).withColumn("_valid_at", valid_at).where(F.col("reason").isNotNull())
+    return pages.groupBy("source", "run_date", "reason").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.count("_rec").alias("recovered"),
+        F.count_if(F.col("_valid_at") > F.col("fetched_at")).alias("recovered"),
     )
 
 

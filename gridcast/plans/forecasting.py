@@ -84,7 +84,7 @@ def forecast_predict(spark: SparkSession, tables_dir: str, run_date: str = DEFAU
     read back.
     """
     store = TableStore(spark, new_workspace(spark, "forecast"))
-    preds = _predictions(RunInputs(spark, tables_dir, run_date)).select(*tables.FORECAST_COLUMNS)
+    preds = _predictions(RunInputs(spark, tables_dir, run_date).stored()).select(*tables.FORECAST_COLUMNS)
     store.write("forecast", preds, run_date.replace("-", ""))
     return store.read("forecast")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridcast.config import HISTORY_START, LATITUDE, LONGITUDE, PARENT, SERVICE_MODEL_NAME, TIMEZONE
 from gridcast.operators import ingest, tables
+from gridcast.session import checkpointed
 from gridcast.sources import feeds, landed
 
 
@@ -45,6 +46,12 @@ class RunInputs:
             return df
         return df.where(F.col("run_date") == F.to_date(F.lit(self.run_date)))
 
+    def stored(self) -> RunInputs:
+        """Store the raw tables, so that everything built on them decodes each feed once."""
+        for name in ("raw_demand", "weather_history", "weather_forecast"):
+            self.__dict__[name] = checkpointed(getattr(self, name))
+        return self
+
     # -- landed ---------------------------------------------------------------------------------
 
     @cached_property

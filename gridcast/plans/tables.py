@@ -143,7 +143,7 @@ def timeline_build(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT
 
 def final_build(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The timeline of one run with its four report labels."""
-    return RunInputs(spark, tables_dir, run_date).final.select(*tables.FINAL_COLUMNS)
+    return RunInputs(spark, tables_dir, run_date).stored().final.select(*tables.FINAL_COLUMNS)
 
 
 def timeline_sorted(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

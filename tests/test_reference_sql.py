@@ -103,8 +103,10 @@ PAIRS = {
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     job, sql = PAIRS[name]
-    diff = differences(spark_rows(job(spark, odd_dir)), sql_rows(duckdb_over(odd_dir), sql))
+    found = job(spark, odd_dir)
+    diff = differences(spark_rows(found), sql_rows(duckdb_over(odd_dir), sql))
     assert not diff, "\n".join(diff)
+    assert "BatchEvalPython" not in found._jdf.queryExecution().executedPlan().toString()  # no Python row by row
 
 
 @pytest.mark.parametrize(
@@ -115,10 +117,3 @@ def test_matches_reference_on_small_scale(spark, small_dir, name):
     job, sql = PAIRS[name]
     diff = differences(spark_rows(job(spark, small_dir)), sql_rows(duckdb_over(small_dir), sql))
     assert not diff, "\n".join(diff)
-
-
-@pytest.mark.parametrize("name", sorted(PAIRS))
-def test_no_row_at_a_time_python_in_the_plan(spark, odd_dir, name):
-    job, _ = PAIRS[name]
-    plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan
