@@ -1,9 +1,9 @@
 """Passages that documents share, removed from all but the first: content-defined chunks of lines.
 
 Only lines that stand in more than one document can be part of a shared passage. Runs of such lines are
-cut into chunks where the hash of two neighbouring lines says so, or where no other document has the
-two together; both depend on the lines alone, so text inserted before a passage doesn't shift its
-chunks. Lines are compared byte by byte before their hashes stand for them, and chunks are compared
+cut into chunks where the hash of two neighbouring lines says so, where no other document has the two
+together, and around long lines. All this depends on the lines alone, so text inserted before a passage
+doesn't shift its chunks. Lines are compared byte by byte before their hashes stand for them, and chunks are compared
 line by line. Everything is DataFrame operations.
 """
 
@@ -16,6 +16,8 @@ from gridcast.session import checkpointed
 
 #: One in so many neighbouring lines is cut apart by its hash, which keeps chunks short.
 CUT_ONE_IN = 4
+#: A line of so many words is a chunk by itself.
+LONG_LINE = 12
 
 _LAST_ID = (1 << 63) - 1
 
@@ -59,12 +61,13 @@ def _shared_lines(rows: DataFrame) -> DataFrame:
 def _chunks(rows: DataFrame) -> DataFrame:
     """Chunks of neighbouring lines: ``doc``, ``key``, ``first`` and ``last`` line, ``words``, ``lines`` (hashes)."""
     order = Window.partitionBy("doc", "key").orderBy("pos")
-    rows = rows.withColumn("before", F.lag(F.struct("pos", "hash")).over(order))
+    rows = rows.withColumn("before", F.lag(F.struct("pos", "hash", "words")).over(order))
     rows = rows.where("before is null or before.pos < pos")  # a repeated row has each line twice
-    rows = checkpointed(rows.select("doc", "key", "pos", "hash", "words", F.expr("if(before.pos = pos - 1, before.hash, null)").alias("before")))
+    long_line = (F.greatest("words", "before.words") >= LONG_LINE).alias("long")
+    rows = checkpointed(rows.select("doc", "key", "pos", "hash", "words", long_line, F.expr("if(before.pos = pos - 1, before.hash, null)").alias("before")))
     together = _shared(rows.where("before is not null"), "before", "hash").select("before", "hash", F.lit(True).alias("together"))
     rows = rows.join(together, ["before", "hash"], "left")
-    cut = F.col("together").isNull() | (F.pmod(F.xxhash64("before", "hash"), F.lit(CUT_ONE_IN)) == 0)
+    cut = F.col("together").isNull() | F.col("long") | (F.pmod(F.xxhash64("before", "hash"), F.lit(CUT_ONE_IN)) == 0)
     rows = rows.withColumn("chunk", F.sum(cut.cast("int")).over(order))
     lines = F.sort_array(F.collect_list(F.struct("pos", "hash")))
     grouped = rows.groupBy("doc", "key", "chunk").agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.sum("words").alias("words"), lines.alias("lines"))
