@@ -432,12 +432,17 @@ def backfill(
     return outcomes
 
 
-def outcomes_frame(spark: SparkSession, outcomes: list[RunOutcome]) -> DataFrame:
+def outcomes_frame(spark: SparkSession, outcomes: list[RunOutcome], attempts: list[int] | None = None) -> DataFrame:
+    """One row per outcome, with its number if ``attempts`` are given."""
     rows = [
         (_to_date(o.run_date), o.status, o.failed_check, o.history_rows, o.future_rows, o.final_rows)
         for o in outcomes
     ]
-    return spark.createDataFrame(rows, OUTCOME_SCHEMA)
+    if attempts is None:
+        return spark.createDataFrame(rows, OUTCOME_SCHEMA)
+    run, *fields = OUTCOME_SCHEMA
+    schema = T.StructType([run, T.StructField("attempt", T.IntegerType()), *fields])
+    return spark.createDataFrame([(row[0], n, *row[1:]) for n, row in zip(attempts, rows)], schema)
 
 
 def _landed_state(spark: SparkSession, tables_dir: str) -> str:
