@@ -40,14 +40,15 @@ def rake(weights: np.ndarray, targets: list[np.ndarray], passes: int = 500, tole
     return factors
 
 
-def with_probabilities(docs: DataFrame, margins: dict[str, Column], targets: dict[str, dict[str, float] | float], weight: Column) -> DataFrame:
+def with_probabilities(docs: DataFrame, margins: dict[str, Column], targets: dict[str, dict[str, float] | float], weight: Column, most: float = 4.0) -> DataFrame:
     """Add ``probability``, with which a document must be drawn for the targets to hold, from 0 to 1.
 
     ``margins`` names the columns to balance, and ``targets`` says how: shares by value, where
     all values without a share of their own (null too) are one group, ``REST``, with what is left over; or
     for a column with few values, a power to which their present shares are raised. So the table of
     combinations is bounded by the targets, whatever the data holds. Documents of no weight count in
-    no margin and keep the factor of their combination. The highest factor has probability 1.
+    no margin and keep the factor of their combination. The highest factor, ``most`` or less, has
+    probability 1, so at least 1 / ``most`` of all weight is drawn.
     """
     names = list(margins)
     listed = {n: None if isinstance(targets[n], (int, float)) else sorted(set(targets[n]) - {REST}) for n in names}
@@ -67,7 +68,7 @@ def with_probabilities(docs: DataFrame, margins: dict[str, Column], targets: dic
         else:
             rest = max(0.0, 1 - sum(share for value, share in targets[name].items() if value != REST))
             wanted.append(np.array([targets[name].get(value, rest) for value in axis]))
-    factors = rake(table, wanted) if cells else table
+    factors = rake(table, wanted, most=most) if cells else table
     highest = max((factors[at] for at in np.ndindex(factors.shape) if table[at] > 0), default=1.0) if cells else 1.0
     chances = [(*(str(v) for v in combination), float(min(1, factors[at] / highest))) for at, combination in zip(np.ndindex(factors.shape), product(*axes))]
     found = docs.sparkSession.createDataFrame(chances, ", ".join(f"{k} string" for k in keys) + ", probability double")
