@@ -16,7 +16,7 @@ from landing import (
 )
 
 from gridcast.functions import labels
-from gridcast.plans import feeds, tables
+from gridcast.plans import feeds, reports, tables
 from gridcast.sources import feeds as feed_sources
 
 
@@ -272,3 +272,34 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert outs[0] == outs[1] == outs[2]
+
+
+def test_forecasts_that_differ_in_any_measure_are_separate_pairs(spark, scratch):
+    # Made-up weather: two forecasts of one day differ only in rain, a third repeats the first.
+    day = ["2024-11-27"]
+    bodies = [weather_body(day, [10.0], [0.0], precip=[p]) for p in (0.0, 1.0, 0.0)]
+    pages = [weather_page(i, b, endpoint="forecast") for i, b in enumerate(bodies)]
+    pages.append(weather_page(9, weather_body(day, [14.0], [0.0], wind=[8.0]), run_date=datetime.date(2024, 11, 28)))
+    folder = write_landed(spark, f"{scratch}/l", weather=pages)
+    (row,) = reports.weather_forecast_error(spark, folder).collect()
+    assert (row.lead_days, row.temp_pairs, row.temp_mae, row.wind_pairs, row.wind_mae) == (1, 2, 2.0, 2, 3.0)
+
+
+def test_small_series_counts_are_exact(spark, scratch):
+    records = [record(subba=s) for s in ("", "A", "B", "A")] + [record(subba="A", parent="X"), record(subba=None, parent="Y")]
+    folder = write_landed(spark, f"{scratch}/l", demand=[demand_page(1, demand_body(records))])
+    assert {r.parent: r.series_estimate for r in reports.approx_series_count(spark, folder).collect()} == {"CISO": 3.0, "X": 1.0}
+
+
+def test_completeness_and_lifecycle_of_a_series_with_gaps(spark, scratch):
+    records = [record(period=f"2024-11-{d:02}", subba="A", value=v) for d, v in ((20, 5), (21, None), (24, 7))]
+    folder = write_landed(spark, f"{scratch}/l", demand=[demand_page(1, demand_body(records))])
+    (row,) = reports.demand_completeness(spark, folder).collect()
+    assert (str(row.first_day), str(row.last_day), row.days, row.null_days) == ("2024-11-20", "2024-11-24", 3, 1)
+
+
+def test_key_and_null_checks_count_failures(spark, scratch):
+    records = [record(period="2024-11-20", subba="A", value=v) for v in (1, 2)] + [record(period="2024-11-20", subba="B")]
+    folder = write_landed(spark, f"{scratch}/l", demand=[demand_page(1, demand_body(records))])
+    assert all(r.passed and r.failures == 0 for r in reports.not_null_check(spark, folder).collect())
+    assert sorted((r.table_name, r.rows) for r in reports.primary_key_check(spark, folder).collect()) == [("history", 2), ("raw_demand", 2)]
