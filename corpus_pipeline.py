@@ -9,7 +9,6 @@ tables; each says what it does with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.llm import jobs
 from gridcast.session import new_workspace

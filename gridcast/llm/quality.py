@@ -47,12 +47,13 @@ def _encoded(chars: np.ndarray) -> np.ndarray:
     pairs = np.bincount(passage[1:] * _KINDS**2 + kind[:-1] * _KINDS + kind[1:], minlength=n * _KINDS**2).reshape(n, -1)
     size = np.bincount(passage, minlength=n)[:, None]
     space = (kind == 3) | (kind == 4) | (kind == 5)
-    starts = np.flatnonzero(~space & np.r_[True, space[:-1]])
+    begins = ~space & np.r_[True, space[:-1]]
+    starts = np.flatnonzero(begins)
     if not len(starts):
         return np.c_[pairs / size, np.zeros((n, 3))].astype(np.float32)
     stops = np.r_[np.flatnonzero(space & np.r_[False, ~space[:-1]]), len(chars)][: len(starts)]
     lengths, owner = stops - starts, passage[starts]
-    offsets = np.arange(len(chars)) - np.repeat(starts, np.diff(np.r_[starts, len(chars)])) if starts[0] == 0 else np.r_[np.zeros(starts[0], np.int64), np.arange(starts[0], len(chars)) - np.repeat(starts, np.diff(np.r_[starts, len(chars)]))]
+    offsets = np.arange(len(chars)) - starts[np.maximum(np.cumsum(begins) - 1, 0)]
     word = np.add.reduceat(np.where(space, 0, (chars | 32).astype(np.int64) * (offsets * 7919 % 65521 + 1)), starts)
     again = np.r_[False, word[1:] == word[:-1]]
     key = np.sort(owner << 40 | word & (1 << 40) - 1)
@@ -107,7 +108,18 @@ class PassageAttention:
         return np.concatenate(scores) if scores else np.empty(0)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", per_class: int = 6000, id_col: str = "doc_id", text_col: str = "text", steps: int = 1000, batch: int = 64, rate: float = 0.003, decay: float = 1e-4) -> PassageAttention:
+def fit(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str = "quality",
+    per_class: int = 6000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    steps: int = 1000,
+    batch: int = 64,
+    rate: float = 0.003,
+    decay: float = 1e-4,
+) -> PassageAttention:
     """Fit on whole texts of at most about ``per_class`` documents of each label, both labels weighing alike.
 
     Without documents of both labels, every score is near 1 for label 1, near 0 for label 0, and a

@@ -61,7 +61,16 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_class: int = 6000, id_col: str = "doc_id", text_col: str = "text", size: int = 1024, factors: int = 8) -> FactorizationMachine:
+def fit(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str = "toxic",
+    per_class: int = 6000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    size: int = 1024,
+    factors: int = 8,
+) -> FactorizationMachine:
     """Fit on whole texts of at most about ``per_class`` documents of each label, both labels weighing alike.
 
     The ``size`` terms that tell the labels apart best (chi-square) are kept. Without documents of
