@@ -1,8 +1,8 @@
 """The analytic tables of a run: history, future grid, training input, timeline and final.
 
 All joins carry ``run_date`` among their keys, so the same code builds one run or all runs at once.
-The weather sides (one location's days per run) are broadcast after their size is checked; the
-demand and forecast sides, which grow with the number of sub-regions, are never broadcast.
+The weather sides are one location's days per run, which Spark broadcasts while they are small; the
+demand and forecast sides grow with the number of sub-regions.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from gridcast.functions.values import run_time
 from gridcast.operators import revisions, snapshot, tables
 from gridcast.operators.quality import duplicate_keys
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
-from gridcast.plans.refresh import replayed_warehouse, run_dates
+from gridcast.plans.refresh import replayed_warehouse
 from gridcast.session import new_workspace
 from gridcast.sources import landed
 from gridcast.sources.storage import MergedTable, TableStore

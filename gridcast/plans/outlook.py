@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.config import DEFAULT_RUN_DATE, HISTORY_START, LATITUDE, LONGITUDE
+from gridcast.config import DEFAULT_RUN_DATE, HISTORY_START
 from gridcast.functions.values import demand_to_gwh, period_to_timestamp
 from gridcast.operators import forecast, revisions
 from gridcast.operators.keys import join_on_keys

@@ -321,7 +321,6 @@ def primary_key_check(spark: SparkSession, tables_dir: str, run_date: str = DEFA
     return out
 
 
-
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, landed tables as views) stating what each job returns.
 
