@@ -40,7 +40,7 @@ def rake(weights: np.ndarray, targets: list[np.ndarray], passes: int = 500, tole
     return factors
 
 
-def with_probabilities(docs: DataFrame, margins: dict[str, Column], targets: dict[str, dict[str, float] | float], weight: Column, most: float = 4.0) -> DataFrame:
+def with_probabilities(docs: DataFrame, margins: dict[str, Column], targets: dict[str, dict[str, float] | float], weight: Column, most: float = 4.0, counted: DataFrame | None = None) -> DataFrame:
     """Add ``probability``, with which a document must be drawn for the targets to hold, from 0 to 1.
 
     ``margins`` names the columns to balance, and ``targets`` says how: shares by value, where
@@ -48,15 +48,17 @@ def with_probabilities(docs: DataFrame, margins: dict[str, Column], targets: dic
     for a column with few values, a power to which their present shares are raised. So the table of
     combinations is bounded by the targets, whatever the data holds. Documents of no weight count in
     no margin and keep the factor of their combination. The highest factor, ``most`` or less, has
-    probability 1, so at least 1 / ``most`` of all weight is drawn.
+    probability 1, so at least 1 / ``most`` of all weight is drawn. ``counted`` may hold the margins and
+    weights of the same documents where they are cheaper to read.
     """
     names = list(margins)
     listed = {n: None if isinstance(targets[n], (int, float)) else sorted(set(targets[n]) - {REST}) for n in names}
     values = [F.coalesce(v.cast("string"), F.lit(REST)) for v in margins.values()]
     groups = [(v if listed[n] is None else F.when(v.isin(listed[n]), v).otherwise(REST)).alias(f"_{i}") for i, (n, v) in enumerate(zip(names, values))]
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), *groups, weight.alias("weight"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), *groups)
     keys = [f"_{i}" for i in range(len(names))]
-    cells = rows.groupBy(*keys).agg(F.sum("weight").alias("weight")).collect()
+    sizes = (docs if counted is None else counted).select(*groups, weight.alias("weight"))
+    cells = sizes.groupBy(*keys).agg(F.sum("weight").alias("weight")).collect()
     axes = [sorted({cell[k] for cell in cells}) for k in keys]
     table = np.zeros([len(axis) for axis in axes])
     for cell in cells:
