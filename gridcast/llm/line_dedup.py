@@ -1,9 +1,9 @@
 """Passages that documents share, removed from all but the first: content-defined chunks of lines.
 
 Only lines that stand in more than one document can be part of a shared passage. Runs of such lines are
-cut into chunks where the hash of two neighbouring lines says so, where no other document has the two
-together, and around long lines. All this depends on the lines alone, so text inserted before a passage
-doesn't shift its chunks. Lines are compared byte by byte before their hashes stand for them, and chunks are compared
+cut into chunks where the hash of two neighbouring lines says so, where one of the two also stands without
+the other, and around long lines. So a passage begins and ends alike whatever stands around it, and text
+inserted before it doesn't shift its chunks. Chunks are joined again where an earlier document has both lines together. Lines are compared byte by byte before their hashes stand for them, and chunks are compared
 line by line. Everything is DataFrame operations.
 """
 
@@ -23,8 +23,8 @@ _LAST_ID = (1 << 63) - 1
 
 
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:
-    """The values of ``keys`` that more than one document has."""
-    return rows.groupBy(*keys).agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where("first_doc < last_doc")
+    """The values of ``keys`` that more than one document has, and how often they occur."""
+    return rows.groupBy(*keys).agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), F.count("*").alias("times")).where("first_doc < last_doc")
 
 
 def _text_key(text: Column) -> Column:
@@ -52,32 +52,38 @@ def drop_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _shared_lines(rows: DataFrame) -> DataFrame:
-    """Hashes of lines that more than one document has, unless a different line has the same hash."""
-    distinct = rows.groupBy("hash", "line").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-    hashes = distinct.groupBy("hash").agg(F.count("*").alias("lines"), F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
-    return hashes.where("lines = 1 and first_doc < last_doc").select("hash")
+    """Hashes of lines that more than one document has and their ``times``, unless a different line has the same hash."""
+    distinct = rows.groupBy("hash", "line").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), F.count("*").alias("times"))
+    ends = F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")
+    hashes = distinct.groupBy("hash").agg(F.count("*").alias("lines"), *ends, F.sum("times").alias("times"))
+    return hashes.where("lines = 1 and first_doc < last_doc").select("hash", "times")
 
 
 def _chunks(rows: DataFrame) -> DataFrame:
-    """Chunks of neighbouring lines: ``doc``, ``key``, ``first`` and ``last`` line, ``words``, ``lines`` (hashes)."""
+    """Chunks of neighbouring lines: ``doc``, ``key``, ``first`` and ``last`` line, ``words``, ``lines`` (hashes).
+
+    ``joins`` tells whether an earlier document has the first line after the same line too.
+    """
     order = Window.partitionBy("doc", "key").orderBy("pos")
-    rows = rows.withColumn("before", F.lag(F.struct("pos", "hash", "words")).over(order))
+    rows = rows.withColumn("before", F.lag(F.struct("pos", "hash", "words", "times")).over(order))
     rows = rows.where("before is null or before.pos < pos")  # a repeated row has each line twice
     long_line = (F.greatest("words", "before.words") >= LONG_LINE).alias("long")
-    rows = checkpointed(rows.select("doc", "key", "pos", "hash", "words", long_line, F.expr("if(before.pos = pos - 1, before.hash, null)").alias("before")))
-    together = _shared(rows.where("before is not null"), "before", "hash").select("before", "hash", F.lit(True).alias("together"))
+    most = F.greatest("times", "before.times").alias("most")
+    rows = checkpointed(rows.select("doc", "key", "pos", "hash", "words", long_line, most, F.expr("if(before.pos = pos - 1, before.hash, null)").alias("before")))
+    together = _shared(rows.where("before is not null"), "before", "hash").select("before", "hash", "times", "first_doc")
     rows = rows.join(together, ["before", "hash"], "left")
-    cut = F.col("together").isNull() | F.col("long") | (F.pmod(F.xxhash64("before", "hash"), F.lit(CUT_ONE_IN)) == 0)
+    cut = F.col("times").isNull() | (F.col("times") < F.col("most")) | F.col("long") | (F.pmod(F.xxhash64("before", "hash"), F.lit(CUT_ONE_IN)) == 0)
     rows = rows.withColumn("chunk", F.sum(cut.cast("int")).over(order))
-    lines = F.sort_array(F.collect_list(F.struct("pos", "hash")))
+    joins = F.coalesce(F.col("first_doc") < F.col("doc"), F.lit(False)).alias("joins")
+    lines = F.sort_array(F.collect_list(F.struct("pos", "hash", joins)))
     grouped = rows.groupBy("doc", "key", "chunk").agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.sum("words").alias("words"), lines.alias("lines"))
-    return checkpointed(grouped.select("doc", "key", "first", "last", "words", F.col("lines.hash").alias("lines")))
+    return checkpointed(grouped.select("doc", "key", "first", "last", "words", F.col("lines.hash").alias("lines"), F.col("lines")[0]["joins"].alias("joins")))
 
 
 def _passages(chunks: DataFrame, min_words: int) -> DataFrame:
     """Join neighbouring chunks and keep those passages that are long enough, as ``spans`` of each document."""
     order = Window.partitionBy("doc", "key").orderBy("first")
-    starts = F.coalesce(F.col("first") > F.lag("last").over(order) + 1, F.lit(True))
+    starts = F.coalesce(~F.col("joins") | (F.col("first") > F.lag("last").over(order) + 1), F.lit(True))
     runs = chunks.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(order))
     runs = runs.groupBy("doc", "key", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("words").alias("words"))
     return runs.where(F.col("words") >= min_words).groupBy("doc", "key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))

@@ -29,6 +29,26 @@ def test_planted_passages_stay_once(spark):
     assert "Python" not in found._jdf.queryExecution().toString()
 
 
+def test_passages_between_shared_lines(spark):
+    rng, rows, expected = random.Random(6), [], []
+    line = lambda: " ".join(f"w{rng.randrange(5000)}" for _ in range(8))
+    for i in range(0, 300, 3):
+        passage, copy, own = [line() for _ in range(7)], [line() for _ in range(4)], [line() for _ in range(4)]
+        whole = [*copy[:2], *passage, *copy[2:]]
+        rows += [(i, whole), (i + 1, whole), (i + 2, [*own[:2], *passage, *own[2:]])]
+        expected += [(i, whole), (i + 1, []), (i + 2, own)]
+    text = lambda made: [(i, "\n".join(t)) for i, t in made]
+    found = drop_shared_passages(spark.createDataFrame(text(rows), "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == text(expected)
+
+
+def test_lines_from_different_documents_are_no_passage(spark):
+    parts = [" ".join(f"part{i}w{j}" for j in range(10)) for i in range(4)]
+    rows = [(i, f"before {i}\n{part}\nafter {i}") for i, part in enumerate(parts)] + [(10, "\n".join(parts)), (11, "\n".join(parts))]
+    found = drop_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [*rows[:-1], (11, "")]
+
+
 def test_odd_rows(spark):
     passage = "\n".join(lines(random.Random(1), 12))
     rows = [(1, None), (1, None), (2, ""), (3, passage), (3, passage), (4, passage), (None, passage), (None, passage), (5, "own line\n" + passage), (6, passage + "\n" + passage), (7, "\n\n\n"), (8, "word " * 100_000)]
