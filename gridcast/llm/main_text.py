@@ -25,7 +25,7 @@ ASIDE_NAMES = set(
     " signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_TAGS = {"article", "main"}
-#: A text that so many pages of a host have in one place, and no page has another, is template.
+#: A text that so many different pages of a host have in one place, and no page has another, is template.
 TEMPLATE_PAGES = 10
 
 _SLOT = "struct<place: int, low: long, high: long, pages: long>"
@@ -64,8 +64,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
 
 def _wrappers(rows: DataFrame) -> DataFrame:
-    """Each host's ``wrapper``, and the places of it whose text is ``fixed``."""
-    slots = rows.select("host", "html").mapInArrow(_slots, "host string, shape string, place int, text long")
+    """Each host's ``wrapper``, and the places of it whose text is ``fixed``. Copies of a page count once."""
+    pages = rows.select("host", "html").mapInArrow(_slots, "host string, shape string, slots array<struct<place: int, text: long>>").distinct()
+    slots = pages.select("host", "shape", F.inline("slots"))
     slots = slots.groupBy("host", "shape", "place").agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("pages"))
     shapes = slots.groupBy("host", "shape").agg(F.max("pages").alias("pages"), F.collect_list(F.struct("place", "low", "high", "pages")).alias("slots"))
     wrapper = shapes.groupBy("host").agg(F.max(F.struct("pages", "shape"))["shape"].alias("wrapper"))
@@ -84,9 +85,10 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts: dict[int, list[str]] = {}
             for place, text in blocks:
                 texts.setdefault(place, []).append(text)
-            found += [(host, shape, place, xxhash.xxh64_intdigest("\n".join(text).encode("utf-8", "replace")) - (1 << 63)) for place, text in texts.items()]
-        columns = zip(*found) if found else ([], [], [], [])
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))], ["host", "shape", "place", "text"])
+            slots = [{"place": place, "text": xxhash.xxh64_intdigest("\n".join(text).encode("utf-8", "replace")) - (1 << 63)} for place, text in texts.items()]
+            found.append({"host": host, "shape": shape, "slots": slots})
+        slot = pa.struct([("place", pa.int32()), ("text", pa.int64())])
+        yield pa.RecordBatch.from_pylist(found, pa.schema([("host", pa.string()), ("shape", pa.string()), ("slots", pa.list_(slot))]))
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,15 @@ def test_main_text_of_a_host(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    article = "<h1>Head {i}</h1><p>Text {i}</p>"
+    rows = [(i, "http://x/", article.format(i=i)) for i in range(15)]
+    rows += [(100 + i, "http://x/", article.format(i="of copies") + "<blockquote>Quoted once</blockquote>") for i in range(20)]
+    found = {r.id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Head {i}\nText {i}" for i in range(15))
+    assert all(found[100 + i] == "Head of copies\nText of copies\nQuoted once" for i in range(20))
+
+
 def test_alignment_is_the_largest_one():
     pages = ["<div><p>a<p>b<h2>c</h2><ul><li>x</ul></div>", "<div><h2>c</h2><p>a</p><ul></ul><ol><li>x</ol></div>", "<p>a", "<div class=x><p></div><div><h2></h2><ul><li></ul><h2></h2></div>", ""]
     shapes = [shape_of(read_page(p)[0]) for p in pages]
