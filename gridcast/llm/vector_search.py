@@ -31,7 +31,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int = 64,
     Components x become floor(scale * x). Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; equal scores go by the smaller id, and a query has fewer rows if there are fewer vectors.
     Rows without an id, null vectors and vectors with a null or non-finite component take no part;
-    vectors are compared with those of their own length. A repeated query row has the same ranks once.
+    vectors are compared with those of their own length. A repeated query row has the same ranks once;
+    each row of a repeated vector has a rank.
     """
     queries, vectors = (_usable(rows, id_col, vector_col) for rows in (queries, vectors))
     columns, rows = (max(1, math.ceil((part.agg(F.sum(F.size("vector"))).first()[0] or 0) / block)) for part, block in ((vectors, VECTOR_BLOCK), (queries, QUERY_BLOCK)))
@@ -84,10 +85,13 @@ def _product(k: int, scale: int):
             for at in range(0, len(query_ids), TILE_QUERIES):
                 own = query_ids[at : at + TILE_QUERIES]
                 order = -1 - _scores(query[at : at + TILE_QUERIES], vector)  # lowest first, ties in order of id
+                first, last = (np.searchsorted(vector_ids, own, side) for side in ("left", "right"))
                 for i, row in enumerate(order):
-                    if len(row) > k + 1:
-                        limit = np.partition(row, k)[k]
-                        below, ties = np.flatnonzero(row < limit), np.flatnonzero(row == limit)[: k + 1]
+                    others = len(row) - (last[i] - first[i])
+                    row[first[i] : last[i]] = _LONG - 1  # the query's own rows come after all others
+                    if others > k:
+                        limit = np.partition(row, k - 1)[k - 1]
+                        below, ties = np.flatnonzero(row < limit), np.flatnonzero(row == limit)[:k]
                         places = np.concatenate([below, ties])
                     else:
                         places = np.arange(len(row))

@@ -37,3 +37,10 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert set(found) == plain([r for r in rows if r[0] is not None and r[0] % 20 == 0], rows, 7)
     assert vector_search.top_k(queries, table.limit(0), k=7).collect() == []
     assert vector_search.top_k(queries.limit(0), table, k=7).collect() == []
+
+
+def test_repeated_rows_of_a_query_displace_no_neighbour(spark):
+    rows = [(0, [9.0, 9.0])] * 30 + [(i, [i / 64, 1.0]) for i in range(1, 40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = [tuple(r) for r in vector_search.top_k(table.where("vec_id = 0"), table, k=7).collect()]
+    assert len(found) == 7 and set(found) == plain(rows[:1], rows, 7)
