@@ -53,7 +53,7 @@ def prefix_tree(conversations: DataFrame, id_col: str = "conv_id", turns_col: st
     path = F.unhex(F.array_join(F.transform(turns, digest), ""))
     rows = conversations.where(F.col(id_col).isNotNull())
     rows = rows.select(F.col(id_col).cast("long").alias("id"), path.alias("path"), F.transform(turns, lambda t: F.octet_length(text(t))).alias("sizes"))
-    rows = rows.repartitionByRange("path", "id").sortWithinPartitions("path", "id")
+    rows = checkpointed(rows).repartitionByRange("path", "id").sortWithinPartitions("path", "id")
     rows = checkpointed(rows.withColumn("part", F.spark_partition_id()))
     found = checkpointed(rows.mapInArrow(_beginnings(_seams(rows), block_turns), _FOUND))
 
