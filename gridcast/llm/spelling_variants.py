@@ -28,7 +28,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
 #: Distinct words that a task counts before it hands them on, and characters of a text that it reads at a time.
 COUNTED_WORDS, READ_CHARS = 200_000, 1_000_000
 #: Edits that a task looks up at a time.
-EDITS = 4_000_000
+EDITS = 400_000
 
 _WORD = re.compile("[a-zÀ-ÿ]+")
 _NO_LETTER = re.compile("[^a-zÀ-ÿ]")
