@@ -13,8 +13,8 @@ from gridcast.config import DEFAULT_RUN_DATE, INTERVAL_LEVEL, MIN_TRAINING_ROWS,
 from gridcast.functions.values import demand_to_gwh, period_to_timestamp
 from gridcast.operators import forecast, tables
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
-from gridcast.session import checkpointed, new_workspace
-from gridcast.sources.storage import TableStore
+from gridcast.session import checkpointed
+from gridcast.sources.published import tables_built_from
 
 MODEL_COLUMNS = ["subba", "status", "reason", "rows", "first_day", "last_day", "params"]
 
@@ -32,25 +32,15 @@ def _models(inputs: RunInputs, on_error: str = "skip") -> DataFrame:
     return forecast.fit(_training(inputs), SERIES, on_error=on_error)
 
 
-def train_and_store(inputs: RunInputs, store: TableStore, version: str) -> DataFrame:
-    """Fit every sub-region's model, store the model table as a new version (replacing the previous
-    model for readers), store its rolling-origin metrics beside it, and return the stored models."""
-    training = _training(inputs)
-    store.write("models", forecast.fit(training, SERIES), version)
-    models = store.read("models")
-    store.write("model_metrics", forecast.evaluate(training, SERIES), version)
-    return models
-
-
 def forecast_train(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """One weather-aware daily demand model per sub-region, fitted on all of one run's history.
 
-    The model table is stored (a new version replaces the previous model) with its evaluation
-    metrics, and the stored table is returned.
+    The table ``model`` is replaced together with its evaluation ``model_metrics``, and read back.
     """
-    store = TableStore(spark, new_workspace(spark, "models"))
-    models = train_and_store(RunInputs(spark, tables_dir, run_date), store, run_date.replace("-", ""))
-    return models.select(*MODEL_COLUMNS)
+    training = _training(RunInputs(spark, tables_dir, run_date))
+    models = forecast.fit(training, SERIES).select(*MODEL_COLUMNS)
+    published = tables_built_from(spark, tables_dir)
+    return published.replace({"model": models, "model_metrics": forecast.evaluate(training, SERIES)}, run_date).read("model")
 
 
 def forecast_skip_bad_series(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -59,9 +49,10 @@ def forecast_skip_bad_series(spark: SparkSession, tables_dir: str, run_date: str
     return models.where(F.col("status") == "skipped").select("subba", "rows", "reason")
 
 
-def _predictions(inputs: RunInputs, level: float = INTERVAL_LEVEL) -> DataFrame:
-    grid = inputs.future.select(*SERIES, "period", *WEATHER_COLUMNS)
-    scored = forecast.predict(_models(inputs), grid, SERIES, day="period", level=level)
+def predictions(models: DataFrame, future: DataFrame, level: float = INTERVAL_LEVEL) -> DataFrame:
+    """Demand of every run's trained sub-regions on the days of its future grid: ``run_date`` and the forecast columns."""
+    grid = future.select(*SERIES, "period", *WEATHER_COLUMNS)
+    scored = forecast.predict(models, grid, SERIES, day="period", level=level)
     # A day listed twice in the grid (two forecast-weather rows) gives one prediction: the mean.
     per_day = scored.groupBy(*SERIES, "period").agg(
         F.avg("forecast").alias("forecast"),
@@ -69,6 +60,7 @@ def _predictions(inputs: RunInputs, level: float = INTERVAL_LEVEL) -> DataFrame:
         F.avg("upper_bound").alias("upper_bound"),
     )
     return per_day.select(
+        "run_date",
         F.col("subba").alias("series"),
         period_to_timestamp("period").alias("ts"),
         "forecast",
@@ -80,20 +72,19 @@ def _predictions(inputs: RunInputs, level: float = INTERVAL_LEVEL) -> DataFrame:
 def forecast_predict(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Daily demand with a 95% interval for each trained sub-region and day of the future grid.
 
-    The predictions are stored as the forecast table (a new version replaces the previous one) and
-    read back.
+    The predictions replace the table ``forecast`` and are read back.
     """
-    store = TableStore(spark, new_workspace(spark, "forecast"))
-    preds = _predictions(RunInputs(spark, tables_dir, run_date).stored()).select(*tables.FORECAST_COLUMNS)
-    store.write("forecast", preds, run_date.replace("-", ""))
-    return store.read("forecast")
+    inputs = RunInputs(spark, tables_dir, run_date).stored()
+    predicted = predictions(_models(inputs), inputs.future).select(*tables.FORECAST_COLUMNS)
+    return tables_built_from(spark, tables_dir).replace({"forecast": predicted}, run_date).read("forecast")
 
 
 def forecast_interval(
     spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE, level: float = INTERVAL_LEVEL
 ) -> DataFrame:
     """Point forecasts with their interval: the level, the half-width and both bounds."""
-    preds = _predictions(RunInputs(spark, tables_dir, run_date), level)
+    inputs = RunInputs(spark, tables_dir, run_date)
+    preds = predictions(_models(inputs), inputs.future, level)
     return preds.select(
         "series",
         "ts",

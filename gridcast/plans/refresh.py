@@ -47,6 +47,9 @@ CHECK_ORDER = [
     "timeline not null",
 ]
 
+#: Why a failed run can't be repeated.
+LATER_RUN = "later run applied"
+
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("run_date", T.DateType()),
@@ -113,6 +116,11 @@ class Warehouse:
             pages = landed.weather_pages(self.spark, tables_dir).where(F.col("endpoint").isin("archive", "forecast"))
             store.write("weather", feeds.weather_landing(pages), "all", partition_by=["run_date"])
 
+    def latest_run_ts(self) -> str | None:
+        """Run time of the newest run in any of the change histories."""
+        times = [s.latest_run_ts() for s in (self.history_snapshot, self.future_snapshot, self.final_snapshot)]
+        return max((t for t in times if t), default=None)
+
     def attempts(self, run_date: str) -> int:
         """How often the run was brought to an end."""
         return len(TableStore(self.spark, f"{self.root}/outcomes").versions(run_date.replace("-", "")))
@@ -121,6 +129,11 @@ class Warehouse:
         """What the tables of the run's present attempt are called; those of a later one sort after it."""
         return f"{run_date.replace('-', '')}x{self.attempts(run_date):03d}"
 
+    def run_table(self, run_date: str, name: str) -> DataFrame:
+        """The table that the run's last attempt stored."""
+        version = f"{run_date.replace('-', '')}x{self.attempts(run_date) - 1:03d}-"
+        return self.tables.read_version(name, [v for v in self.tables.versions(name) if v.startswith(version)][-1])
+
     def steps(self, version: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/runs/{version}")
 
@@ -183,7 +196,8 @@ def refresh_run(
     """Run the daily refresh for ``run_date`` against ``warehouse``; returns the run's outcome.
 
     A run that has ended is not run again, but with ``repeat_failed`` a failed one is: it decodes its
-    pages afresh, as they are now, and its tables take the place of the failed attempt's.
+    pages afresh, as they are now, and its tables take the place of the failed attempt's. Once a later run
+    is in the change histories, the repeat is refused: nothing is written, and the outcome says so.
 
     ``forecaster`` chooses the predictions the timeline publishes: ``None`` takes those the
     forecasting service returned for the run; ``"ridge"`` or ``"baseline"`` trains that model on the
@@ -192,6 +206,8 @@ def refresh_run(
     done = warehouse.outcome(run_date)
     if done is not None and not (repeat_failed and done.status == "failed"):
         return done
+    if done is not None and (warehouse.latest_run_ts() or "") > f"{run_date} {run_clock}":
+        return RunOutcome(run_date, "refused", LATER_RUN)
     built = _build(spark, tables_dir, run_date, warehouse, forecaster)
     return _advance(warehouse, run_date, built, run_clock)
 

@@ -15,9 +15,9 @@ from gridcast.operators import tables
 from gridcast.operators.ordering import number_rows
 from gridcast.operators.quality import check_unique
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
-from gridcast.session import new_workspace
+from gridcast.session import checkpointed
 from gridcast.sources import landed
-from gridcast.sources.storage import TableStore
+from gridcast.sources.published import tables_built_from
 
 
 def demand_ingest(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -318,34 +318,32 @@ def weather_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days.select("period", *WEATHER_COLUMNS)
 
 
-def _load(spark: SparkSession, name: str, table: DataFrame, keys: list[str], run_date: str) -> DataFrame:
-    """Check ``keys`` are unique, store ``table`` as a new version and return the stored rows."""
+def _load(spark: SparkSession, tables_dir: str, name: str, table: DataFrame, keys: list[str], run_date: str) -> DataFrame:
+    """Check ``keys`` are unique, replace the published table ``name`` and return its rows."""
+    table = checkpointed(table)
     check_unique(table, keys, f"{name} key").raise_if_failed()
-    store = TableStore(spark, new_workspace(spark, name))
-    store.write(name, table, run_date.replace("-", ""))
-    return store.read(name)
+    return tables_built_from(spark, tables_dir).replace({name: table}, run_date).read(name)
 
 
 def demand_load(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Load one run's raw demand table: key check on (period, subba), store, read back.
+    """Replace the table ``raw_demand`` with one run's rows, after a key check on (period, subba), and read it back.
 
-    Raises when the key check fails, leaving any previously stored table as it was.
+    Raises when the key check fails, leaving the table as it was.
     """
     raw = RunInputs(spark, tables_dir, run_date).raw_demand.select(*DEMAND_COLUMNS)
-    return _load(spark, "raw_demand", raw, ["period", "subba"], run_date)
+    return _load(spark, tables_dir, "raw_demand", raw, ["period", "subba"], run_date)
 
 
-def weather_load(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Load one run's raw weather history table: key check on period, store, read back."""
-    raw = RunInputs(spark, tables_dir, run_date).weather_history.select("period", *WEATHER_COLUMNS)
-    return _load(spark, "weather_history", raw, ["period"], run_date)
+def weather_load(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE, table: str = "weather_history") -> DataFrame:
+    """Replace ``weather_history`` or ``weather_forecast`` with one run's rows, after a key check on period, and read it back."""
+    raw = getattr(RunInputs(spark, tables_dir, run_date), table).select("period", *WEATHER_COLUMNS)
+    return _load(spark, tables_dir, table, raw, ["period"], run_date)
 
 
 def materialize_table(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Store one run's final table as a full-refresh table in a new folder and read it back."""
-    store = TableStore(spark, new_workspace(spark, "final"))
-    store.write("final", RunInputs(spark, tables_dir, run_date).final.select(*tables.FINAL_COLUMNS), "v")
-    return store.read("final")
+    """Replace the table ``final`` with one run's rows and read it back."""
+    final = RunInputs(spark, tables_dir, run_date).final.select(*tables.FINAL_COLUMNS)
+    return tables_built_from(spark, tables_dir).replace({"final": final}, run_date).read("final")
 
 
 SOURCE_SCAN_SQL = """
