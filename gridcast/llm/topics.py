@@ -21,6 +21,8 @@ REMEMBERED = 1_000_000
 SLICE = 1000
 #: Texts of each language that the first centres are chosen from.
 CANDIDATES = 256
+#: Centres are good when another pass brings the documents no closer to them than by this part.
+LEAST_GAIN = 1e-4
 #: Sums are whole numbers of this part, so they don't depend on the order of the documents.
 UNIT = 1 << 20
 
@@ -112,7 +114,7 @@ def fit_topics(counted: DataFrame, languages: list[str], topics: int = 4, passes
     having, sizes = found[: -len(names)].reshape(-1, BUCKETS), found[-len(names) :]
     rarity = np.log((1 + sizes[:, None]) / (1 + having))
     centres = _first_centres(rows, rarity, topics)
-    before = None
+    before = 0.0
     for _ in range(passes):
         weights = (centres * rarity[:, None]).transpose(0, 2, 1)
 
@@ -124,9 +126,11 @@ def fit_topics(counted: DataFrame, languages: list[str], topics: int = 4, passes
             return np.bincount(place[doc] * BUCKETS + buckets, np.rint(values * UNIT), centres.size)
 
         sums = _totals(rows, centres.size, members)
-        if before is not None and (sums == before).all():
+        centres = _unit(sums.reshape(centres.shape))
+        likeness = float((sums.reshape(centres.shape) * centres).sum())  # of all documents to their centres
+        if likeness < before * (1 + LEAST_GAIN):
             break
-        before, centres = sums, _unit(sums.reshape(centres.shape))
+        before = likeness
     return dict(zip(names, (centres * rarity[:, None]).transpose(0, 2, 1)))
 
 
