@@ -9,6 +9,7 @@ from gridcast.config import DEFAULT_RUN_DATE, HISTORY_START
 from gridcast.functions.values import demand_to_gwh, period_to_timestamp
 from gridcast.operators import forecast, revisions
 from gridcast.operators.keys import join_on_keys
+from gridcast.operators.selection import ranked_value
 from gridcast.plans.forecasting import operator_models
 from gridcast.plans.inputs import ALL_FRAMES_SQL, RunInputs
 from gridcast.plans.reports import service_pairs
@@ -18,21 +19,32 @@ SERIES = ["subba", "timezone"]
 COMFORT = 18.0  # degrees C at which demand needs neither heating nor cooling
 
 
-def _readings(inputs: RunInputs) -> DataFrame:
+def readings(inputs: RunInputs) -> DataFrame:
     """One reading per sub-region, time zone and day of the run, the last landed one, in GWh."""
     current = revisions.current_view(revisions.merge_current(None, inputs.demand_records))
     return current.select(*SERIES, "period", "parent", demand_to_gwh("value").alias("gwh"))
 
 
+def temperatures(inputs: RunInputs) -> DataFrame:
+    """The mean temperature ``t`` of each past day at the run's location, and ``x``, its distance from comfort."""
+    days = inputs.weather_history.groupBy("period").agg(F.avg("avg_temperature").alias("t")).where("t is not null")
+    return days.withColumn("x", F.abs(F.col("t") - COMFORT))
+
+
+def weather_slopes(days: DataFrame) -> DataFrame:
+    """How much ``gwh`` rises per degree of ``x``, by series; 0 where all days had the same weather."""
+    return days.groupBy(*SERIES).agg(F.when(F.min("x") < F.max("x"), F.regr_slope("gwh", "x")).otherwise(0.0).alias("slope"))
+
+
 def demand_series_repair(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """A daily series without gaps per sub-region, with missing and implausible readings replaced and marked.
 
     A reading is compared with the median of the same weekday up to four weeks before and after.
     """
     days = F.col("period").between(F.to_date(F.lit(HISTORY_START)), F.to_date(F.lit(run_date)))
-    readings = _readings(RunInputs(spark, tables_dir, run_date)).where(days).select(*SERIES, "period", "gwh", F.lit(True).alias("read"))
-    span = readings.groupBy(*SERIES).agg(F.explode(F.sequence(F.min("period"), F.max("period"))).alias("period"))
-    every = join_on_keys(span, readings, [*SERIES, "period"], "left")
+    read = readings(RunInputs(spark, tables_dir, run_date)).where(days).select(*SERIES, "period", "gwh", F.lit(True).alias("read"))
+    span = read.groupBy(*SERIES).agg(F.explode(F.sequence(F.min("period"), F.max("period"))).alias("period"))
+    every = join_on_keys(span, read, [*SERIES, "period"], "left")
     order = Window.partitionBy(*SERIES).orderBy("period")
     near = F.array(*[shift("gwh", 7 * week).over(order) for week in range(1, 5) for shift in (F.lag, F.lead)])
     every = every.withColumn("_near", F.array_sort(F.filter(near, lambda x: x > 0)))
@@ -52,11 +64,10 @@ def demand_series_repair(spark: SparkSession, tables_dir: str, run_date: str = D
 def weather_normalized_demand(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Monthly demand per sub-region as it would have been in the month's usual weather, and its yearly growth."""
     inputs = RunInputs(spark, tables_dir, run_date)
-    weather = inputs.weather_history.groupBy("period").agg(F.avg("avg_temperature").alias("t")).where("t is not null")
-    weather = weather.select("period", F.abs(F.col("t") - COMFORT).alias("x"))
+    weather = temperatures(inputs).drop("t")
     usual = weather.groupBy(F.month("period").alias("calendar_month")).agg(F.avg("x").alias("usual"))
-    days = _readings(inputs).where("gwh is not null").join(weather, "period").withColumn("month", F.trunc("period", "month"))
-    slope = days.groupBy(*SERIES).agg(F.when(F.min("x") < F.max("x"), F.regr_slope("gwh", "x")).otherwise(0.0).alias("slope"))
+    days = readings(inputs).where("gwh is not null").join(weather, "period").withColumn("month", F.trunc("period", "month"))
+    slope = weather_slopes(days)
     months = days.groupBy(*SERIES, "month").agg(F.count("*").alias("days"), F.avg("gwh").alias("mean_gwh"), F.avg("x").alias("x"))
     months = join_on_keys(months, slope, SERIES).withColumn("calendar_month", F.month("month")).join(usual, "calendar_month")
     months = months.select(*SERIES, "month", "days", "mean_gwh", (F.col("mean_gwh") - F.col("slope") * (F.col("x") - F.col("usual"))).alias("normalized_gwh"))
@@ -72,7 +83,7 @@ def operator_peak_outlook(spark: SparkSession, tables_dir: str, run_date: str =
     """
     inputs = RunInputs(spark, tables_dir, run_date)
     run = F.to_date(F.lit(run_date))
-    past = checkpointed(_readings(inputs).where("gwh is not null").where(F.col("period").between(F.date_sub(run, 365), F.date_sub(run, 1))))
+    past = checkpointed(readings(inputs).where("gwh is not null").where(F.col("period").between(F.date_sub(run, 365), F.date_sub(run, 1))))
     newest = F.max_by("parent", "period").alias("parent")
     active = past.where(F.col("period") >= F.date_sub(run, 7)).groupBy(*SERIES).agg(newest)
     last = F.max(F.struct("scored_at", "forecast"))["forecast"].alias("forecast")
@@ -96,10 +107,8 @@ def forecast_recalibrate(spark: SparkSession, tables_dir: str, run_date: str = D
     half = (F.col("upper_bound") - F.col("lower_bound")) / 2
     past = service_pairs(spark, tables_dir, run_date).where((F.col("run_date") < run) & (F.col("period") < run) & (half > 0))
     scores = past.select("model_name", (F.abs(F.col("actual") - F.col("forecast")) / half).alias("score"))
-    model = Window.partitionBy("model_name")
-    ranked = scores.withColumns({"rank": F.row_number().over(model.orderBy("score")), "scores": F.count("*").over(model)})
-    wanted = F.ceil(19 * (F.col("scores") + 1) / F.lit(20))
-    factors = ranked.groupBy("model_name").agg(F.max("scores").alias("scores"), F.max(F.when(F.col("rank") == wanted, F.col("score"))).alias("factor"))
+    factors = ranked_value(scores, "model_name", "score", lambda n: F.ceil(19 * (n + 1) / F.lit(20)))
+    factors = factors.select("model_name", F.col("n").alias("scores"), F.col("score").alias("factor"))
     rows = RunInputs(spark, tables_dir, run_date).model_forecasts.distinct()
     rows = join_on_keys(rows, factors, ["model_name"], "left")
     scaled = F.col("factor").isNotNull() & (half > 0)
@@ -125,7 +134,7 @@ def forecast_weather_scenarios(spark: SparkSession, tables_dir: str, run_date: s
 # Reference SQL (DuckDB, landed tables as views).
 
 _D = f"DATE '{DEFAULT_RUN_DATE}'"
-_READINGS = "WITH " + ALL_FRAMES_SQL + f""",
+READINGS_SQL = "WITH " + ALL_FRAMES_SQL + f""",
 readings AS (
   SELECT subba, timezone, period, parent, value / 1000 AS gwh FROM (
     SELECT *, row_number() OVER (PARTITION BY subba, timezone, period ORDER BY fetched_at DESC, page_id DESC,
@@ -133,7 +142,7 @@ readings AS (
     FROM demand_records WHERE run_date = {_D} AND period IS NOT NULL AND subba IS NOT NULL) WHERE rn = 1
 )"""
 
-DEMAND_SERIES_REPAIR_SQL = _READINGS + f""",
+DEMAND_SERIES_REPAIR_SQL = READINGS_SQL + f""",
 kept AS (SELECT * FROM readings WHERE period BETWEEN DATE '{HISTORY_START}' AND {_D}),
 days AS (
   SELECT subba, timezone, CAST(unnest(generate_series(min(period), max(period), INTERVAL 1 DAY)) AS DATE) AS period
@@ -158,7 +167,7 @@ SELECT subba, timezone, period, state, gwh AS reported_gwh, expected_gwh,
   CASE WHEN state = 'reported' THEN gwh ELSE expected_gwh END AS repaired_gwh
 FROM states"""
 
-WEATHER_NORMALIZED_DEMAND_SQL = _READINGS + f""",
+WEATHER_NORMALIZED_DEMAND_SQL = READINGS_SQL + f""",
 temperatures AS (
   SELECT period, abs(avg(avg_temperature) - {COMFORT}) AS x FROM weather_history
   WHERE run_date = {_D} GROUP BY period HAVING avg(avg_temperature) IS NOT NULL
@@ -180,7 +189,7 @@ SELECT a.*, CASE WHEN b.normalized_gwh <> 0 THEN a.normalized_gwh / b.normalized
 FROM months a LEFT JOIN months b
   ON b.subba = a.subba AND b.timezone IS NOT DISTINCT FROM a.timezone AND b.month + INTERVAL 1 YEAR = a.month"""
 
-OPERATOR_PEAK_OUTLOOK_SQL = _READINGS + f""",
+OPERATOR_PEAK_OUTLOOK_SQL = READINGS_SQL + f""",
 past AS (SELECT * FROM readings WHERE gwh IS NOT NULL AND period BETWEEN {_D} - 365 AND {_D} - 1),
 active AS (
   SELECT subba, timezone, arg_max(parent, period) AS parent FROM past WHERE period >= {_D} - 7 GROUP BY subba, timezone

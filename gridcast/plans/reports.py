@@ -473,7 +473,7 @@ SELECT latitude, longitude, period, paired.run_date, CAST(changed AS INTEGER) AS
 FROM paired JOIN runs ON paired.run_date = runs.run_date
 WHERE prev_held = runs.prev_run AND changed > 0"""
 
-_SERVICE_PAIRS = "," + _DEMAND_PER_RUN + f""",
+SERVICE_PAIRS_SQL = "," + _DEMAND_PER_RUN + f""",
 actuals AS (SELECT subba, timezone, period, value / 1000 AS actual FROM demand_per_run
             WHERE run_date = {_D} AND value IS NOT NULL),
 fc AS (SELECT DISTINCT * FROM model_forecasts),
@@ -482,14 +482,14 @@ pairs AS (
   FROM fc JOIN actuals a ON a.subba = replace(fc.series, '"', '') AND a.period = CAST(fc.ts AS DATE)
 )"""
 
-FORECAST_ACCURACY_BACKTEST_SQL = _WITH + _SERVICE_PAIRS + """
+FORECAST_ACCURACY_BACKTEST_SQL = _WITH + SERVICE_PAIRS_SQL + """
 SELECT model_name, timezone, lead_days, count(*) AS pairs, avg(abs(actual - forecast)) AS mae,
   avg(forecast - actual) AS bias,
   avg(CASE WHEN lower_bound <= actual AND actual <= upper_bound THEN 1.0 ELSE 0.0 END)
     FILTER (WHERE lower_bound IS NOT NULL AND upper_bound IS NOT NULL) AS coverage
 FROM pairs GROUP BY model_name, timezone, lead_days"""
 
-INTERVAL_COVERAGE_SQL = _WITH + _SERVICE_PAIRS + """
+INTERVAL_COVERAGE_SQL = _WITH + SERVICE_PAIRS_SQL + """
 SELECT replace(series, '"', '') AS subba, timezone, count(*) AS pairs,
   count(*) FILTER (WHERE lower_bound <= actual AND actual <= upper_bound) AS inside,
   count(*) FILTER (WHERE lower_bound <= actual AND actual <= upper_bound) / count(*) AS coverage,
