@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
+import numpy as np
+
 #: Elements that stand inside a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content.
@@ -31,6 +33,7 @@ class Node:
     names: tuple[str, ...] = ()
     children: list[Node] = field(default_factory=list)
     place: int = -1  # in the page's shape
+    linked: int = 0  # characters of its own text that are links
 
     @property
     def label(self) -> str:
@@ -44,7 +47,7 @@ def read_page(html: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
     the element around them; markup that is cut off at the end is dropped.
     """
     root = Node("#page")
-    path, blocks, line, at = [root], [], [], 0
+    path, blocks, line, at, link = [root], [], [], 0, False
 
     def end_block() -> None:
         if text := " ".join(unescape("".join(line)).split()):
@@ -53,6 +56,8 @@ def read_page(html: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
 
     while found := _MARKUP.search(html, at):
         line.append(html[at : found.start()])
+        if link:
+            path[-1].linked += found.start() - at
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
@@ -63,6 +68,8 @@ def read_page(html: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
         if tag in INLINE:
             if tag == "br":
                 line.append(" ")
+            elif tag == "a":
+                link = not found[1]
             continue
         end_block()
         if found[1]:
@@ -127,6 +134,74 @@ def _parsed(shape: str) -> list[tuple[str, list[int]]]:
     return places
 
 
+def parents_of(shape: str) -> list[int]:
+    """The place around each place of a shape; -1 for the first."""
+    found = [-1] * shape.count("(")
+    for place, (_, children) in enumerate(_parsed(shape)):
+        for child in children:
+            found[child] = place
+    return found
+
+
+class _Matching:
+    """Numbers of pairs in the best matchings of subtrees, one for each two kinds of subtree."""
+
+    def __init__(self, left: list[tuple[str, list[int]]], right: list[tuple[str, list[int]]]):
+        self.kinds: dict[tuple, int] = {}
+        self.most: dict[tuple[int, int], int] = {}
+        self.left, self.right = self._kinds_of(left), self._kinds_of(right)
+        self.members = list(self.kinds)
+
+    def _kinds_of(self, places: list[tuple[str, list[int]]]) -> np.ndarray:
+        found = np.zeros(len(places), np.int64)
+        for place in reversed(range(len(places))):
+            label, children = places[place]
+            found[place] = self.kinds.setdefault((label, *found[children].tolist()), len(self.kinds))
+        return found
+
+    def pairs(self, a: int, b: int) -> int:
+        """Pairs in the best matching of two kinds of subtree; 0 if their labels differ."""
+        if (a, b) not in self.most:
+            (label, *rows), (other, *columns) = self.members[a], self.members[b]
+            self.most[a, b] = 0 if label != other else 1 + int(self.until(np.array(rows, int), np.array(columns, int))[-1])
+        return self.most[a, b]
+
+    def until(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Pairs in the best matching of all ``rows`` with the first 0, 1, 2, ... ``columns``, in order."""
+        best = np.zeros(len(columns) + 1, np.int64)
+        if len(columns):
+            different, place = np.unique(columns, return_inverse=True)
+            gains = {row: np.array([self.pairs(row, column) for column in different.tolist()])[place] for row in set(rows.tolist())}
+            for row in rows.tolist():
+                best[1:] = np.maximum(best[1:], best[:-1] + gains[row])
+                np.maximum.accumulate(best, out=best)
+        return best
+
+    def partners(self, rows: np.ndarray, columns: np.ndarray) -> list[tuple[int, int]]:
+        """Positions that the best matching pairs. Halving the rows finds them without storing a table."""
+        found, todo = [], [(0, len(rows), 0, len(columns))]
+        while todo:
+            top, bottom, first, last = todo.pop()
+            while top < bottom and first < last and rows[top] == columns[first]:
+                found.append((top, first))
+                top, first = top + 1, first + 1
+            while top < bottom and first < last and rows[bottom - 1] == columns[last - 1]:
+                bottom, last = bottom - 1, last - 1
+                found.append((bottom, last))
+            if top == bottom or first == last:
+                continue
+            if bottom - top == 1:
+                gains = [self.pairs(int(rows[top]), int(column)) for column in columns[first:last]]
+                if max(gains):
+                    found.append((top, first + gains.index(max(gains))))
+                continue
+            half = (top + bottom) // 2
+            above, below = self.until(rows[top:half], columns[first:last]), self.until(rows[half:bottom][::-1], columns[first:last][::-1])
+            cut = first + int(np.argmax(above + below[::-1]))
+            todo += [(top, half, first, cut), (half, bottom, cut, last)]
+        return found
+
+
 @lru_cache(maxsize=4096)
 def align(shape: str, wrapper: str) -> dict[int, int]:
     """Simple tree matching: the largest set of pairs of places that keeps parents and order.
@@ -136,33 +211,11 @@ def align(shape: str, wrapper: str) -> dict[int, int]:
     if shape == wrapper:
         return {i: i for i in range(shape.count("("))}
     left, right = _parsed(shape), _parsed(wrapper)
-    matched: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
-
-    def match(a: int, b: int) -> int:
-        """Pairs in the best matching of two subtrees; 0 if their labels differ."""
-        if left[a][0] != right[b][0]:
-            return 0
-        if (a, b) not in matched:
-            rows, columns = left[a][1], right[b][1]
-            most = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-            for i, x in enumerate(rows, 1):
-                for j, y in enumerate(columns, 1):
-                    most[i][j] = max(most[i - 1][j], most[i][j - 1], most[i - 1][j - 1] + match(x, y))
-            pairs, i, j = [], len(rows), len(columns)
-            while i and j:
-                if most[i][j] == most[i - 1][j]:
-                    i -= 1
-                elif most[i][j] == most[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    pairs.append((rows[i], columns[j]))
-            matched[a, b] = most[-1][-1] + 1, pairs
-        return matched[a, b][0]
-
-    found, todo = {}, [(0, 0)] if match(0, 0) else []
+    matching = _Matching(left, right)
+    found, todo = {}, [(0, 0)] if left[0][0] == right[0][0] else []
     while todo:
         a, b = todo.pop()
         found[a] = b
-        todo.extend(matched[a, b][1])
+        rows, columns = left[a][1], right[b][1]
+        todo += [(rows[i], columns[j]) for i, j in matching.partners(matching.left[rows], matching.right[columns])]
     return found
