@@ -1,34 +1,44 @@
 """Main text of web pages, by wrappers induced from the pages of each host.
 
 Pages of a host share a template. The structure that most of its pages have is the host's wrapper; all
-other structures are aligned with it by simple tree matching. A place whose text never changes belongs
-to the template, a place whose text varies holds content. Menus, adverts, notices and comments vary too,
-so places that are marked as such are left out as well, and if pages mark an article, only that is read.
+other structures are aligned with it by simple tree matching. A place where most pages have a text of their
+own holds content, one with few different texts or with links belongs to the template. The main text is
+everything in the smallest element around all content places, so a heading that never changes stays between
+texts that do. Comments and adverts vary too, so elements that are marked as such are left out, and an
+element marked as article that holds content is kept whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.page_tree import Node, align, read_page, shape_of
+from gridcast.llm.page_tree import Node, align, parents_of, read_page, shape_of
+from gridcast.session import checkpointed
+
+#: The elements around a text, outermost first, and the text.
+Block = tuple[tuple[Node, ...], str]
 
 #: Elements, and words of a class, id or role, that mark what is not main text.
 ASIDE_TAGS = set("nav aside footer form button select dialog menu head figcaption".split())
 ASIDE_NAMES = set(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer disqus footer login menu"
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer disqus footer legal login menu"
     " modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies search share sharing sidebar"
     " signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_TAGS = {"article", "main"}
-#: A text that so many different pages of a host have in one place, and no page has another, is template.
-TEMPLATE_PAGES = 10
+#: Elements that hold the whole page.
+PAGE_TAGS = {"#page", "html", "body"}
+#: Wrappers of all hosts together up to so many characters are sent to all tasks.
+SENT_CHARS = 50_000_000
 
-_SLOT = "struct<place: int, low: long, high: long, pages: long>"
+_SLOT = "struct<place: int, text: long, links: boolean>"
 
 
 def _is_aside(path: tuple[Node, ...]) -> bool:
@@ -42,72 +52,103 @@ def _is_aside(path: tuple[Node, ...]) -> bool:
     return False
 
 
-def _main_blocks(html: str) -> tuple[str, list[tuple[int, str]]]:
-    """The page's shape, and the place and text of each block that may be main text."""
+def _blocks(html: str) -> tuple[str, list[Block]]:
+    """The page's shape and its blocks, without those that are marked as something else than main text."""
     root, blocks = read_page(html)
-    shape = shape_of(root)
-    blocks = [(path, text) for path, text in blocks if not _is_aside(path)]
-    marked = [(path, text) for path, text in blocks if any(node.tag in MAIN_TAGS for node in path)]
-    return shape, [(path[-1].place, text) for path, text in marked or blocks]
+    return shape_of(root), [block for block in blocks if not _is_aside(block[0])]
+
+
+@lru_cache(maxsize=4096)
+def _holder(wrapper: str, content: tuple[int, ...]) -> int | None:
+    """The wrapper's smallest element around all places with content, unless that is the whole page."""
+    parents, ways = parents_of(wrapper), []
+    for place in content:
+        way = [place]
+        while parents[way[-1]] >= 0:
+            way.append(parents[way[-1]])
+        ways.append(way[::-1])
+    common = [steps[0] for steps in zip(*ways) if len(set(steps)) == 1]
+    labels = re.findall(r"([^() ]+)\(", wrapper)
+    return common[-1] if common and labels[common[-1]].split(".")[0] not in PAGE_TAGS else None
+
+
+def main_blocks(shape: str, blocks: list[Block], wrapper: str, content: tuple[int, ...]) -> list[str]:
+    """The texts of the blocks that are main text, by the wrapper and its places with content."""
+    partner = align(shape, wrapper) if content else {}
+    found = [i for i, (path, _) in enumerate(blocks) if partner.get(path[-1].place) in content]
+    if found:
+        holder = _holder(wrapper, content)
+        kept = range(found[0], found[-1] + 1)
+        if holder is not None:
+            kept = [i for i, (path, _) in enumerate(blocks) if any(partner.get(node.place) == holder for node in path)]
+    else:
+        kept = range(len(blocks))
+    articles = {id(node) for i in kept for node in blocks[i][0] if node.tag in MAIN_TAGS}
+    if articles:
+        return [text for path, text in blocks if any(id(node) in articles for node in path)]
+    return [blocks[i][1] for i in kept]
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: ``id``, ``url`` and ``text``, its blocks in order, one per line.
 
     A null or empty page has an empty text. Pages without a readable host share one wrapper. Repeated
-    rows stay. Template text is only left out where a page has other text besides.
+    rows stay. A page without content by its host's wrapper, as one of many copies, is judged by its marks.
     """
     host = F.coalesce(F.regexp_extract(F.lower(F.col(url_col).cast("string")), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    rows = rows.join(_wrappers(rows), "host", "left").select("id", "url", "html", "wrapper", "fixed")
+    wrappers = checkpointed(_wrappers(rows))
+    small = (wrappers.agg(F.sum(F.length("wrapper"))).first()[0] or 0) <= SENT_CHARS
+    rows = rows.join(F.broadcast(wrappers) if small else wrappers, "host", "left").select("id", "url", "html", "wrapper", "content")
     return rows.mapInArrow(_extracted, rows.select("id", "url", F.lit("").alias("text")).schema)
 
 
 def _wrappers(rows: DataFrame) -> DataFrame:
-    """Each host's ``wrapper``, and the places of it whose text is ``fixed``. Copies of a page count once."""
-    pages = rows.select("host", "html").mapInArrow(_slots, "host string, shape string, slots array<struct<place: int, text: long>>").distinct()
-    slots = pages.select("host", "shape", F.inline("slots"))
-    slots = slots.groupBy("host", "shape", "place").agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("pages"))
-    shapes = slots.groupBy("host", "shape").agg(F.max("pages").alias("pages"), F.collect_list(F.struct("place", "low", "high", "pages")).alias("slots"))
+    """Each host's ``wrapper``, and its places with ``content``. Copies of a page count once."""
+    pages = rows.select("host", "html").mapInArrow(_slots, f"host string, shape string, slots array<{_SLOT}>").distinct()
+    pages = checkpointed(pages)
+    shapes = pages.groupBy("host", "shape").agg(F.count("*").alias("pages"))
     wrapper = shapes.groupBy("host").agg(F.max(F.struct("pages", "shape"))["shape"].alias("wrapper"))
-    aligned = shapes.join(wrapper, "host").select("host", "shape", "wrapper", "slots").mapInArrow(_aligned, f"host string, wrapper string, slot {_SLOT}")
-    places = aligned.groupBy("host", "wrapper", "slot.place").agg(F.min("slot.low").alias("low"), F.max("slot.high").alias("high"), F.sum("slot.pages").alias("pages"))
-    fixed = F.when((F.col("low") == F.col("high")) & (F.col("pages") >= TEMPLATE_PAGES), F.col("place"))
-    return places.groupBy("host", "wrapper").agg(F.collect_list(fixed).alias("fixed"))
+    places = shapes.join(wrapper, "host").select("host", "shape", "wrapper").mapInArrow(_aligned, "host string, shape string, place int, partner int")
+    texts = pages.select("host", "shape", F.inline("slots")).groupBy("host", "shape", "place", "text").agg(F.count("*").alias("pages"), F.count_if("links").alias("links"))
+    texts = texts.join(places, ["host", "shape", "place"]).groupBy("host", "partner", "text").agg(F.sum("pages").alias("pages"), F.sum("links").alias("links"))
+    slots = texts.groupBy("host", "partner").agg(F.count("*").alias("texts"), F.sum("pages").alias("pages"), F.sum("links").alias("links"))
+    slots = slots.where("2 * texts > pages and 2 * links < pages").groupBy("host").agg(F.sort_array(F.collect_list("partner")).alias("content"))
+    return wrapper.join(slots, "host")
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of what each page has in each place of its shape."""
+    """A hash of what each page has in each place of its shape, and whether that is mostly links."""
     for batch in batches:
         found = []
         for host, html in zip(*(column.to_pylist() for column in batch.columns)):
-            shape, blocks = _main_blocks(html or "")
-            texts: dict[int, list[str]] = {}
-            for place, text in blocks:
-                texts.setdefault(place, []).append(text)
-            slots = [{"place": place, "text": xxhash.xxh64_intdigest("\n".join(text).encode("utf-8", "replace")) - (1 << 63)} for place, text in texts.items()]
+            shape, blocks = _blocks(html or "")
+            places: dict[int, list[Block]] = {}
+            for path, text in blocks:
+                places.setdefault(path[-1].place, []).append((path, text))
+            slots = []
+            for place, own in places.items():
+                links = 2 * sum(node.linked for node in {id(path[-1]): path[-1] for path, _ in own}.values()) > sum(len(text) for _, text in own)
+                text = xxhash.xxh64_intdigest("\n".join(text for _, text in own).encode("utf-8", "replace")) - (1 << 63)
+                slots.append({"place": place, "text": text, "links": links})
             found.append({"host": host, "shape": shape, "slots": slots})
-        slot = pa.struct([("place", pa.int32()), ("text", pa.int64())])
+        slot = pa.struct([("place", pa.int32()), ("text", pa.int64()), ("links", pa.bool_())])
         yield pa.RecordBatch.from_pylist(found, pa.schema([("host", pa.string()), ("shape", pa.string()), ("slots", pa.list_(slot))]))
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slots of each shape with their places in the host's wrapper."""
+    """Places of each shape with their partners in the host's wrapper."""
     for batch in batches:
-        found = []
-        for host, shape, wrapper, slots in zip(*(column.to_pylist() for column in batch.columns)):
+        for host, shape, wrapper in zip(*(column.to_pylist() for column in batch.columns)):
             partner = align(shape, wrapper)
-            found += [{"host": host, "wrapper": wrapper, "slot": slot | {"place": partner[slot["place"]]}} for slot in slots if slot["place"] in partner]
-        slot = pa.struct([("place", pa.int32()), ("low", pa.int64()), ("high", pa.int64()), ("pages", pa.int64())])
-        yield pa.RecordBatch.from_pylist(found, pa.schema([("host", pa.string()), ("wrapper", pa.string()), ("slot", slot)]))
+            columns = [pa.array([value] * len(partner), pa.string()) for value in (host, shape)]
+            columns += [pa.array(places, pa.int32()) for places in (list(partner), list(partner.values()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "shape", "place", "partner"])
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for html, wrapper, fixed in zip(*(batch.column(c).to_pylist() for c in ("html", "wrapper", "fixed"))):
-            shape, blocks = _main_blocks(html or "")
-            partner = align(shape, wrapper) if fixed else {}
-            varying = [text for place, text in blocks if partner.get(place) not in fixed] if fixed else []
-            texts.append("\n".join(varying or [text for _, text in blocks]))
+        for html, wrapper, content in zip(*(batch.column(c).to_pylist() for c in ("html", "wrapper", "content"))):
+            texts.append("\n".join(main_blocks(*_blocks(html or ""), wrapper or "", tuple(content or ()))))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])

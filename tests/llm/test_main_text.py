@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from functools import cache
 
 from gridcast.llm.main_text import extract_main_text
@@ -39,6 +40,23 @@ def test_copies_of_an_article_are_no_template(spark):
     assert all(found[100 + i] == "Head of copies\nText of copies\nQuoted once" for i in range(20))
 
 
+def test_the_wrapper_alone_finds_the_article(spark):
+    """No tag or class name tells menu, advert, article and footer apart; a subheading never changes."""
+    page = """<body><div><ul><li><a href=/>Menu {i}</a><li><a href=/x>More</a></ul></div><div><p>Buy one of {ad}</p></div>
+    <div><div><h2>Head {i}</h2></div><div><p>First {i}</p><h2>Background</h2><p>Second {i}</p><h2>Always the last line</h2></div></div><div>About us</div>"""
+    for pages in (9, 15):
+        rows = [(i, "http://x/", page.format(i=i, ad=i % 3)) for i in range(pages)]
+        found = {r.id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert found == {i: f"Head {i}\nFirst {i}\nBackground\nSecond {i}\nAlways the last line" for i in range(pages)}
+
+
+def test_long_lists_of_elements_are_aligned():
+    rng = random.Random(1)
+    kinds = ["<p>x</p>", "<h2>y</h2>", "<div><p>z</p></div>", "<ul><li>a</ul>"]
+    shapes = [shape_of(read_page("".join(rng.choices(kinds, k=5000)))[0]) for _ in range(2)]
+    assert len(align(*shapes)) > 3000
+
+
 def test_alignment_is_the_largest_one():
     pages = ["<div><p>a<p>b<h2>c</h2><ul><li>x</ul></div>", "<div><h2>c</h2><p>a</p><ul></ul><ol><li>x</ol></div>", "<p>a", "<div class=x><p></div><div><h2></h2><ul><li></ul><h2></h2></div>", ""]
     shapes = [shape_of(read_page(p)[0]) for p in pages]
