@@ -78,8 +78,10 @@ def main_blocks(shape: str, blocks: list[Block], wrapper: str, content: tuple[in
     found = [i for i, (path, _) in enumerate(blocks) if partner.get(path[-1].place) in content]
     if found:
         holder = _holder(wrapper, content)
-        kept = range(found[0], found[-1] + 1)
-        if holder is not None:
+        if holder is None:  # the template before and after the content goes
+            own = [i for i, (path, _) in enumerate(blocks) if partner.get(path[-1].place) in (None, *content)]
+            kept = range(own[0], own[-1] + 1)
+        else:
             kept = [i for i, (path, _) in enumerate(blocks) if any(partner.get(node.place) == holder for node in path)]
     else:
         kept = range(len(blocks))
