@@ -3,7 +3,8 @@
 Only lines that stand in more than one document can be part of a shared passage. Runs of such lines are
 cut into chunks where the hash of two neighbouring lines says so, where one of the two also stands without
 the other, and around long lines. So a passage begins and ends alike whatever stands around it, and text
-inserted before it doesn't shift its chunks. Chunks are joined again where an earlier document has both lines together. Lines are compared byte by byte before their hashes stand for them, and chunks are compared
+inserted before it doesn't shift its chunks. Chunks are joined again where an earlier document has both
+lines together. Lines are compared byte by byte before their hashes stand for them, and chunks are compared
 line by line. Everything is DataFrame operations.
 """
 
@@ -45,8 +46,10 @@ def drop_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = texts.select("doc", "key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     words = F.when(F.trim("line") == "", 0).otherwise(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
     rows = rows.select("doc", "key", "pos", "line", F.xxhash64("line").alias("hash"), words.alias("words"))
-    chunks = _chunks(rows.select("doc", "key", "pos", "hash", "words").join(_shared_lines(rows), "hash"))
-    again = chunks.join(_shared(chunks, "lines").select("lines", "first_doc"), "lines")
+    # Shared lines and chunks are stored before they are joined, as Spark splits a key that most rows have
+    # only where both sides are dealt out for the join alone.
+    chunks = _chunks(rows.select("doc", "key", "pos", "hash", "words").join(checkpointed(_shared_lines(rows)), "hash"))
+    again = chunks.join(checkpointed(_shared(chunks, "lines").select("lines", "first_doc")), "lines")
     spans = _passages(again.where("doc > first_doc"), min_words)
     return _without(docs, doc, text, text_col, spans)
 
@@ -70,7 +73,7 @@ def _chunks(rows: DataFrame) -> DataFrame:
     long_line = (F.greatest("words", "before.words") >= LONG_LINE).alias("long")
     most = F.greatest("times", "before.times").alias("most")
     rows = checkpointed(rows.select("doc", "key", "pos", "hash", "words", long_line, most, F.expr("if(before.pos = pos - 1, before.hash, null)").alias("before")))
-    together = _shared(rows.where("before is not null"), "before", "hash").select("before", "hash", "times", "first_doc")
+    together = checkpointed(_shared(rows.where("before is not null"), "before", "hash").select("before", "hash", "times", "first_doc"))
     rows = rows.join(together, ["before", "hash"], "left")
     cut = F.col("times").isNull() | (F.col("times") < F.col("most")) | F.col("long") | (F.pmod(F.xxhash64("before", "hash"), F.lit(CUT_ONE_IN)) == 0)
     rows = rows.withColumn("chunk", F.sum(cut.cast("int")).over(order))
