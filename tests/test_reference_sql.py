@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import differences, duckdb_over, spark_rows, sql_rows
 
-from gridcast.plans import feeds, forecasting, history, loading, outlook, refresh, reports, streams, tables
+from gridcast.plans import feeds, forecasting, history, loading, outlook, publishing, refresh, reports, streams, tables, weather_effects
 
 PAIRS = {
     "demand_feed_decode": (feeds.demand_feed_decode, feeds.DEMAND_FEED_DECODE_SQL),
@@ -96,6 +96,10 @@ PAIRS = {
     "demand_series_repair": (outlook.demand_series_repair, outlook.DEMAND_SERIES_REPAIR_SQL),
     "weather_normalized_demand": (outlook.weather_normalized_demand, outlook.WEATHER_NORMALIZED_DEMAND_SQL),
     "operator_peak_outlook": (outlook.operator_peak_outlook, outlook.OPERATOR_PEAK_OUTLOOK_SQL),
+    "published_tables": (publishing.published_tables, publishing.PUBLISHED_TABLES_SQL),
+    "weather_location_match": (weather_effects.weather_location_match, weather_effects.WEATHER_LOCATION_MATCH_SQL),
+    "similar_past_days": (weather_effects.similar_past_days, weather_effects.SIMILAR_PAST_DAYS_SQL),
+    "forecast_error_causes": (weather_effects.forecast_error_causes, weather_effects.FORECAST_ERROR_CAUSES_SQL),
     "materialize_table": (tables.materialize_table, tables.FINAL_BUILD_SQL),
 }
 
