@@ -148,9 +148,8 @@ def _all_operator_history(inputs: RunInputs) -> DataFrame:
     )
 
 
-def operator_models(spark: SparkSession, tables_dir: str, run_date: str) -> tuple[DataFrame, DataFrame]:
-    """One model per sub-region and time zone of every operator, and the coming days' weather for each."""
-    inputs = RunInputs(spark, tables_dir, run_date)
+def operator_models(inputs: RunInputs) -> tuple[DataFrame, DataFrame]:
+    """One model per run, sub-region and time zone of every operator, and the coming days' weather for each."""
     keys = ["run_date", "subba", "timezone"]
     models = checkpointed(forecast.fit(checkpointed(_all_operator_history(inputs)), keys))
     trained = models.where(F.col("status") == "trained").select(*keys)
@@ -159,19 +158,22 @@ def operator_models(spark: SparkSession, tables_dir: str, run_date: str) -> tupl
     return models, trained.join(days, "run_date", "inner")
 
 
-def forecast_all_operators(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Train and predict one model per sub-region and time zone of every operator."""
+def operator_forecasts(inputs: RunInputs) -> DataFrame:
+    """Each run's forecasts from :func:`operator_models`: ``run_date``, series, ``ts`` and the forecast columns."""
     keys = ["run_date", "subba", "timezone"]
-    models, grid = operator_models(spark, tables_dir, run_date)
+    models, grid = operator_models(inputs)
     scored = forecast.predict(models, grid, keys, day="period")
     per_day = scored.groupBy(*keys, "period").agg(
         F.avg("forecast").alias("forecast"),
         F.avg("lower_bound").alias("lower_bound"),
         F.avg("upper_bound").alias("upper_bound"),
     )
-    return per_day.select(
-        "subba", "timezone", period_to_timestamp("period").alias("ts"), "forecast", "lower_bound", "upper_bound"
-    )
+    return per_day.select(*keys, period_to_timestamp("period").alias("ts"), "forecast", "lower_bound", "upper_bound")
+
+
+def forecast_all_operators(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Train and predict one model per sub-region and time zone of every operator."""
+    return operator_forecasts(RunInputs(spark, tables_dir, run_date)).drop("run_date")
 
 
 def temperature_sensitivity(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -1,8 +1,8 @@
 """The frames a job derives from a folder of landed tables, built lazily and only once.
 
 ``RunInputs(spark, tables_dir, run_date)`` restricts every landed table to one run (the filter on
-``run_date`` is pushed into the Parquet scan); with ``run_date=None`` it covers every run, and every
-derived frame keeps ``run_date`` as a key column so the runs stay apart.
+``run_date`` is pushed into the Parquet scan); with ``run_date=None`` it covers every run, or every run
+``before`` a date, and every derived frame keeps ``run_date`` as a key column so the runs stay apart.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ class RunInputs:
         longitude: float = LONGITUDE,
         start: str = HISTORY_START,
         model_name: str | None = SERVICE_MODEL_NAME,
+        before: str | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -40,8 +41,11 @@ class RunInputs:
         self.longitude = longitude
         self.start = start
         self.model_name = model_name
+        self.before = before
 
     def _restrict(self, df: DataFrame) -> DataFrame:
+        if self.before is not None:
+            df = df.where(F.col("run_date") < F.to_date(F.lit(self.before)))
         if self.run_date is None:
             return df
         return df.where(F.col("run_date") == F.to_date(F.lit(self.run_date)))

@@ -76,6 +76,13 @@ def weather_normalized_demand(spark: SparkSession, tables_dir: str, run_date: st
     return join_on_keys(months, earlier, [*SERIES, "month"], "left").withColumn("growth", growth).drop("_earlier")
 
 
+def active_series(days: DataFrame, run_date: str) -> DataFrame:
+    """Series with a reading in the week before the run, and the operator (``parent``) of the newest one."""
+    run = F.to_date(F.lit(run_date))
+    week = days.where(F.col("gwh").isNotNull() & F.col("period").between(F.date_sub(run, 7), F.date_sub(run, 1)))
+    return week.groupBy(*SERIES).agg(F.max_by("parent", "period").alias("parent"))
+
+
 def operator_peak_outlook(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Each operator's predicted daily demand against the highest of the past year.
 
@@ -84,8 +91,7 @@ def operator_peak_outlook(spark: SparkSession, tables_dir: str, run_date: str =
     inputs = RunInputs(spark, tables_dir, run_date)
     run = F.to_date(F.lit(run_date))
     past = checkpointed(readings(inputs).where("gwh is not null").where(F.col("period").between(F.date_sub(run, 365), F.date_sub(run, 1))))
-    newest = F.max_by("parent", "period").alias("parent")
-    active = past.where(F.col("period") >= F.date_sub(run, 7)).groupBy(*SERIES).agg(newest)
+    active = active_series(past, run_date)
     last = F.max(F.struct("scored_at", "forecast"))["forecast"].alias("forecast")
     predicted = inputs.model_forecasts.groupBy(F.replace("series", F.lit('"'), F.lit("")).alias("subba"), F.to_date("ts").alias("day")).agg(last)
     group = ["parent", "timezone"]
@@ -120,7 +126,7 @@ def forecast_recalibrate(spark: SparkSession, tables_dir: str, run_date: str = D
 def forecast_weather_scenarios(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE, shifts: tuple[float, ...] = (-5.0, 0.0, 5.0)) -> DataFrame:
     """Every sub-region's predicted demand if the coming days turn out colder or warmer by ``shifts`` degrees C."""
     keys = ["run_date", *SERIES]
-    models, grid = operator_models(spark, tables_dir, run_date)
+    models, grid = operator_models(RunInputs(spark, tables_dir, run_date))
     shift = F.explode(F.array(*[F.lit(float(s)) for s in sorted({0.0, *shifts})])).alias("shift")
     grid = grid.select("*", shift).withColumns({c: F.col(c) + F.col("shift") for c in ("min_temperature", "max_temperature", "avg_temperature")})
     scored = forecast.predict(models, grid, keys, day="period")
