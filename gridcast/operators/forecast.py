@@ -36,7 +36,6 @@ from pyspark.sql import types as T
 
 from gridcast.config import INTERVAL_LEVEL, MIN_TRAINING_ROWS, WEATHER_COLUMNS
 from gridcast.operators.keys import join_on_keys
-from gridcast.session import checkpointed
 
 # The per-batch solver runs in Python workers; shipping this module by value means executors need
 # only NumPy and pandas, not this package on their path.
@@ -403,13 +402,13 @@ def evaluate(
     usable = usable_rows(training, target, date)
     summary = series_summary(training, keys, target, date, min_rows).where(F.col("status") == "trained")
     last = summary.select(*keys, "last_day")
+    # Folds are dealt out again in each pass: that costs less than storing the rows once for each fold.
     rows = join_on_keys(usable, last, keys)
     rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
     origin = F.date_sub(F.col("last_day"), F.col("fold") * F.lit(horizon_days))
     end = F.date_add(origin, F.lit(horizon_days))
     role = F.when(F.col("day") <= origin, F.lit("train")).when(F.col("day") <= end, F.lit("test"))
-    # The fold rows feed two fitting passes and the scoring; materialize them once.
-    rows = checkpointed(rows.withColumn("_role", role).where(F.col("_role").isNotNull()))
+    rows = rows.withColumn("_role", role).where(F.col("_role").isNotNull())
     fold_keys = [*keys, "fold"]
     train_rows = rows.where(F.col("_role") == "train").drop("day")
     tests = rows.where(F.col("_role") == "test").drop("_role")

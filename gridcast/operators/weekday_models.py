@@ -58,8 +58,8 @@ def update_models(published: PublishedTables, days: DataFrame, run_dates: list[s
     new_runs = sorted(run for run in run_dates if since is None or run > since)
     if not new_runs:
         return None
-    exact = [F.col(c).try_cast(EXACT).alias(c) for c in ("gwh", "t")]
-    days = days.where(F.col("run_date").isin(*map(_day, new_runs))).select("run_date", *SERIES, "period", *exact).where("gwh is not null")
+    usable = F.col("run_date").isin(*map(_day, new_runs)) & F.col("gwh").try_cast(EXACT).isNotNull()
+    days = days.where(usable).select("run_date", *SERIES, "period", "gwh", "t")
     runs = F.create_map(*[x for number, run in enumerate(new_runs, 1) for x in (_day(run), F.lit(number))])
     days = checkpointed(days.withColumn("run", runs[F.col("run_date")]).drop("run_date"))
     before = days.limit(0) if since is None else stored.read("model_days").withColumn("run", F.lit(0))
@@ -97,7 +97,8 @@ def changed_sums(days: DataFrame, last_run: int) -> DataFrame:
     comes = F.when(~same_before, F.struct(F.col("run"), F.lit(1).alias("sign"), F.lit(1).alias("changed")))
     # A revised day is counted once, where its new reading comes.
     goes = F.when(~same_after, F.struct((F.col("run") + 1).alias("run"), F.lit(-1).alias("sign"), F.expr("if(later.run <=> run + 1, 0, 1)").alias("changed")))
-    events = days.select(*SERIES, "period", "gwh", "t", F.explode(F.array_compact(F.array(comes, goes))).alias("event"))
+    exact = [F.col(c).try_cast(EXACT).alias(c) for c in ("gwh", "t")]
+    events = days.select(*SERIES, "period", *exact, F.explode(F.array_compact(F.array(comes, goes))).alias("event"))
     events = events.where(F.col("event.run").between(1, last_run))
     sums = [F.sum(F.col("event.sign") * F.expr(value).cast(SUM_TYPE)).cast(SUM_TYPE).alias(name) for name, value in SUMS.items()]
     weekday = F.dayofweek("period").alias("weekday")

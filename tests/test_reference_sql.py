@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import differences, duckdb_over, spark_rows, sql_rows
 
-from gridcast.plans import feeds, forecasting, history, loading, outlook, publishing, refresh, reports, streams, tables, weather_effects
+from gridcast.plans import feeds, forecasting, history, loading, model_upkeep, outlook, publishing, refresh, reports, streams, tables, weather_effects
 
 PAIRS = {
     "demand_feed_decode": (feeds.demand_feed_decode, feeds.DEMAND_FEED_DECODE_SQL),
@@ -74,6 +74,7 @@ PAIRS = {
     "forecast_skip_bad_series": (forecasting.forecast_skip_bad_series, forecasting.FORECAST_SKIP_BAD_SERIES_SQL),
     "baseline_forecast": (forecasting.baseline_forecast, forecasting.BASELINE_FORECAST_SQL),
     "temperature_sensitivity": (forecasting.temperature_sensitivity, forecasting.TEMPERATURE_SENSITIVITY_SQL),
+    "forecast_model_update": (model_upkeep.forecast_model_update, model_upkeep.FORECAST_MODEL_UPDATE_SQL),
     "history_snapshot": (history.history_snapshot, history.HISTORY_SNAPSHOT_SQL),
     "history_snapshot_replay": (history.history_snapshot_replay, history.HISTORY_SNAPSHOT_SQL),
     "future_snapshot_replay": (history.future_snapshot_replay, history.FUTURE_SNAPSHOT_SQL),
