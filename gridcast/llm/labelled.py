@@ -9,10 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Length of a text from which classifiers still learn. All texts are scored, however long.
+MOST_BYTES = 1 << 17
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, id_col: str = "doc_id", text_col: str = "text", most_bytes: int = MOST_BYTES) -> DataFrame:
     """Texts (``text``, UTF-8) and labels (``label``, 0 or 1) of about ``per_class`` documents of each label.
 
+    Texts of more than ``most_bytes`` are not learned from, and of rows that share an id one is, so neither
+    long texts nor repeated rows make the sample larger.
+
     ``labels`` holds ids and a label column; rows with a null id or label are left out, and an id
     with both labels counts for both. Documents are drawn by a hash of their id, so the same ones
     are drawn again. As no more than about twice ``per_class`` ids are drawn, they are broadcast, and
@@ -22,8 +28,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     limits = {label: per_class / n for label, n in known.groupBy("label").count().collect()}
     drawn = known.where(share < F.when(F.col("label") == 1, limits.get(1, 0.0)).otherwise(limits.get(0, 0.0)))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return texts.join(F.broadcast(drawn), "id").select("text", "label")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes)
+    one_each = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.max_by("text", F.xxhash64("text")).alias("text"))
+    return one_each.select("text", "label")
 
 
 def with_scores(docs: DataFrame, model, keep: list[str], text_col: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from gridcast.llm import quality, toxicity
-from gridcast.llm.labelled import with_scores
+from gridcast.llm.labelled import labelled_sample, with_scores
 
 PLAIN = [f"word{i}" for i in range(400)]
 
@@ -96,3 +96,38 @@ def test_odd_rows_are_scored(spark, module, label):
         assert len({r.score for r in rows if not r.doc.text}) == 1
     assert all(r.score > 0.9 for r in with_scores(docs, module.fit(docs, one_label), ["doc_id"]).collect())
     assert with_scores(docs.limit(0), module.fit(docs, both), ["doc_id"]).collect() == []
+
+
+def test_repeated_ids_and_long_texts_do_not_grow_the_sample(spark):
+    rows = [(1, f"copy {i % 3}") for i in range(3000)] + [(2, "x" * 5000), (3, None), (4, "fine"), (5, "not labelled")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0)], "doc_id long, quality int")
+    found = [(r.text and bytes(r.text), r.label) for r in labelled_sample(docs, labels, "quality", 10, most_bytes=1000).collect()]
+    assert len(found) == 3 and (b"fine", 0) in found and (None, 0) in found
+    assert [text[:5] for text, label in found if label == 1] == [b"copy "]
+
+
+def test_passages_are_weighed_as_by_the_book():
+    rng = np.random.default_rng(3)
+    model = quality.PassageAttention(rng.normal(0, 1, 4), np.full(4, 2.0), width=3, gates=2)
+    model.weights = [rng.normal(0, 1, w.shape) for w in model.weights]
+    encode, shift, turn, gate, weigh, out, bias = model.weights
+    documents = [rng.normal(0, 1, (n, 4)) for n in (1, 5, 2)]
+    plain = []
+    for passages in documents:
+        hidden = [np.tanh((p - model.mean) / 2 @ encode + shift) for p in passages]
+        weights = [np.exp(float((np.tanh(h @ turn) / (1 + np.exp(-(h @ gate)))) @ weigh[:, 0])) for h in hidden]
+        document = sum(w * h for w, h in zip(weights, hidden)) / sum(weights)
+        plain.append(1 / (1 + np.exp(-float(document @ out[:, 0] + bias[0]))))
+    assert model.forward(np.concatenate(documents), np.array([0, 1, 6]))[-1].tolist() == pytest.approx(plain)
+
+
+def test_toxicity_sums_all_pairs_of_terms():
+    words = [b"alpha", b"beta", b"gamma", b"be"]
+    terms = np.unique([t for w in words for t in toxicity._terms(w)]).astype(np.uint32)
+    rng = np.random.default_rng(4)
+    model = toxicity.FactorizationMachine(terms, 0.3, rng.normal(0, 0.3, len(terms)), rng.normal(0, 0.3, (len(terms), 3)))
+    for text in (b"alpha beta beta unknown", b"gamma be", b""):
+        own = [i for i, t in enumerate(terms) if t in {t for w in text.split() for t in toxicity._terms(w)}]
+        raw = 0.3 + sum(model.weights[i] for i in own) + sum(model.vectors[i] @ model.vectors[j] for i in own for j in own if i < j)
+        assert model.score([text])[0] == pytest.approx(1 / (1 + np.exp(-raw)))
