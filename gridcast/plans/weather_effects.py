@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import DEFAULT_RUN_DATE, LATITUDE, LONGITUDE, WEATHER_MEASURES
+from gridcast.operators.correlation import best_matches
 from gridcast.operators.ingest import location_filter
 from gridcast.operators.keys import join_on_keys
 from gridcast.plans.inputs import RunInputs
@@ -21,16 +22,14 @@ def weather_location_match(spark: SparkSession, tables_dir: str, run_date: str =
     """For each sub-region and time zone, the location whose heating and cooling degrees explain its demand best.
 
     ``r2`` is the squared correlation over the ``days`` that both have, and ``requested_r2`` that of the
-    location which the daily run requests. Sums for each pair are added up while days are joined, so no
-    series has to fit in a task.
+    location which the daily run requests.
     """
     inputs = RunInputs(spark, tables_dir, run_date)
     place = ["latitude", "longitude"]
     weather = inputs.weather_history_days.groupBy(*place, "period").agg(F.abs(F.avg("avg_temperature") - COMFORT).alias("x")).where("x is not null")
     demand = checkpointed(readings(inputs).where("gwh is not null").select(*SERIES, "period", "gwh"))
-    pairs = demand.join(weather, "period").groupBy(*SERIES, *place)
-    varied = (F.min("x") < F.max("x")) & (F.min("gwh") < F.max("gwh")) & (F.count("*") >= MIN_SHARED_DAYS)
-    fits = pairs.agg(F.count("*").alias("days"), F.when(varied, F.pow(F.corr("gwh", "x"), F.lit(2.0))).alias("r2")).where("r2 is not null")
+    known = demand.where("period is not null").withColumnRenamed("gwh", "y")
+    fits = best_matches(known, SERIES, weather.where("period is not null"), (LATITUDE, LONGITUDE), MIN_SHARED_DAYS)
     # Equally good locations differ in the last digits, by the order in which sums were added.
     order = F.struct(F.round("r2", 12).alias("fit"), (-F.col("latitude")).alias("south"), (-F.col("longitude")).alias("west"))
     requested = F.max(F.when((F.col("latitude") == LATITUDE) & (F.col("longitude") == LONGITUDE), F.col("r2"))).alias("requested_r2")
