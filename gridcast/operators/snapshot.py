@@ -109,6 +109,11 @@ class Snapshot:
         kept = table.where((F.col("_state") == "closed") | ((F.col("_state") == "open") & (F.col("run") == latest)))
         return kept.select(*self.columns, *VERSION_COLUMNS)
 
+    def no_versions(self, source: DataFrame) -> DataFrame:
+        """An empty frame with the columns of :meth:`versions`, for a history of rows like ``source``."""
+        never = F.lit(None).cast("timestamp_ntz")
+        return source.select(*self.columns, never.alias("valid_from"), never.alias("valid_to"), F.lit(None).cast("string").alias("version_id")).limit(0)
+
     # -- advancing -----------------------------------------------------------------------------
 
     def check_source(self, source: DataFrame) -> CheckResult:

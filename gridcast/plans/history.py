@@ -23,29 +23,28 @@ AS_OF_DEFAULT = "2024-11-23 12:00:00"
 SNAPSHOT_OUTPUT = snapshot.VERSION_COLUMNS
 
 
-def _versions(snap: snapshot.Snapshot) -> DataFrame:
+def _versions(snap: snapshot.Snapshot, spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The stored versions; no rows if no run could be applied, as each failed a check."""
     versions = snap.versions()
-    if versions is None:
-        raise RuntimeError("no run was applied to the snapshot")
-    return versions
+    return snap.no_versions(getattr(RunInputs(spark, tables_dir), table)) if versions is None else versions
 
 
 def history_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of the history table after replaying every run (versioned on day and GWh)."""
     wh = replayed_warehouse(spark, tables_dir)
-    return _versions(wh.history_snapshot).select(*tables.HISTORY_COLUMNS, *SNAPSHOT_OUTPUT)
+    return _versions(wh.history_snapshot, spark, tables_dir, "history").select(*tables.HISTORY_COLUMNS, *SNAPSHOT_OUTPUT)
 
 
 def future_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of the future grid after replaying every run (versioned on the day only)."""
     wh = replayed_warehouse(spark, tables_dir)
-    return _versions(wh.future_snapshot).select(*tables.FUTURE_COLUMNS, *SNAPSHOT_OUTPUT)
+    return _versions(wh.future_snapshot, spark, tables_dir, "future").select(*tables.FUTURE_COLUMNS, *SNAPSHOT_OUTPUT)
 
 
 def final_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of the published final table after replaying every run."""
     wh = replayed_warehouse(spark, tables_dir)
-    return _versions(wh.final_snapshot).select(*tables.FINAL_COLUMNS, *SNAPSHOT_OUTPUT)
+    return _versions(wh.final_snapshot, spark, tables_dir, "final").select(*tables.FINAL_COLUMNS, *SNAPSHOT_OUTPUT)
 
 
 def snapshot_hard_delete(spark: SparkSession, tables_dir: str) -> DataFrame:

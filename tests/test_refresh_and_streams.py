@@ -238,3 +238,18 @@ def test_refresh_with_the_own_model_publishes_every_grid_day(spark, medium_dir,
     assert {(r.subba, r.period) for r in predicted} == grid
     assert all(r.lower_bound <= r.electricity_value_gwh <= r.upper_bound for r in predicted)
     assert wh.tables.read("models").where("status = 'trained'").count() == len({s for s, _ in grid})
+
+
+def test_final_history_is_empty_if_every_timeline_fails(spark, scratch):
+    demand = [demand_page(1, demand_body([record("2024-11-25", "A")]))]
+    weather = [
+        weather_page(1, weather_body(["2024-11-25"], [20.0], [10.0])),
+        weather_page(2, weather_body(["2024-11-27"], [20.0], [10.0]), endpoint="forecast"),
+    ]
+    unknown = forecast_row("NOWHERE", datetime.date(2024, 11, 27), 250.0)
+    folder = write_landed(spark, scratch, demand, weather, [unknown])
+    assert [r.failed_check for r in refresh.run_backfill(spark, folder).collect()] == ["timeline not null"]
+    assert history.history_snapshot(spark, folder).count() == 1
+    found = history.final_snapshot(spark, folder)
+    assert found.collect() == []
+    assert dict(found.dtypes) == dict(history.final_snapshot_replay(spark, folder).dtypes)
