@@ -8,12 +8,15 @@ A page's rejection reason is the first that applies: ``status`` (not HTTP 200),
 ``parse`` (not valid JSON), ``envelope`` (the expected container is missing) and, for weather only,
 ``length`` (a measure array not as long as the day array). Valid pages have a NULL reason.
 
-Decoding is a map-only step (``posexplode`` of the record or day arrays), so it scales with the
-number of pages and never shuffles.
+Pages are dealt out to tasks by their number before they are parsed. Bodies compress to a small part of
+their size, so the tasks that Spark makes by the size of files would each parse gigabytes. After that,
+decoding is a map-only step (``posexplode`` of the record or day arrays).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,19 @@ _DOC = "_doc"
 #: Follows the body in the array that is parsed in its place.
 _END = "end-of-body"
 
+#: Pages that one task parses: at most, and at least if there are cores for more tasks. A page has up to 2,000 records.
+PAGES_PER_TASK = 128
+MIN_PAGES_PER_TASK = 4
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Deal pages out so that a task's share doesn't grow with the table. Streamed pages come in small batches anyway."""
+    if pages.isStreaming:
+        return pages
+    n = pages.count()
+    tasks = max(math.ceil(n / PAGES_PER_TASK), min(n // MIN_PAGES_PER_TASK, pages.sparkSession.sparkContext.defaultParallelism))
+    return pages.repartition(tasks, "page_id") if tasks > 1 else pages
+
 
 def _parsed(pages: DataFrame) -> DataFrame:
     """Pages with their body parsed once; non-200 pages are not parsed at all.
@@ -35,7 +51,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
     of an array with an end mark as the second, and counts only if the mark is found there.
     """
     framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
-    pages = pages.withColumn("_framed", F.when((F.col("status") == 200) & F.col("body").isNotNull(), framed))
+    pages = spread(pages).withColumn("_framed", F.when((F.col("status") == 200) & F.col("body").isNotNull(), framed))
     whole = F.try_variant_get("_framed", "$[1]", "string") == _END
     return pages.withColumn(_DOC, F.when(whole, F.variant_get("_framed", "$[0]", "variant"))).drop("_framed")
 

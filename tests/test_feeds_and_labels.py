@@ -14,10 +14,12 @@ from landing import (
     weather_page,
     write_landed,
 )
+from pyspark.sql import functions as F
 
 from gridcast.functions import labels
 from gridcast.plans import feeds, reports, tables
 from gridcast.sources import feeds as feed_sources
+from gridcast.sources import landed
 
 
 def test_labels_at_their_thresholds(spark):
@@ -303,3 +305,12 @@ def test_key_and_null_checks_count_failures(spark, scratch):
     folder = write_landed(spark, f"{scratch}/l", demand=[demand_page(1, demand_body(records))])
     assert all(r.passed and r.failures == 0 for r in reports.not_null_check(spark, folder).collect())
     assert sorted((r.table_name, r.rows) for r in reports.primary_key_check(spark, folder).collect()) == [("history", 2), ("raw_demand", 2)]
+
+
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark, scratch):
+    pages = [demand_page(i, demand_body([record(subba=f"S{i}")])) for i in range(3 * feed_sources.PAGES_PER_TASK)]
+    read = landed.demand_pages(spark, write_landed(spark, scratch, pages))
+    assert read.rdd.getNumPartitions() == 1
+    task = F.spark_partition_id().alias("task")
+    sizes = [row["count"] for row in feed_sources.demand_records(read).select(task).groupBy("task").count().collect()]
+    assert sum(sizes) == len(pages) and max(sizes) < 2 * feed_sources.PAGES_PER_TASK
