@@ -124,7 +124,7 @@ def mixing_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's log10 probability under a bigram model of six sevenths of the documents."""
+    """Every document's log10 probability under a model of up to five words in a row, of six sevenths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     found = language_model.score_documents(_table(spark, tables_dir, "documents"), F.coalesce(~held_out, F.lit(True)))
     return found.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

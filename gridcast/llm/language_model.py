@@ -196,7 +196,7 @@ def _scored(order: int, shard_bits: int, n_words: int, n_types: int):
     return run
 
 
-def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 5) -> DataFrame:
     """Score all documents with a model of those where ``training`` holds (null: not).
 
     A text is its words, ASCII letters in lower case, and an end. Returns one row per document: ``id``,

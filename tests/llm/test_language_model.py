@@ -33,7 +33,7 @@ def plain_scores(rows, order):
     return found
 
 
-@pytest.mark.parametrize("order, shard_bytes, block_words", [(1, 10**9, 10**6), (2, 300, 50), (3, 300, 50), (2, 10**9, 10**6)])
+@pytest.mark.parametrize("order, shard_bytes, block_words", [(1, 10**9, 10**6), (2, 300, 50), (3, 300, 50), (5, 300, 50), (2, 10**9, 10**6)])
 def test_scores_equal_plain_counts(spark, monkeypatch, order, shard_bytes, block_words):
     monkeypatch.setattr(language_model, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(language_model, "BLOCK_WORDS", block_words)
@@ -50,6 +50,15 @@ def test_scores_equal_plain_counts(spark, monkeypatch, order, shard_bytes, block
         assert r.base_score == pytest.approx(wanted[3], rel=1e-12) and r.score == pytest.approx(wanted[4], abs=2e-4 * r.n_tokens)  # counts are quantised
 
 
+def test_contexts_of_four_words_count_unless_told_otherwise(spark):
+    texts = ["a b c d e", "x b c d f"] * 20 + ["a b c d e", "a b c d f"]
+    rows = [(i, i < 40, text) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame([(i, text) for i, _, text in rows], "doc_id long, text string")
+    score = {r.id: r.score for r in language_model.score_documents(docs, F.col("doc_id") < 40).collect()}
+    expected = plain_scores(rows, 5)
+    assert score == {i: pytest.approx(expected[i][4], abs=1e-3) for i in score} and score[40] > score[41] + 0.01
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string")
     found = language_model.score_documents(docs, F.col("doc_id") == 1).collect()
