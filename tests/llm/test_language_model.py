@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import language_model
 from gridcast.llm.ngram_trie import SUCCESSOR_BITS, SuccessorLevel, quantise, restore
+from gridcast.session import checkpointed
 
 
 def plain_scores(rows, order):
@@ -59,6 +61,36 @@ def test_contexts_of_four_words_count_unless_told_otherwise(spark):
     assert score == {i: pytest.approx(expected[i][4], abs=1e-3) for i in score} and score[40] > score[41] + 0.01
 
 
+def test_long_ngrams_are_asked_for_only_if_their_pairs_leave_them_open(spark, monkeypatch):
+    asked = Counter()
+
+    def counting(df, **options):
+        stored = checkpointed(df, **options)
+        if "part" in stored.columns:
+            asked.update({r.part: r.n for r in stored.where("block >= 0").groupBy("part").agg(F.sum("size").alias("n")).collect()})
+        return stored
+
+    monkeypatch.setattr(language_model, "checkpointed", counting)
+    rows = [(i, i < 20, " ".join(f"w{i}x{j}" for j in range(10))) for i in range(30)]
+    rows += [(30, True, "a b c"), (31, True, "a b c"), (32, True, "k l m n"), (33, False, "k l m n")]
+    docs = spark.createDataFrame([(i, text) for i, _, text in rows], "doc_id long, text string")
+    found = {r.id: r.score for r in language_model.score_documents(docs, (F.col("doc_id") < 20) | F.col("doc_id").between(30, 32)).collect()}
+    assert found == {i: pytest.approx(wanted[4], abs=1e-3) for i, wanted in plain_scores(rows, 5).items()}
+    assert asked[2] > 300 and (asked[3], asked[4], asked[5]) == (7, 5, 3)  # of the texts that occur twice, with their ends
+
+
+def test_shuffle_files_go_with_their_checkpoint(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in files.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before, setting = shuffled(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    stored = checkpointed(spark.range(1000).repartition(3, "id"), drop_shuffles=True)
+    ends = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < ends:
+        time.sleep(0.1)
+    assert not shuffled() - before and stored.count() == 1000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string")
     found = language_model.score_documents(docs, F.col("doc_id") == 1).collect()
