@@ -1,16 +1,18 @@
 """Token counts of whole texts under a unigram model of a public vocabulary.
 
 A text is split into pre-tokens, and each pre-token into the pieces with the highest total score. The
-best way to reach a place depends only on what stands before it, so pre-tokens are put in a trie and
-each shared beginning is scored once. A piece's score is the logarithm of the share that Zipf's law
-gives to its rank in the vocabulary.
+best way to reach a place depends only on what stands before it, so beginnings are kept and each shared
+one is scored once. The pieces that end at a place are found backwards from it, up to where no piece has
+such an ending. A piece's score is the logarithm of the share that Zipf's law gives to its rank in the
+vocabulary.
 """
 
 from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: The split pattern that belongs to byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Places in a task's trie at most; a full trie is emptied.
-TRIE_PLACES = 1_500_000
+#: Beginnings that a task keeps at most; then it forgets them all.
+KEPT_BEGINNINGS = 1_500_000
 #: Pre-tokens of more bytes are scored without being kept.
 KEPT_BYTES = 64
 
@@ -37,44 +39,48 @@ class TokenCounter(dict):
     def __init__(self, ranks: dict[bytes, int]):
         total = math.log(sum(1 / (rank + 1) for rank in ranks.values()))
         self.scores = {piece: -math.log(rank + 1) - total for piece, rank in ranks.items()}
+        self.lacking = -2 * math.log(len(ranks) + 1)
+        #: Every ending of a piece, with its score if it is a piece itself.
+        self.endings = {piece[start:]: self.scores.get(piece[start:]) for piece in ranks for start in range(len(piece))}
         self.longest = max(map(len, ranks))
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.root, self.places = (0.0, 0, {}), 0
+        self.beginnings = {b"": (0.0, 0)}
 
     def __missing__(self, pre_token: str) -> int:
         word = pre_token.encode()
         if len(word) > KEPT_BYTES:
-            return self._reached(word, None)
-        if self.places >= TRIE_PLACES:
+            path = deque([(0.0, 0)], self.longest)
+            for end in range(1, len(word) + 1):
+                path.append(self._reached(word, end, lambda start: path[start - end]))
+            return path[-1][1]
+        if len(self.beginnings) >= KEPT_BEGINNINGS:
             self.forget()
-        self[pre_token] = found = self._reached(word, self.root)
+        known, end = self.beginnings, len(word)
+        while word[:end] not in known:
+            end -= 1
+        for end in range(end + 1, len(word) + 1):
+            known[word[:end]] = self._reached(word, end, lambda start: known[word[:start]])
+        self[pre_token] = found = known[word][1]
         return found
 
-    def _reached(self, word: bytes, place: tuple | None) -> int:
-        """Pieces on the best way to the end of ``word``; with ``place``, the trie is read and extended."""
-        path = [(0.0, 0)]  # score and number of pieces up to each of the last places
-        for end in range(1, len(word) + 1):
-            following = place and place[2].get(word[end - 1])
-            if not following:
-                best, pieces = -math.inf, 0
-                for back, (score, count, *_) in enumerate(reversed(path), 1):
-                    own = self.scores.get(word[end - back : end])
-                    if own is not None and score + own > best:
-                        best, pieces = score + own, count + 1
-                if best == -math.inf:  # a byte that the vocabulary lacks is a piece of its own
-                    best, pieces = path[-1][0] - 2 * math.log(len(self.scores) + 1), path[-1][1] + 1
-                following = (best, pieces, {})
-                if place:
-                    place[2][word[end - 1]] = following
-                    self.places += 1
-            path.append(following)
-            if len(path) > self.longest:
-                path.pop(0)
-            place = place and following
-        return path[-1][1]
+    def _reached(self, word: bytes, end: int, way_to: Callable[[int], tuple[float, int]]) -> tuple[float, int]:
+        """Score and number of pieces of the best way to ``end``, from those to the places before it."""
+        best, pieces = -math.inf, 0
+        for start in range(end - 1, -1, -1):
+            own = self.endings.get(word[start:end], math.inf)
+            if own == math.inf:
+                break
+            if own is not None:
+                score, count = way_to(start)
+                if score + own > best:
+                    best, pieces = score + own, count + 1
+        if best == -math.inf:  # a byte that the vocabulary lacks is a piece of its own
+            score, count = way_to(end - 1)
+            return score + self.lacking, count + 1
+        return best, pieces
 
 
 def count_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN) -> DataFrame:

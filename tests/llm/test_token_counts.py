@@ -36,3 +36,19 @@ def test_counts_equal_the_best_of_all_splits(spark, tmp_path, monkeypatch):
     assert found[0] == found[1] == (0, 0) and found[2] == found[3] and found[4] == (1, 200_000) and found[6] == (1, 6)
     assert found[2] == (2, counter["the"] + counter[" there"])
     assert token_counts.count_tokens(docs.limit(0), str(path)).collect() == []
+
+
+def test_only_endings_of_pieces_are_looked_up():
+    looked_up = []
+
+    class Endings(dict):
+        def get(self, ending, default=None):
+            looked_up.append(ending)
+            return super().get(ending, default)
+
+    counter = token_counts.TokenCounter({b"a": 0, b"b": 1, b"ab": 2, b"c" * 60: 3})
+    counter.endings = Endings(counter.endings)
+    assert counter["ab" * 30] == 30
+    assert len(looked_up) <= 3 * 60
+    looked_up.clear()
+    assert counter["ab" * 30 + "a"] == 31 and len(looked_up) <= 3
