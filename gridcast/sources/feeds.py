@@ -48,12 +48,13 @@ def _parsed(pages: DataFrame) -> DataFrame:
     """Pages with their body parsed once; non-200 pages are not parsed at all.
 
     The parser ignores what follows the first JSON value. So each body is parsed as the first element
-    of an array with an end mark as the second, and counts only if the mark is found there.
+    of an array with an end mark as the second, and counts only if the mark is found there. It stays in
+    that array, as taking it out would build it anew.
     """
     framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
     pages = spread(pages).withColumn("_framed", F.when((F.col("status") == 200) & F.col("body").isNotNull(), framed))
     whole = F.try_variant_get("_framed", "$[1]", "string") == _END
-    return pages.withColumn(_DOC, F.when(whole, F.variant_get("_framed", "$[0]", "variant"))).drop("_framed")
+    return pages.withColumn(_DOC, F.when(whole, F.col("_framed"))).drop("_framed")
 
 
 def _reason(envelope_ok: Column, length_ok: Column | None = None) -> Column:
@@ -84,16 +85,20 @@ def text_field(record: str | Column, name: str) -> Column:
 # Demand
 
 
-def demand_elements(pages: DataFrame) -> DataFrame:
+#: A record's fields, taken out together; one by one, each would be searched for in the record again.
+_DEMAND_RECORD = "struct<" + ", ".join(f"`{name}`: {'variant' if name == 'value' else 'string'}" for name in DEMAND_RECORD_FIELDS) + ">"
+
+
+def demand_elements(pages: DataFrame, record_type: str = "variant") -> DataFrame:
     """One row per element of ``response.data`` of every page, plus one row per page with none.
 
     Columns: the page's ``page_id``, ``run_date``, ``fetched_at`` and request columns, ``reason``
     (NULL for a valid page), ``total`` (the length that the feed declares for the whole answer, a number
     or digits), ``pos`` (element position, NULL on a page's placeholder row) and ``record`` (the element
-    as VARIANT).
+    as ``record_type``).
     """
-    data = F.try_variant_get(F.col(_DOC), "$.response.data", "array<variant>")
-    declared = F.try_variant_get(F.col(_DOC), "$.response.total", "string")
+    data = F.try_variant_get(F.col(_DOC), "$[0].response.data", f"array<{record_type}>")
+    declared = F.try_variant_get(F.col(_DOC), "$[0].response.total", "string")
     parsed = _parsed(pages).withColumn("_data", data)
     keep = [c for c in pages.columns if c != "body"]
     return parsed.select(
@@ -106,28 +111,27 @@ def demand_elements(pages: DataFrame) -> DataFrame:
 
 def demand_page_reasons(pages: DataFrame) -> DataFrame:
     """Per demand page: its page columns and rejection ``reason`` (NULL when valid)."""
-    envelope = F.try_variant_get(F.col(_DOC), "$.response.data", "array<variant>").isNotNull()
+    envelope = F.try_variant_get(F.col(_DOC), "$[0].response.data", "array<variant>").isNotNull()
     keep = [c for c in pages.columns if c != "body"]
     return _parsed(pages).select(*keep, _reason(envelope).alias("reason"))
 
 
 def _typed_demand_columns() -> list[Column]:
-    rec = F.col("record")
     return [
-        day_from_text(text_field(rec, "period")).alias("period"),
-        text_field(rec, "subba").alias("subba"),
-        text_field(rec, "subba-name").alias("subba_name"),
-        text_field(rec, "parent").alias("parent"),
-        text_field(rec, "parent-name").alias("parent_name"),
-        text_field(rec, "timezone").alias("timezone"),
-        demand_value(field(rec, "value")).alias("value"),
-        text_field(rec, "value-units").alias("value_units"),
-        text_field(rec, "period").alias("period_text"),
+        day_from_text("record.period").alias("period"),
+        F.col("record.subba").alias("subba"),
+        F.col("record.`subba-name`").alias("subba_name"),
+        F.col("record.parent").alias("parent"),
+        F.col("record.`parent-name`").alias("parent_name"),
+        F.col("record.timezone").alias("timezone"),
+        demand_value("record.value").alias("value"),
+        F.col("record.`value-units`").alias("value_units"),
+        F.col("record.period").alias("period_text"),
     ]
 
 
 def typed_demand(elements: DataFrame) -> DataFrame:
-    """Type the record elements of valid pages.
+    """Type the record elements (``_DEMAND_RECORD``) of valid pages.
 
     ``period`` is a DATE only when written YYYY-MM-DD (else NULL, with the raw text kept in
     ``period_text``); ``value`` as in :func:`gridcast.functions.values.demand_value`; other fields
@@ -149,7 +153,7 @@ def valid_elements(elements: DataFrame) -> DataFrame:
 def demand_landing(pages: DataFrame) -> DataFrame:
     """Pages decoded in one pass: a typed row per record of a valid page, and one row per rejected
     page (with its ``reason``; ``pos`` and the typed fields NULL)."""
-    elements = demand_elements(pages)
+    elements = demand_elements(pages, _DEMAND_RECORD)
     return elements.select("page_id", "run_date", "fetched_at", "reason", "pos", *_typed_demand_columns())
 
 
@@ -165,7 +169,7 @@ def landed_rejections(landing: DataFrame) -> DataFrame:
 
 def demand_records(pages: DataFrame) -> DataFrame:
     """Every record of every valid page, typed: the decoded demand feed (repeats kept)."""
-    return typed_demand(demand_elements(pages))
+    return typed_demand(demand_elements(pages, _DEMAND_RECORD))
 
 
 DECODED_DEMAND_COLUMNS = [
@@ -220,9 +224,9 @@ def has_unknown_field(record: str | Column) -> Column:
 
 def _weather_arrays() -> dict[str, Column]:
     doc = F.col(_DOC)
-    arrays = {"time": F.try_variant_get(doc, "$.daily.time", "array<string>")}
+    arrays = {"time": F.try_variant_get(doc, "$[0].daily.time", "array<string>")}
     for feed_name, column in WEATHER_FEED_ARRAYS:
-        arrays[column] = F.try_variant_get(doc, f"$.daily.{feed_name}", "array<double>")
+        arrays[column] = F.try_variant_get(doc, f"$[0].daily.{feed_name}", "array<double>")
     return arrays
 
 

@@ -314,3 +314,16 @@ def test_pages_of_one_file_are_parsed_by_many_tasks(spark, scratch):
     task = F.spark_partition_id().alias("task")
     sizes = [row["count"] for row in feed_sources.demand_records(read).select(task).groupBy("task").count().collect()]
     assert sum(sizes) == len(pages) and max(sizes) < 2 * feed_sources.PAGES_PER_TASK
+
+
+def test_a_records_fields_are_taken_out_together(spark):
+    # A page made up for the test, with elements that aren't records and fields of other types.
+    body = '{"response": {"data": [null, 5, [1], {"period": "2024-11-19", "subba": 7, "value": "1.5", "more": {}}, {"value": 2e3, "parent": {"a": 1}}]}}'
+    pages = spark.createDataFrame([(1, 200, body)], "page_id long, status int, body string")
+    pages = pages.withColumns({"run_date": F.lit(None).cast("date"), "fetched_at": F.lit(None).cast("timestamp")})
+    records = feed_sources.demand_records(pages)
+    found = [(r.pos, str(r.period), r.subba, r.value, r.parent) for r in records.orderBy("pos").collect()]
+    assert found == [(n, "None", None, None, None) for n in range(3)] + [(3, "2024-11-19", "7", 1.5, None), (4, "None", None, 2000.0, '{"a":1}')]
+    # Only the value, whose type counts, is looked at again: no field is searched for in a record.
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert '$["' not in plan and "$[0].response.data" in plan
