@@ -27,7 +27,7 @@ def _col(c) -> Column:
 def day_from_text(text) -> Column:
     """A DATE if ``text`` is a valid day written YYYY-MM-DD, else NULL (never an error)."""
     t = _col(text)
-    return F.when(t.rlike(DAY_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(DAY_TEXT), t.try_cast("date"))
 
 
 def variant_kind(value) -> Column:
@@ -51,11 +51,8 @@ def demand_value(value) -> Column:
     v = _col(value)
     kind = variant_kind(v)
     text = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(is_json_number(kind), F.try_variant_get(v, "$", "double"))
-        .when((kind == F.lit("STRING")) & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-        .cast("double")
-    )
+    # Plain decimals read the same as a number and as text; only for others does the type have to be found out.
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")).when(is_json_number(kind), F.try_variant_get(v, "$", "double"))
 
 
 def demand_to_gwh(value) -> Column:

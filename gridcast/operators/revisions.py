@@ -46,6 +46,16 @@ def winning_demand(records: DataFrame, per_run: bool) -> DataFrame:
     return out
 
 
+def winning_readings(readings: DataFrame) -> DataFrame:
+    """The winning ``value`` per demand key and run, as :func:`winning_demand` finds it, without the other fields.
+
+    Few keys repeat within a task, so readings are sorted only once each key's are together.
+    """
+    keyed = readings.where(F.col("period").isNotNull() & F.col("subba").isNotNull()).repartition(*DEMAND_KEY)
+    best = F.max(F.struct(*_demand_rank(with_run=False))).alias("_best")
+    return keyed.groupBy(*DEMAND_KEY, "run_date").agg(best).select(*DEMAND_KEY, "run_date", F.col("_best.value").alias("value"))
+
+
 def current_rank(records: DataFrame) -> DataFrame:
     """Decoded records as merge candidates of the current demand table: key and ranked struct.
 

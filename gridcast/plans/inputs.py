@@ -76,6 +76,10 @@ class RunInputs:
     def demand_records(self) -> DataFrame:
         return feeds.demand_records(self.demand_pages)
 
+    @cached_property
+    def demand_readings(self) -> DataFrame:
+        return feeds.demand_readings(self.demand_pages)
+
     @cached_property
     def weather_history_days(self) -> DataFrame:
         return feeds.weather_history_days(self.weather_pages)

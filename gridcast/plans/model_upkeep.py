@@ -25,9 +25,10 @@ OPERATOR = ["parent", "timezone"]
 def run_histories(inputs: RunInputs) -> DataFrame:
     """The days with a reading that each run knows of: ``run_date``, the series, ``period``, ``gwh`` and ``t``."""
     known = F.col("value").isNotNull() & F.col("period").between(F.to_date(F.lit(HISTORY_START)), F.col("run_date"))
-    demand = revisions.winning_demand(inputs.demand_records, per_run=True).where(known)
+    demand = revisions.winning_readings(inputs.demand_readings).where(known)
     weather = inputs.weather_history.groupBy("run_date", "period").agg(F.avg("avg_temperature").alias("t"))
-    return demand.join(weather, ["run_date", "period"], "left").select("run_date", *SERIES, "period", demand_to_gwh("value").alias("gwh"), "t")
+    # One row a run and day at one location, however many series there are.
+    return demand.join(F.broadcast(weather), ["run_date", "period"], "left").select("run_date", *SERIES, "period", demand_to_gwh("value").alias("gwh"), "t")
 
 
 def forecast_model_update(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,8 +85,14 @@ def text_field(record: str | Column, name: str) -> Column:
 # Demand
 
 
+def _record_type(fields: list[str]) -> str:
+    return "struct<" + ", ".join(f"`{name}`: {'variant' if name == 'value' else 'string'}" for name in fields) + ">"
+
+
 #: A record's fields, taken out together; one by one, each would be searched for in the record again.
-_DEMAND_RECORD = "struct<" + ", ".join(f"`{name}`: {'variant' if name == 'value' else 'string'}" for name in DEMAND_RECORD_FIELDS) + ">"
+_DEMAND_RECORD = _record_type(DEMAND_RECORD_FIELDS)
+#: The fields of a record that make a reading. Taking out all eight costs about twice as much.
+_DEMAND_READING = _record_type(["period", "subba", "timezone", "value"])
 
 
 def demand_elements(pages: DataFrame, record_type: str = "variant") -> DataFrame:
@@ -172,6 +178,12 @@ def demand_records(pages: DataFrame) -> DataFrame:
     return typed_demand(demand_elements(pages, _DEMAND_RECORD))
 
 
+def demand_readings(pages: DataFrame) -> DataFrame:
+    """The same records as :func:`demand_records`, with only their day, series and value."""
+    typed = [day_from_text("record.period").alias("period"), "record.subba", "record.timezone", demand_value("record.value").alias("value")]
+    return valid_elements(demand_elements(pages, _DEMAND_READING)).select("page_id", "run_date", "fetched_at", *typed)
+
+
 DECODED_DEMAND_COLUMNS = [
     "page_id",
     "run_date",

@@ -327,3 +327,15 @@ def test_a_records_fields_are_taken_out_together(spark):
     # Only the value, whose type counts, is looked at again: no field is searched for in a record.
     plan = records._jdf.queryExecution().optimizedPlan().toString()
     assert '$["' not in plan and "$[0].response.data" in plan
+
+
+def test_readings_are_those_of_the_full_records_without_their_other_fields(spark):
+    # Made-up pages, with elements that aren't records, odd values and a page that isn't JSON.
+    values = ["1.5", 1.5, "1e5", 1e5, 12345678901234567890, "NaN", "", None, True, "-3.", [1]]
+    elements = [None, 5, {"subba": 7}, *[record(period=day, value=v) for v in values for day in ("2024-02-29", "2023-02-29", "2024-2-9")]]
+    pages = spark.createDataFrame([(1, 200, demand_body(elements)), (2, 200, "{"), (3, 500, demand_body([record()]))], "page_id long, status int, body string")
+    pages = pages.withColumns({"run_date": F.lit(None).cast("date"), "fetched_at": F.lit(None).cast("timestamp")})
+    readings = feed_sources.demand_readings(pages)
+    full = feed_sources.demand_records(pages).select(readings.columns)
+    assert readings.count() == len(elements) and readings.exceptAll(full).isEmpty() and full.exceptAll(readings).isEmpty()
+    assert {r.value for r in readings.where("period is not null").collect()} == {1.5, 1e5, 12345678901234567890.0, -3.0, None}

@@ -13,6 +13,7 @@ from gridcast.operators.level_shifts import find_steps, level_periods
 from gridcast.operators.reconcile import reconciled
 from gridcast.operators.weekday_models import update_models
 from gridcast.plans import model_upkeep
+from gridcast.plans.inputs import RunInputs
 from gridcast.sources.published import PublishedTables
 
 DAYS = "run_date date, subba string, timezone string, period date, gwh double, t double"
@@ -69,6 +70,15 @@ def test_updated_models_equal_models_fitted_afresh(spark, scratch):
     assert again is None and store.current().entries["models"].replacements == 4
 
 
+def test_histories_take_only_readings_out_of_the_pages(spark, scratch):
+    # Page 2 landed last, so its reading counts; its day without a value has none.
+    first, last = [record(value="1000"), record(period="2024-01-02")], [record(value=2000, parent="X"), record(period="2024-01-02", value=None)]
+    days = model_upkeep.run_histories(RunInputs(spark, write_landed(spark, scratch, [demand_page(1, demand_body(first)), demand_page(2, demand_body(last))])))
+    assert [(str(r.period), r.subba, r.timezone, r.gwh, r.t) for r in days.collect()] == [("2024-01-01", "A", "Pacific", 2.0, None)]
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    assert "response.data" in plan and "parent" not in plan.split("response.data")[1].split("\n")[0]
+
+
 def test_planted_shifts_are_found_and_steady_series_have_none(spark):
     rng = np.random.default_rng(1)
     rows = []
