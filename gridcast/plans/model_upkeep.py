@@ -62,7 +62,8 @@ def forecast_service_compare(spark: SparkSession, tables_dir: str, run_date: str
     columns = ["forecast", "lower_bound", "upper_bound"]
     latest = F.max(F.struct("scored_at", *columns)).alias("service")
     service = past.model_forecasts.groupBy("run_date", series_unquote("series").alias("subba"), timestamp_to_day("ts").alias("period")).agg(latest)
-    actual = readings(RunInputs(spark, tables_dir, run_date)).where((F.col("period") < run) & F.col("gwh").isNotNull())
+    known = revisions.winning_readings(RunInputs(spark, tables_dir, run_date).demand_readings)
+    actual = known.where((F.col("period") < run) & F.col("value").isNotNull()).withColumn("gwh", demand_to_gwh("value"))
     pairs = own.select("run_date", *SERIES, "period", F.struct(*columns).alias("own")).join(service, ["run_date", "subba", "period"])
     pairs = join_on_keys(pairs, actual.select(*SERIES, "period", "gwh"), [*SERIES, "period"])
     mae = lambda side: F.avg(F.abs(F.col("gwh") - F.col(f"{side}.forecast"))).alias(f"{side}_mae")
